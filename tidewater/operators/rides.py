@@ -139,23 +139,55 @@ def order_ride_log(rides: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUN
     return numbered.select("seq", *RIDE_COLUMNS, "event_time")
 
 
-def _route_step(acc: Column, slope: Column, sign: Column, x0: Column, y0: Column, xe: Column, ye: Column) -> Column:
-    x, y = acc["x"], acc["y"]
-    done = (x >= xe) & (y == ye)
-    e = (x - x0 + F.lit(0.5)) * slope + y0 - F.lit(0.5) * sign - y
-    diagonal = F.abs(e) < F.lit(0.05)
-    east = (sign * e) < F.lit(0)
-    nx = F.when(done, x).when(diagonal | east, x + 1).otherwise(x)
-    ny = F.when(done, y).when(diagonal, y + sign).when(east, y).otherwise(y + sign)
-    cells = F.when(done, acc["cells"]).otherwise(F.concat(acc["cells"], F.array(nx + F.lit(250) * ny)))
-    return F.struct(nx.alias("x"), ny.alias("y"), cells.alias("cells"))
+def _walk_batch(batches, columns: int):
+    """Walk every ride of each Arrow batch one step at a time, all rides of the batch together."""
+    import numpy as np
+    import pandas as pd
+
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        ids = pdf["ride_id"].to_numpy(np.int64)
+        x0, y0 = pdf["x0"].to_numpy(np.int64), pdf["y0"].to_numpy(np.int64)
+        xe, ye = pdf["xe"].to_numpy(np.int64), pdf["ye"].to_numpy(np.int64)
+        slope = (ye - y0).astype(np.float64) / ((xe - x0).astype(np.float64) + 1e-8)
+        sign = np.where(slope > 0, 1, -1).astype(np.int64)
+        limit = (xe - x0) + np.abs(ye - y0)
+        x, y = x0.copy(), y0.copy()
+        out_id, out_step, out_cell = [ids], [np.zeros(len(ids), np.int64)], [x + columns * y]
+        active = np.nonzero(~((x >= xe) & (y == ye)))[0]
+        step = 0
+        while active.size:
+            step += 1
+            xa, ya, sa = x[active], y[active], sign[active]
+            e = (xa - x0[active] + 0.5) * slope[active] + y0[active] - 0.5 * sa - ya
+            diagonal = np.abs(e) < 0.05
+            east = (sa * e) < 0
+            nx = np.where(diagonal | east, xa + 1, xa)
+            ny = np.where(diagonal, ya + sa, np.where(east, ya, ya + sa))
+            x[active], y[active] = nx, ny
+            out_id.append(ids[active])
+            out_step.append(np.full(active.size, step, np.int64))
+            out_cell.append(nx + columns * ny)
+            if np.any(step > limit[active]):
+                raise ValueError("route walk did not reach its end cell")
+            active = active[~((nx >= xe[active]) & (ny == ye[active]))]
+        yield pd.DataFrame(
+            {
+                "ride_id": np.concatenate(out_id),
+                "step": np.concatenate(out_step).astype(np.int32),
+                "cell_id": np.concatenate(out_cell).astype(np.int32),
+            }
+        )
 
 
 def route_cells(rides: DataFrame, grid: Grid = NYC) -> DataFrame:
     """Cells crossed by each ride's straight line, one row per (ride_id, step).
 
     Rides with a row inside the box are taken once, from their START row when
-    present.  The walk starts at the western end (or the start point when both
+    present.  Spark filters, picks one row per ride and partitions the rides;
+    the walk itself advances all rides of an Arrow batch together with numpy,
+    one step per loop, because each step depends on the previous one.  The walk starts at the western end (or the start point when both
     ends share a column); at each step it moves diagonally when the line passes
     near the cell corner, east when the line leaves through the east side and
     north or south otherwise, until it reaches the end cell.
@@ -179,22 +211,7 @@ def route_cells(rides: DataFrame, grid: Grid = NYC) -> DataFrame:
         F.when(swap, F.col("sx")).otherwise(F.col("ex")).alias("xe"),
         F.when(swap, F.col("sy")).otherwise(F.col("ey")).alias("ye"),
     )
-    slope = (F.col("ye") - F.col("y0")).cast("double") / ((F.col("xe") - F.col("x0")).cast("double") + F.lit(1e-8))
-    ends = ends.withColumn("slope", slope).withColumn(
-        "sign", F.when(F.col("slope") > 0, F.lit(1)).otherwise(F.lit(-1)).cast("long")
-    )
-    n_steps = (F.col("xe") - F.col("x0")) + F.abs(F.col("ye") - F.col("y0"))
-    start = F.struct(
-        F.col("x0").alias("x"),
-        F.col("y0").alias("y"),
-        F.array(F.col("x0") + F.lit(grid.columns) * F.col("y0")).alias("cells"),
-    )
-    walk = F.aggregate(
-        F.sequence(F.lit(1).cast("long"), F.greatest(n_steps, F.lit(1)).cast("long")),
-        start,
-        lambda acc, _: _route_step(acc, F.col("slope"), F.col("sign"), F.col("x0"), F.col("y0"), F.col("xe"), F.col("ye")),
-    )
-    routes = ends.select("ride_id", walk["cells"].alias("cells"))
-    return routes.select("ride_id", F.posexplode("cells").alias("step", "cell_id")).select(
-        "ride_id", F.col("step").cast("int"), F.col("cell_id").cast("int")
+    columns = grid.columns
+    return ends.mapInPandas(
+        lambda batches: _walk_batch(batches, columns), "ride_id long, step int, cell_id int"
     )
