@@ -23,7 +23,7 @@ def spark():
         app_name="tidewater-tests",
         shuffle_partitions=4,
         checkpoint_dir=os.path.join(scratch, "checkpoints"),
-        extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")},
+        extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"), "spark.driver.memory": "6g"},
     )
     yield session
     session.stop()

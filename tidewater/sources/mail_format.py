@@ -80,12 +80,12 @@ def parse_records(records: DataFrame, value_col: str = "value") -> DataFrame:
     f = F.split(F.col(value_col), "#\\|#", -1)
 
     def field(i: int) -> Column:
-        v = f.getItem(i)
+        v = F.get(f, i)
         return F.when(v != NULL_TEXT, v)
 
     return records.filter(F.size(f) == 6).select(
         field(0).alias("message_id"),
-        parse_utc(f.getItem(1), RECORD_TIME_FORMAT).alias("sent_at"),
+        parse_utc(F.get(f, 1), RECORD_TIME_FORMAT).alias("sent_at"),
         field(2).alias("sender"),
         field(3).alias("subject"),
         field(4).alias("body"),
@@ -117,7 +117,7 @@ def parse_mbox_mails(raw: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("text"), "\\n+\\z", "")
     lines = F.split(text, "\\n", -1)
     with_lines = raw.select("archive", "position", lines.alias("lines"))
-    first = F.col("lines").getItem(0)
+    first = F.get(F.col("lines"), 0)
     date_text = F.regexp_replace(F.substring(first, -24, 24), "\\s+", " ")
     weekday = F.substring_index(F.trim(date_text), " ", 1)
     rest = F.expr("substring(trim(date_text), length(substring_index(trim(date_text), ' ', 1)) + 2)")

@@ -58,7 +58,7 @@ def parse_ride_lines(lines: DataFrame, line_col: str = "line", id_col: str = "li
     raw = F.col(line_col)
     text = F.when(raw.endswith("\r"), raw.substr(F.lit(1), F.length(raw) - 1)).otherwise(raw)
     fields = lines.select(F.col(id_col).alias("line_id"), F.split(text, ",", -1).alias("f"))
-    f = [F.col("f").getItem(i) for i in range(9)]
+    f = [F.get(F.col("f"), i) for i in range(9)]
     kind = f[1]
     is_start = F.when(kind == "START", F.lit(True)).when(kind == "END", F.lit(False))
     own, other = time_field(f[2]), time_field(f[3])
@@ -193,7 +193,7 @@ def parse_trip_lines(numbered: DataFrame) -> DataFrame:
     fields = numbered.select("ride_id", "file_name", "line_no", F.split(text, ",", -1).alias("f"))
 
     def f(i: int) -> Column:
-        return F.col("f").getItem(i - 1)
+        return F.get(F.col("f"), i - 1)
 
     typed = fields.select(
         "ride_id",
