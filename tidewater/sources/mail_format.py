@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.columns import evaluate_once
 from tidewater.functions.times import parse_utc, utc_format
 from tidewater.operators.mail import MAIL_COLUMNS
 
@@ -116,7 +117,7 @@ def parse_mbox_mails(raw: DataFrame) -> DataFrame:
     """Parse raw mails into mail columns plus ``error`` (why the mail is unusable) and ``date_error``."""
     text = F.regexp_replace(F.col("text"), "\\n+\\z", "")
     lines = F.split(text, "\\n", -1)
-    with_lines = raw.select("archive", "position", lines.alias("lines"))
+    with_lines = evaluate_once(raw.select("archive", "position", lines.alias("lines")))
     first = F.get(F.col("lines"), 0)
     date_text = F.regexp_replace(F.substring(first, -24, 24), "\\s+", " ")
     weekday = F.substring_index(F.trim(date_text), " ", 1)
@@ -137,14 +138,14 @@ def parse_mbox_mails(raw: DataFrame) -> DataFrame:
     staged = with_lines.select(
         "archive", "position", "lines", F.length(first).alias("first_len"), date_text.alias("date_text")
     ).withColumn("_rest", rest)
-    out = staged.select(
+    out = evaluate_once(staged.select(
         "archive",
         "position",
         F.col("first_len"),
         parsed_time.alias("sent_at"),
         *[_header(headers, p).alias(name) for name, p in HEADER_PREFIXES.items()],
         body.alias("body"),
-    )
+    ))
     bad_delims = F.lit(False)
     for c in ["sender", "subject", "message_id", "reply_to", "body"]:
         bad_delims = bad_delims | _holds_delimiter(F.col(c))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.columns import evaluate_once
 from tidewater.functions.times import parse_utc, utc_format
 from tidewater.operators.ordered import DEFAULT_ROWS_PER_CHUNK, dense_sequence, time_chunk
 from tidewater.operators.rides import RIDE_COLUMNS, replay_order
@@ -57,12 +58,12 @@ def parse_ride_lines(lines: DataFrame, line_col: str = "line", id_col: str = "li
     """
     raw = F.col(line_col)
     text = F.when(raw.endswith("\r"), raw.substr(F.lit(1), F.length(raw) - 1)).otherwise(raw)
-    fields = lines.select(F.col(id_col).alias("line_id"), F.split(text, ",", -1).alias("f"))
+    fields = evaluate_once(lines.select(F.col(id_col).alias("line_id"), F.split(text, ",", -1).alias("f")))
     f = [F.get(F.col("f"), i) for i in range(9)]
     kind = f[1]
     is_start = F.when(kind == "START", F.lit(True)).when(kind == "END", F.lit(False))
     own, other = time_field(f[2]), time_field(f[3])
-    typed = fields.select(
+    typed = evaluate_once(fields.select(
         "line_id",
         F.size("f").alias("n_fields"),
         integer_field(f[0], "bigint").alias("ride_id"),
@@ -74,7 +75,7 @@ def parse_ride_lines(lines: DataFrame, line_col: str = "line", id_col: str = "li
         float_field(f[6]).alias("end_lon"),
         float_field(f[7]).alias("end_lat"),
         integer_field(f[8], "smallint").alias("passenger_cnt"),
-    )
+    ))
     error = (
         F.when(F.col("n_fields") != 9, F.concat(F.lit("expected 9 fields, found "), F.col("n_fields").cast("string")))
         .when(F.col("ride_id").isNull(), F.lit("bad ride id"))
@@ -190,12 +191,12 @@ def parse_trip_lines(numbered: DataFrame) -> DataFrame:
     All carriage returns are removed; an empty coordinate means 0.0.
     """
     text = F.regexp_replace(F.col("line"), "\r", "")
-    fields = numbered.select("ride_id", "file_name", "line_no", F.split(text, ",", -1).alias("f"))
+    fields = evaluate_once(numbered.select("ride_id", "file_name", "line_no", F.split(text, ",", -1).alias("f")))
 
     def f(i: int) -> Column:
         return F.get(F.col("f"), i - 1)
 
-    typed = fields.select(
+    typed = evaluate_once(fields.select(
         "ride_id",
         "file_name",
         "line_no",
@@ -207,7 +208,7 @@ def parse_trip_lines(numbered: DataFrame) -> DataFrame:
         float_field(f(TRIP_PICKUP_LAT)).alias("start_lat"),
         float_field(f(TRIP_DROPOFF_LON)).alias("end_lon"),
         float_field(f(TRIP_DROPOFF_LAT)).alias("end_lat"),
-    )
+    ))
     error = (
         F.when(F.col("n_fields") < 11, F.lit("fewer than 11 fields"))
         .when(F.col("pickup").isNull() | F.col("dropoff").isNull(), F.lit("bad time"))
