@@ -60,3 +60,8 @@ def mail_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def mbox_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per message id parsed from the mbox archives."""
     return mail_format.ingest_mbox(read_table(spark, data_dir, "mbox_archives"))
+
+
+def mbox_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mails of the mbox archives whose envelope date cannot be read (archive, position, reason)."""
+    return mail_format.mbox_quarantine(read_table(spark, data_dir, "mbox_archives"))

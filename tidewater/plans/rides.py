@@ -63,7 +63,7 @@ def ride_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid ride log lines with the reason they were rejected."""
+    """Invalid ride log lines (line_id, reason): the lines the ride parser rejects."""
     return ride_log.quarantine(ride_log.parse_ride_lines(read_table(spark, data_dir, "ride_lines")))
 
 
@@ -136,3 +136,8 @@ def travel_time_prediction_error(spark: SparkSession, data_dir: str) -> DataFram
 def resumable_ride_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed ride table after all ride log input is ingested: the valid parsed lines."""
     return ride_log_parse(spark, data_dir)
+
+
+def trip_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip CSV lines that give no trip, with their position, file, line number and reason."""
+    return ride_log.trip_quarantine(read_table(spark, data_dir, "trip_lines"))
