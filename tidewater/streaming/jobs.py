@@ -36,7 +36,7 @@ RIDE_DISORDER = "60 seconds"
 CAR_DISORDER = "30 seconds"
 
 
-def read_table_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a folder in arrival (file modification) order."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
