@@ -35,7 +35,7 @@ def weighted_pagerank(
     edges: DataFrame,
     rounds: int,
     damping: float = 0.85,
-    checkpoint_every: int = 5,
+    checkpoint_every: int = 2,
 ) -> DataFrame:
     """PageRank over weight-normalized transitions, ``rounds`` synchronous rounds.
 
@@ -44,7 +44,9 @@ def weighted_pagerank(
     start at 1 / N and always sum to 1.  Parallel edges are merged into one
     transition before iterating, contributions to a vertex are combined
     map-side, and the rank table is checkpointed every few rounds so the plan
-    stays bounded for any number of rounds.
+    stays bounded for any number of rounds.  Each round's ranks are persisted,
+    so the dangling-rank sum of the next round reads them instead of
+    recomputing the rounds since the last checkpoint.
     """
     if rounds < 0:
         raise ValueError("rounds must be non-negative")
@@ -73,11 +75,15 @@ def weighted_pagerank(
             .agg(F.sum(F.col("rank") * F.col("probability")).alias("incoming"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        ranks = ranks.join(contrib, "id", "left").select(
+        new_ranks = ranks.join(contrib, "id", "left").select(
             "id", "has_out", (F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("rank")
         )
         if (i + 1) % checkpoint_every == 0 or i + 1 == rounds:
-            ranks = cut_lineage(ranks)
+            new_ranks = cut_lineage(new_ranks)
+        else:
+            new_ranks = new_ranks.persist(StorageLevel.MEMORY_AND_DISK)
+        ranks.unpersist()
+        ranks = new_ranks
     transitions.unpersist()
     nodes.unpersist()
     return ranks.select("id", "rank")
