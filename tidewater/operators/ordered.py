@@ -23,16 +23,18 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 
 
-def time_chunk(df: DataFrame, time_col: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> Column:
+def time_chunk(df: DataFrame, time_col: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> Column | None:
     """A chunk number that grows with ``time_col`` and holds about ``rows_per_chunk`` rows on average.
 
     The width comes from one small aggregate (min, max and count of the column).
-    Rows with a null time fall into chunk -1, before all others.
+    Rows with a null time fall into chunk -1, before all others.  Returns None
+    when the whole input fits in one chunk: then no task can hold more than
+    ``rows_per_chunk`` rows anyway and a plain window is cheaper.
     """
     micros = F.unix_micros(F.col(time_col))
-    stats = df.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi"), F.count(micros).alias("n")).first()
-    if stats is None or stats["n"] == 0:
-        return F.lit(0).cast("long")
+    stats = df.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if stats is None or stats["n"] <= rows_per_chunk or stats["lo"] is None:
+        return None
     n_chunks = max(1, math.ceil(stats["n"] / max(1, rows_per_chunk)))
     width = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) / n_chunks))
     return F.coalesce(F.floor((micros - F.lit(stats["lo"])) / F.lit(width)), F.lit(-1)).cast("long")
@@ -50,7 +52,7 @@ def running_aggregate(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    chunk: Column,
+    chunk: Column | None,
     aggregates: dict[str, tuple[str, Column]],
     include_current: bool = True,
 ) -> DataFrame:
@@ -59,14 +61,24 @@ def running_aggregate(
     ``aggregates`` maps an output column to ``("sum" | "max", value)``.  With
     ``include_current`` the frame ends at the row itself, otherwise just before
     it.  ``chunk`` must never decrease along ``order`` within a key.  Sums over
-    an empty frame are 0 and maxima null.
+    an empty frame are 0 and maxima null.  With ``chunk`` None the input is
+    one chunk and each key is scanned by a single window.
     """
     keys = list(keys)
+    end = Window.currentRow if include_current else -1
+    if chunk is None:
+        whole = Window.partitionBy(*keys) if keys else Window.partitionBy()
+        w = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+        out = df
+        for name, (kind, value) in aggregates.items():
+            fn = F.sum if kind == "sum" else F.max
+            scanned = fn(value).over(w)
+            out = out.withColumn(name, F.coalesce(scanned, F.lit(0)) if kind == "sum" else scanned)
+        return out
     work = df.withColumn("_chunk", chunk)
     for name, (_, value) in aggregates.items():
         work = work.withColumn(f"_v_{name}", value)
 
-    end = Window.currentRow if include_current else -1
     local_w = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     totals_aggs = []
     for name, (kind, _) in aggregates.items():
@@ -107,7 +119,7 @@ def dense_sequence(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    chunk: Column,
+    chunk: Column | None,
     name: str = "seq",
 ) -> DataFrame:
     """Number each key's rows 1, 2, ... in ``order`` (rows tied in the order get distinct numbers)."""
