@@ -256,3 +256,16 @@ def trip_quarantine(trip_lines: DataFrame) -> DataFrame:
     return parsed.filter(F.col("error").isNotNull()).select(
         "ride_id", "file_name", "line_no", F.col("error").alias("reason")
     )
+
+
+def write_ordered_ride_log(log: DataFrame, path: str, compression: str | None = None) -> None:
+    """Write a numbered ride log as 9-field lines in ``seq`` order.
+
+    A range-partitioned sort keeps each output file a contiguous, ordered slice
+    of the log, so reading the files by name replays the events in order.
+    """
+    ordered = log.orderBy("seq")
+    writer = ordered.select(format_ride_lines(ordered).alias("value")).write.mode("overwrite")
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.text(path)
