@@ -90,9 +90,9 @@ def test_resumable_ingest_survives_restarts(spark, data_root, scratch_dir):
     source = stream_folder(spark, lines, scratch_dir, "line_id", 5)
     landed, bad, ck = (os.path.join(scratch_dir, n) for n in ("landed", "bad", "ck"))
     for _ in range(3):
-        query = jobs.start_resumable_ride_ingest(spark, source, landed, bad, ck, DRAIN, max_files_per_trigger=2)
-        query.awaitTermination()
-    got = spark.read.parquet(landed).drop("batch_id")
+        for query in jobs.start_resumable_ride_ingest(spark, source, landed, bad, ck, DRAIN, max_files_per_trigger=2):
+            query.awaitTermination()
+    got = spark.read.parquet(landed)
     expected = ride_jobs.ride_log_parse(spark, f"{data_root}/sf0.001")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     parsed = ride_log.parse_ride_lines(lines)

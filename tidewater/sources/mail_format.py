@@ -60,7 +60,7 @@ def export_records(mails: DataFrame) -> DataFrame:
     return mails.filter(exportable(mails)).select("message_id", record_text(mails).alias("record"))
 
 
-def write_mails(mails: DataFrame, path: str) -> None:
+def write_mails(mails: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write mails in the delimited format as a text folder (records end with ``##//##``)."""
     ok = mails.filter(exportable(mails))
     text = F.concat_ws(
@@ -73,7 +73,7 @@ def write_mails(mails: DataFrame, path: str) -> None:
             ]
         ],
     )
-    ok.select(text.alias("value")).write.mode("overwrite").option("lineSep", RECORD_DELIMITER).text(path)
+    ok.select(text.alias("value")).write.mode(mode).option("lineSep", RECORD_DELIMITER).text(path)
 
 
 def parse_records(records: DataFrame, value_col: str = "value") -> DataFrame:

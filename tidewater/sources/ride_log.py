@@ -164,9 +164,9 @@ def format_ride_lines(rides: DataFrame) -> Column:
     )
 
 
-def write_ride_lines(rides: DataFrame, path: str, compression: str | None = None) -> None:
+def write_ride_lines(rides: DataFrame, path: str, compression: str | None = None, mode: str = "errorifexists") -> None:
     """Write rides as 9-field text lines, one file per task."""
-    writer = rides.select(format_ride_lines(rides).alias("value")).write.mode("overwrite")
+    writer = rides.select(format_ride_lines(rides).alias("value")).write.mode(mode)
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
@@ -258,14 +258,14 @@ def trip_quarantine(trip_lines: DataFrame) -> DataFrame:
     )
 
 
-def write_ordered_ride_log(log: DataFrame, path: str, compression: str | None = None) -> None:
+def write_ordered_ride_log(log: DataFrame, path: str, compression: str | None = None, mode: str = "errorifexists") -> None:
     """Write a numbered ride log as 9-field lines in ``seq`` order.
 
     A range-partitioned sort keeps each output file a contiguous, ordered slice
     of the log, so reading the files by name replays the events in order.
     """
     ordered = log.orderBy("seq")
-    writer = ordered.select(format_ride_lines(ordered).alias("value")).write.mode("overwrite")
+    writer = ordered.select(format_ride_lines(ordered).alias("value")).write.mode(mode)
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)

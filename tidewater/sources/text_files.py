@@ -15,9 +15,9 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
     return reader.text(path).select(F.col("value").alias("line"))
 
 
-def write_lines(df: DataFrame, column: str, path: str) -> None:
+def write_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
     """Write one text line per row from ``column``, one file per task."""
-    df.select(F.col(column).cast("string").alias("value")).write.mode("overwrite").text(path)
+    df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)
 
 
 def read_edges(spark: SparkSession, path: str) -> DataFrame:
@@ -25,9 +25,9 @@ def read_edges(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EDGE_SCHEMA).option("sep", "\t").option("mode", "DROPMALFORMED").csv(path)
 
 
-def write_ranks(ranks: DataFrame, path: str) -> None:
+def write_ranks(ranks: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``id<TAB>rank`` lines."""
-    ranks.select("id", "rank").write.mode("overwrite").option("sep", "\t").csv(path)
+    ranks.select("id", "rank").write.mode(mode).option("sep", "\t").csv(path)
 
 
 def read_ranks(spark: SparkSession, path: str) -> DataFrame:

@@ -3,9 +3,10 @@
 Each ``start_*`` function builds the streaming plan from the same operators as
 the batch job, starts it and returns the ``StreamingQuery``.  Every query has
 a checkpoint folder: after a stop, starting it again with the same folder
-resumes from the last committed micro-batch, so sinks see no lost or repeated
-rows.  Sinks that write several outputs use ``foreachBatch`` and overwrite a
-folder per batch id, which makes a replayed batch idempotent.
+resumes from the last committed micro-batch.  File sinks are exactly-once on
+their own.  ``foreachBatch`` sinks append rows tagged with the batch id, and
+their readers collapse the identical rows that a replayed batch would add, so
+nothing is ever deleted.
 
 ``trigger`` is a dict passed to ``DataStreamWriter.trigger`` (for example
 ``{"availableNow": True}`` to drain the input and stop, or
@@ -136,8 +137,7 @@ def start_word_count(spark, source: str, sink: str, checkpoint: str, trigger: di
     counts = text_ops.word_count(lines)
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
-        out = os.path.join(sink, f"batch_id={batch_id}")
-        batch.write.mode("overwrite").parquet(out)
+        batch.write.mode("append").parquet(os.path.join(sink, f"batch_id={batch_id}"))
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append_changes)
     if trigger:
@@ -148,36 +148,30 @@ def start_word_count(spark, source: str, sink: str, checkpoint: str, trigger: di
 def latest_word_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Current count per word from the changes written by ``start_word_count``."""
     changes = spark.read.parquet(sink)
-    best = changes.groupBy("word").agg(F.max_by("cnt", "batch_id").alias("cnt"))
-    return best
+    return changes.groupBy("word").agg(F.max_by("cnt", "batch_id").alias("cnt"))
 
 
 def start_resumable_ride_ingest(
     spark, source: str, landed: str, quarantined: str, checkpoint: str, trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
+) -> tuple[StreamingQuery, StreamingQuery]:
     """Land raw ride log files (line_id, line) into a ride table, resuming after any stop.
 
-    Each micro-batch writes its valid rows and its rejected lines into folders
-    named after the batch id, replacing whatever a failed earlier attempt of
-    the same batch left there; the checkpoint then commits the batch.  A
-    restart re-runs at most the uncommitted batch, so every line lands once.
+    Two queries read the same files: one appends the valid rows to ``landed``,
+    the other the rejected lines with their reason to ``quarantined``.  Each
+    uses a file sink, whose commit log in the sink folder and offsets in its
+    checkpoint make every line land exactly once however often it restarts.
     """
-    lines = read_table_stream(spark, source, LINE_SCHEMA, max_files_per_trigger)
-    parsed = ride_log.parse_ride_lines(lines)
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        ride_log.valid_rows(batch, ride_log.PARSED_COLUMNS).write.mode("overwrite").parquet(
-            os.path.join(landed, f"batch_id={batch_id}")
-        )
-        ride_log.quarantine(batch).write.mode("overwrite").parquet(os.path.join(quarantined, f"batch_id={batch_id}"))
-        batch.unpersist()
-
-    writer = parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    def parsed():
+        lines = read_table_stream(spark, source, LINE_SCHEMA, max_files_per_trigger)
+        return ride_log.parse_ride_lines(lines)
+
+    valid = ride_log.valid_rows(parsed(), ride_log.PARSED_COLUMNS)
+    rejected = ride_log.quarantine(parsed())
+    return (
+        _start(valid, landed, os.path.join(checkpoint, "landed"), "append", trigger),
+        _start(rejected, quarantined, os.path.join(checkpoint, "quarantined"), "append", trigger),
+    )
 
 
 def start_integer_lines_export(spark, source: str, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -200,8 +194,9 @@ def start_customer_snapshot(
 
     Batch ``n`` reads the newest snapshot version below ``n``, merges its
     versions (newest event time, then highest version id, per customer) and
-    writes ``version=n``.  Replaying a batch rewrites the same version, and
-    merging is order-free, so the result equals a full rebuild.
+    appends ``version=n``.  A replayed batch appends the same rows again, which
+    the reader collapses; merging is order-free, so the result equals a full
+    rebuild.
     """
     from tidewater.operators.temporal import latest_versions, merge_versions
 
@@ -210,7 +205,7 @@ def start_customer_snapshot(
     def merge(batch: DataFrame, batch_id: int) -> None:
         previous = previous_snapshot(batch.sparkSession, snapshot_root, batch_id)
         merged = latest_versions(batch) if previous is None else merge_versions(previous, batch)
-        merged.write.mode("overwrite").parquet(os.path.join(snapshot_root, f"version={batch_id}"))
+        merged.write.mode("append").parquet(os.path.join(snapshot_root, f"version={batch_id}"))
 
     writer = versions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     if trigger:
@@ -231,7 +226,9 @@ def previous_snapshot(spark: SparkSession, snapshot_root: str, before: int | Non
     newest = all_versions.agg(F.max("version")).first()[0]
     if newest is None:
         return None
-    return all_versions.filter(F.col("version") == newest).drop("version")
+    from tidewater.operators.temporal import latest_versions
+
+    return latest_versions(all_versions.filter(F.col("version") == newest).drop("version"))
 
 
 def start_popular_places_to_index(
