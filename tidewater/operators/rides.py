@@ -71,6 +71,23 @@ def binned_events(rides: DataFrame, at: str = "event", grid: Grid = NYC) -> Data
     )
 
 
+def _interval_micros(text: str) -> int:
+    amount, unit = text.split()
+    factor = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s").lower()]
+    return int(float(amount) * factor * 1_000_000)
+
+
+def _finish_counts(counts: DataFrame, min_count: int, grid: Grid) -> DataFrame:
+    return counts.filter(F.col("cnt") >= min_count).select(
+        F.col("cell_id"),
+        F.col("window_end"),
+        F.col("is_start"),
+        geo.center_lon("cell_id", grid).alias("lon"),
+        geo.center_lat("cell_id", grid).alias("lat"),
+        F.col("cnt"),
+    )
+
+
 def windowed_cell_counts(
     events: DataFrame,
     size: str,
@@ -83,22 +100,32 @@ def windowed_cell_counts(
 
     Windows are epoch-aligned and half-open; a sliding window counts each
     event in ``size / slide`` windows.  The result carries the window end and
-    the FLOAT centre of the cell.  For a streaming input pass ``watermark``
-    (the tolerated disorder) and write in append mode: each window is emitted
-    once, when the watermark passes its end.
+    the FLOAT centre of the cell.
+
+    For a streaming input pass ``watermark`` (the tolerated disorder) and write
+    in append mode: each window is emitted once, when the watermark passes its
+    end.  In batch, when the slide divides the size, events are first counted
+    per slide-long pane and each pane's count is then added to the windows
+    that contain it, so the map side hashes one row per event instead of one
+    per (event, window).
     """
+    size_us = _interval_micros(size)
+    slide_us = _interval_micros(slide) if slide else size_us
+    if not events.isStreaming and size_us % slide_us == 0:
+        pane = F.floor(F.unix_micros("event_time") / F.lit(slide_us))
+        panes = events.groupBy(pane.alias("pane"), "cell_id", "is_start").agg(F.count(F.lit(1)).alias("n"))
+        spans = F.sequence(F.lit(1).cast("long"), F.lit(size_us // slide_us).cast("long"))
+        expanded = panes.select("cell_id", "is_start", "n", F.explode(spans).alias("k"), "pane").select(
+            "cell_id", "is_start", "n",
+            F.timestamp_micros((F.col("pane") + F.col("k")) * F.lit(slide_us)).alias("window_end"),
+        )
+        counts = expanded.groupBy("cell_id", "window_end", "is_start").agg(F.sum("n").cast("long").alias("cnt"))
+        return _finish_counts(counts, min_count, grid)
     if watermark:
         events = events.withWatermark("event_time", watermark)
     window = F.window("event_time", size, slide) if slide else F.window("event_time", size)
     counts = events.groupBy(window.alias("window"), "cell_id", "is_start").agg(F.count(F.lit(1)).alias("cnt"))
-    return counts.filter(F.col("cnt") >= min_count).select(
-        F.col("cell_id"),
-        F.col("window.end").alias("window_end"),
-        F.col("is_start"),
-        geo.center_lon("cell_id", grid).alias("lon"),
-        geo.center_lat("cell_id", grid).alias("lat"),
-        F.col("cnt"),
-    )
+    return _finish_counts(counts.withColumn("window_end", F.col("window.end")), min_count, grid)
 
 
 def popular_places(

@@ -88,6 +88,7 @@ def provisional_enrich(
     versions: DataFrame,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     checkpoint_every: int = 4,
+    final: DataFrame | None = None,
 ) -> DataFrame:
     """What a low-latency join knows when a trade arrives: the newest version with
     event_time at or before the trade's that had also *arrived* by the trade's arrival.
@@ -103,7 +104,8 @@ def provisional_enrich(
         versions, ["customer_id"], [F.col("event_time").asc(), F.col("version_id").asc()], vchunk, "pos"
     ).select("customer_id", "pos", "version_id", "arrival_time", "event_time", "customer_info")
 
-    final = asof_enrich(trades, versions, rows_per_chunk)
+    if final is None:
+        final = asof_enrich(trades, versions, rows_per_chunk)
     located = final.alias("t").join(
         ordered.alias("v"),
         (F.col("t.customer_id") == F.col("v.customer_id")) & (F.col("t.version_id") == F.col("v.version_id")),
@@ -149,9 +151,12 @@ def low_latency_enrich(trades: DataFrame, versions: DataFrame, only_changes: boo
 
     With ``only_changes`` the final row is kept only when its version differs
     from the provisional one (a null and a non-null id count as different).
+    The as-of answer feeds both kinds of row, so it is written once to the
+    checkpoint folder rather than recomputed for each.
     """
-    provisional = provisional_enrich(trades, versions).withColumn("is_final", F.lit(False))
-    final = asof_enrich(trades, versions).withColumn("is_final", F.lit(True))
+    asof = cut_lineage(asof_enrich(trades, versions))
+    provisional = provisional_enrich(trades, versions, final=asof).withColumn("is_final", F.lit(False))
+    final = asof.withColumn("is_final", F.lit(True))
     cols = ["trade_id", "arrival_time", "is_final", "event_time", "customer_id", "trade_info", "version_id", "customer_info"]
     if only_changes:
         keys = ["trade_id", "arrival_time"]
