@@ -42,11 +42,16 @@ def with_month_and_address(mails: DataFrame) -> DataFrame:
     )
 
 
+def exclude_senders(mails: DataFrame, addresses: Sequence[str]) -> DataFrame:
+    """Drop mail whose sender address is one of ``addresses`` (exact, case-sensitive)."""
+    if "address" not in mails.columns:
+        mails = with_month_and_address(mails)
+    return mails.filter(~F.col("address").isin(*addresses)) if addresses else mails
+
+
 def monthly_counts(mails: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """Mails per (month, address); every row counts.  ``exclude`` drops addresses first."""
-    tagged = with_month_and_address(mails).select("month", "address")
-    if exclude:
-        tagged = tagged.filter(~F.col("address").isin(*exclude))
+    tagged = exclude_senders(with_month_and_address(mails).select("month", "address"), exclude)
     return tagged.groupBy("month", "address").agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -90,6 +95,27 @@ def reply_graph(mails: DataFrame, exclude: Sequence[str] = TRACKER_AND_GIT_BOTS)
     )
 
 
+def mail_documents(mails: DataFrame) -> DataFrame:
+    """Distinct mail rows: exact repeats count once, other rows sharing an id stay."""
+    return mails.select(*MAIL_COLUMNS).dropDuplicates()
+
+
+def corpus_size(docs: DataFrame) -> int:
+    """Number of documents (distinct message ids), also those without terms."""
+    return docs.select(F.countDistinct("message_id").alias("n")).first()["n"]
+
+
+def term_frequency(docs: DataFrame, stop_words: tuple[str, ...] = STOP_WORDS) -> DataFrame:
+    """(message_id, word, tf): occurrences of each term in each document, bodies of one id pooled."""
+    words = docs.select("message_id", F.explode(terms(F.col("body"), stop_words)).alias("word"))
+    return words.groupBy("message_id", "word").agg(F.count(F.lit(1)).alias("tf"))
+
+
+def document_frequency(tf: DataFrame) -> DataFrame:
+    """(word, df): number of documents containing each term."""
+    return tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+
+
 def tf_idf(mails: DataFrame, stop_words: tuple[str, ...] = STOP_WORDS) -> DataFrame:
     """Score each (message id, word) by tf * N / df, with no logarithm.
 
@@ -97,12 +123,10 @@ def tf_idf(mails: DataFrame, stop_words: tuple[str, ...] = STOP_WORDS) -> DataFr
     pooled into one document.  N counts every document, also those without
     terms.  Term counts per document are formed before the shuffle on word.
     """
-    docs = mails.select(*MAIL_COLUMNS).dropDuplicates()
-    n_docs = docs.select(F.countDistinct("message_id").alias("n")).first()["n"]
-    words = docs.select("message_id", F.explode(terms(F.col("body"), stop_words)).alias("word"))
-    tf = words.groupBy("message_id", "word").agg(F.count(F.lit(1)).alias("tf"))
-    df_counts = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    scored = tf.join(df_counts, "word")
+    docs = mail_documents(mails)
+    n_docs = corpus_size(docs)
+    tf = term_frequency(docs, stop_words)
+    scored = tf.join(document_frequency(tf), "word")
     return scored.select(
         "message_id",
         "word",

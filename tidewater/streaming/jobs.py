@@ -265,3 +265,45 @@ def start_car_speed_series(
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+def start_car_event_sort(spark, source: str, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Each car's telemetry released in event-time order as the 30 s watermark passes it."""
+    from tidewater.streaming.state import sort_car_events
+
+    events = car_log.car_events(read_table_stream(spark, source, LINE_SCHEMA))
+    return _start(sort_car_events(events, CAR_DISORDER), sink, checkpoint, "append", trigger)
+
+
+def start_driving_segments(spark, source: str, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Stop-to-stop driving segments of a telemetry stream, with bounded state per car."""
+    from tidewater.streaming.state import stream_driving_segments
+
+    events = car_log.car_events(read_table_stream(spark, source, LINE_SCHEMA))
+    return _start(stream_driving_segments(events, CAR_DISORDER), sink, checkpoint, "append", trigger)
+
+
+def start_travel_time_prediction(
+    spark, source: str, sink: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Online travel-time predictions; the model sums live in checkpointed state.
+
+    The default trigger runs a micro-batch every 5 seconds, so model state is
+    checkpointed at that cadence and a restart resumes with it.
+    """
+    from tidewater.streaming.state import stream_travel_time
+
+    rides = read_table_stream(spark, source, RIDE_SCHEMA)
+    return _start(stream_travel_time(rides), sink, checkpoint, "append", trigger or {"processingTime": "5 seconds"})
+
+
+def start_low_latency_enrichment(
+    spark, trades_source: str, versions_source: str, sink: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Provisional and final enrichment of a trade stream with a customer-version stream."""
+    from tidewater.streaming.state import stream_low_latency_enrich
+
+    trades = read_table_stream(spark, trades_source, "trade_id bigint, event_time timestamp, customer_id bigint, trade_info string, arrival_time timestamp")
+    versions = read_table_stream(spark, versions_source, VERSION_SCHEMA)
+    out = stream_low_latency_enrich(trades, versions)
+    return _start(out, sink, checkpoint, "append", trigger or {"processingTime": "1 second"})
