@@ -111,6 +111,10 @@ def windowed_cell_counts(
     """
     size_us = _interval_micros(size)
     slide_us = _interval_micros(slide) if slide else size_us
+    if not events.isStreaming and size_us == slide_us:
+        end = F.timestamp_micros((F.floor(F.unix_micros("event_time") / F.lit(slide_us)) + 1) * F.lit(slide_us))
+        counts = events.groupBy("cell_id", end.alias("window_end"), "is_start").agg(F.count(F.lit(1)).alias("cnt"))
+        return _finish_counts(counts, min_count, grid)
     if not events.isStreaming and size_us % slide_us == 0:
         pane = F.floor(F.unix_micros("event_time") / F.lit(slide_us))
         panes = events.groupBy(pane.alias("pane"), "cell_id", "is_start").agg(F.count(F.lit(1)).alias("n"))

@@ -246,15 +246,25 @@ JOIN_STATE = (
 )
 
 
-def _newest(versions: pd.DataFrame, at_us: int, arrived_by_us: int | None = None):
-    ok = versions["t"] <= at_us
-    if arrived_by_us is not None:
-        ok &= versions["arrival"] <= arrived_by_us
-    candidates = versions[ok]
-    if candidates.empty:
-        return None, NO_CUSTOMER_INFO
-    best = candidates.sort_values(["t", "id"], kind="mergesort").iloc[-1]
-    return int(best["id"]), best["info"]
+class _VersionIndex:
+    """Versions of one customer sorted by (event time, version id) for as-of lookups."""
+
+    def __init__(self, versions: pd.DataFrame):
+        ordered = versions.sort_values(["t", "id"], kind="mergesort")
+        self.t = ordered["t"].to_numpy(np.int64)
+        self.id = ordered["id"].to_numpy(np.int64)
+        self.arrival = ordered["arrival"].to_numpy(np.int64)
+        self.info = ordered["info"].to_numpy(object)
+
+    def newest(self, at_us: int, arrived_by_us: int | None = None):
+        """The newest version at or before ``at_us`` (that arrived by ``arrived_by_us``)."""
+        i = int(np.searchsorted(self.t, at_us, side="right")) - 1
+        while i >= 0 and arrived_by_us is not None and self.arrival[i] > arrived_by_us:
+            i -= 1
+        if i < 0:
+            return None, NO_CUSTOMER_INFO
+        info = self.info[i]
+        return int(self.id[i]), (None if info is None or (isinstance(info, float) and np.isnan(info)) else info)
 
 
 def _enrich(key, batches, state: GroupState):
@@ -276,16 +286,18 @@ def _enrich(key, batches, state: GroupState):
                 ignore_index=True,
             )
             trades = new[new["side"] == 1].sort_values(["arrival", "trade_id"], kind="mergesort")
+            index = _VersionIndex(versions)
             for row in trades.itertuples(index=False):
-                version_id, info = _newest(versions, row.t, row.arrival)
+                version_id, info = index.newest(row.t, row.arrival)
                 out.append((row.trade_id, row.arrival, False, row.t, key[0], row.trade_info, version_id, info))
             pending = pd.concat(
                 [pending, pd.DataFrame({"trade_id": trades["trade_id"], "t": trades["t"], "arrival": trades["arrival"], "info": trades["trade_info"]})],
                 ignore_index=True,
             )
     due = pending[pending["t"] <= watermark_us].sort_values(["t", "arrival", "trade_id"], kind="mergesort")
+    index = _VersionIndex(versions)
     for row in due.itertuples(index=False):
-        version_id, info = _newest(versions, row.t)
+        version_id, info = index.newest(row.t)
         out.append((row.trade_id, row.arrival, True, row.t, key[0], row.info, version_id, info))
     pending = pending[pending["t"] > watermark_us]
     below = versions[versions["t"] < watermark_us]
