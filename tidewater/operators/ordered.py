@@ -8,6 +8,12 @@ computed by a partial aggregate (one row per chunk), prefix totals over chunks
 are taken on that small table, and the two are joined back on (key, chunk).
 A hot key is therefore spread over as many tasks as it has chunks.
 
+For keyed scans only *hot* keys (more than ``rows_per_chunk`` rows) are cut,
+each with its own chunk width; other keys stay whole, so the per-chunk table
+has at most one row per key plus one per hot chunk.  The hot keys are found by
+a map-side aggregate and joined back by broadcast: there can be at most
+``rows / rows_per_chunk`` of them.
+
 Only associative aggregates work this way: ``sum`` and ``max`` (``max`` of a
 struct picks the row that is latest in the struct's field order).
 """
@@ -21,6 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
+# Above this many hot keys their chunk table is joined by shuffle instead of broadcast.
+MAX_BROADCAST_HOT_KEYS = 1_000_000
 
 
 def time_chunk(df: DataFrame, time_col: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> Column | None:
@@ -40,6 +48,46 @@ def time_chunk(df: DataFrame, time_col: str, rows_per_chunk: int = DEFAULT_ROWS_
     return F.coalesce(F.floor((micros - F.lit(stats["lo"])) / F.lit(width)), F.lit(-1)).cast("long")
 
 
+def chunked(
+    df: DataFrame, keys: Sequence[str], time_col: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
+) -> tuple[DataFrame, Column | None]:
+    """Prepare ``df`` for ``running_aggregate``: returns the frame and its chunk column.
+
+    Without keys the whole table is one ordered sequence and is cut by
+    ``time_chunk``.  With keys, each key holding more than ``rows_per_chunk``
+    rows is cut into slices of its own time range holding about
+    ``rows_per_chunk`` rows each; every other key is a single chunk.  The chunk
+    column is None when no key needs cutting.
+    """
+    keys = list(keys)
+    if not keys:
+        return df, time_chunk(df, time_col, rows_per_chunk)
+    micros = F.unix_micros(F.col(time_col))
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"), F.max(micros).alias("_hi")
+    )
+    hot = stats.filter(F.col("_n") > rows_per_chunk).select(
+        *keys,
+        "_lo",
+        F.greatest(
+            F.lit(1).cast("long"),
+            F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.ceil(F.col("_n") / F.lit(rows_per_chunk))),
+        ).alias("_width"),
+    )
+    n_hot = hot.count()
+    if n_hot == 0:
+        return df, None
+    table = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT_KEYS else hot
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(f"d.{k}").eqNullSafe(F.col(f"h.{k}"))
+    joined = df.alias("d").join(table.alias("h"), cond, "left").select("d.*", "h._lo", "h._width")
+    chunk = F.when(
+        F.col("_width").isNull(), F.lit(0)
+    ).otherwise(F.coalesce(F.floor((micros - F.col("_lo")) / F.col("_width")), F.lit(-1))).cast("long")
+    return joined.withColumn("_chunk", chunk).drop("_lo", "_width"), F.col("_chunk")
+
+
 def null_safe_on(left_alias: str, right_alias: str, cols: Sequence[str]) -> Column:
     """Join condition matching ``cols`` of two aliased frames, nulls equal to nulls."""
     cond = F.lit(True)
@@ -65,6 +113,7 @@ def running_aggregate(
     one chunk and each key is scanned by a single window.
     """
     keys = list(keys)
+    keep_chunk = "_chunk" in df.columns
     end = Window.currentRow if include_current else -1
     if chunk is None:
         whole = Window.partitionBy(*keys) if keys else Window.partitionBy()
@@ -111,7 +160,7 @@ def running_aggregate(
         else:
             value = F.greatest(local, prior)
         out = out.withColumn(name, value)
-    drop = ["_chunk"] + [f"_{p}_{n}" for n in aggregates for p in ("v", "l", "p")]
+    drop = ([] if keep_chunk else ["_chunk"]) + [f"_{p}_{n}" for n in aggregates for p in ("v", "l", "p")]
     return out.drop(*drop)
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.ordered import DEFAULT_ROWS_PER_CHUNK, dense_sequence, running_aggregate, time_chunk
+from tidewater.operators.ordered import DEFAULT_ROWS_PER_CHUNK, chunked, dense_sequence, running_aggregate
 from tidewater.session import cut_lineage
 
 NO_CUSTOMER_INFO = "No customer info available"
@@ -71,8 +71,7 @@ def asof_enrich(trades: DataFrame, versions: DataFrame, rows_per_chunk: int = DE
     Trades without such a version keep a null ``version_id`` and get the text
     ``No customer info available``.  Batch only.
     """
-    tagged = _tagged(trades, versions)
-    chunk = time_chunk(tagged, "event_time", rows_per_chunk)
+    tagged, chunk = chunked(_tagged(trades, versions), ["customer_id"], "event_time", rows_per_chunk)
     order = [F.col("event_time").asc(), F.col("side").asc()]
     scanned = running_aggregate(tagged, ["customer_id"], order, chunk, {"best": ("max", F.col("version"))})
     out = scanned.filter(F.col("side") == 1)
@@ -99,7 +98,7 @@ def provisional_enrich(
     trades and joins on (customer, version position), so the hot customer is
     never gathered in one task.  The loop ends when no trade is unresolved.
     """
-    vchunk = time_chunk(versions, "event_time", rows_per_chunk)
+    versions, vchunk = chunked(versions, ["customer_id"], "event_time", rows_per_chunk)
     ordered = dense_sequence(
         versions, ["customer_id"], [F.col("event_time").asc(), F.col("version_id").asc()], vchunk, "pos"
     ).select("customer_id", "pos", "version_id", "arrival_time", "event_time", "customer_info")

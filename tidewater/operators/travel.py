@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import geo
 from tidewater.functions.geo import NYC, Grid
-from tidewater.operators.ordered import DEFAULT_ROWS_PER_CHUNK, running_aggregate, time_chunk
+from tidewater.operators.ordered import DEFAULT_ROWS_PER_CHUNK, chunked, running_aggregate
 from tidewater.operators.rides import cleanse_rides, replay_order
 
 
@@ -66,7 +66,7 @@ def predict_online(rides: DataFrame, grid: Grid = NYC, rows_per_chunk: int = DEF
     """
     feats = with_trip_features(cleanse_rides(rides, grid), grid).withColumn("event_time", geo.event_time())
     is_end = ~F.col("is_start")
-    chunk = time_chunk(feats, "event_time", rows_per_chunk)
+    feats, chunk = chunked(feats, ["cell_id", "bucket"], "event_time", rows_per_chunk)
     scanned = running_aggregate(
         feats,
         ["cell_id", "bucket"],
