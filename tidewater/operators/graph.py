@@ -50,14 +50,14 @@ def weighted_pagerank(
     """
     if rounds < 0:
         raise ValueError("rounds must be non-negative")
-    merged = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    merged = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")).persist(StorageLevel.MEMORY_AND_DISK)
     transitions = (
         normalize_edges(merged)
         .filter(F.col("probability").isNotNull())
         .select("src", "dst", "probability")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    nodes = vertices(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    nodes = vertices(merged).persist(StorageLevel.MEMORY_AND_DISK)
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
@@ -86,4 +86,5 @@ def weighted_pagerank(
         ranks = new_ranks
     transitions.unpersist()
     nodes.unpersist()
+    merged.unpersist()
     return ranks.select("id", "rank")

@@ -60,6 +60,8 @@ def chunked(
     column is None when no key needs cutting.
     """
     keys = list(keys)
+    if df.limit(rows_per_chunk + 1).count() <= rows_per_chunk:
+        return df, None
     if not keys:
         return df, time_chunk(df, time_col, rows_per_chunk)
     micros = F.unix_micros(F.col(time_col))
