@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions import geo
 from tidewater.operators import rides as ops
 from tidewater.session import read_table
 from tidewater.sources import ride_log

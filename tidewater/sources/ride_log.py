@@ -24,7 +24,6 @@ TIME_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 INTEGER_PATTERN = "^[+-]?[0-9]+$"
 # A decimal number, optionally with an exponent, or NaN.
 DECIMAL_PATTERN = "^([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
-EPOCH_TEXT = "1970-01-01 00:00:00"
 
 PARSED_COLUMNS = ["line_id", *RIDE_COLUMNS, "event_time"]
 
