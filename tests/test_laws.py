@@ -64,3 +64,27 @@ def test_topic_places_with_threshold_one_match_reference(spark, data_root):
     parsed = rides.ride_log_parse(spark, d).select(*ride_ops.RIDE_COLUMNS)
     ok, message = compare(ride_ops.popular_places(parsed, cleanse=False, min_count=1), sql, d)
     assert ok, message
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_topic_messages_parse_back_to_the_kept_rows(spark, data_root, folder):
+    from tidewater.sources import ride_log
+
+    d = os.path.join(data_root, folder)
+    messages = rides.ride_cleansing_to_topic(spark, d)
+    assert messages.filter(F.col("message_key").isNotNull()).count() == 0
+    parsed = ride_log.parse_ride_lines(messages.select(F.lit(0).cast("long").alias("line_id"), F.col("value").alias("line")))
+    back = ride_log.valid_rows(parsed, ride_ops.RIDE_COLUMNS)
+    assert parsed.filter(F.col("error").isNotNull()).count() == 0
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rides.ride_cleansing(spark, d).collect()))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_exported_lines_parse_back_to_their_rows(spark, data_root, folder):
+    from tidewater.sources import ride_log
+
+    d = os.path.join(data_root, folder)
+    exported = rides.ride_filtering_export(spark, d)
+    parsed = ride_log.valid_rows(ride_log.parse_ride_lines(exported), ride_log.PARSED_COLUMNS)
+    original = ride_ops.cleanse_rides(rides.ride_log_parse(spark, d))
+    assert sorted(map(tuple, parsed.collect())) == sorted(map(tuple, original.collect()))

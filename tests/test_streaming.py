@@ -67,7 +67,7 @@ def with_sentinel(spark, rides):
 
 def test_popular_places_stream_equals_batch_on_ordered_input(spark, data_root, scratch_dir):
     rides = ordered_rides(spark, data_root)
-    source = stream_folder(spark, with_sentinel(spark, rides).drop("event_time"), scratch_dir, "start_time", 6)
+    source = stream_folder(spark, with_sentinel(spark, rides), scratch_dir, "event_time", 6)
     sink, ck = os.path.join(scratch_dir, "places"), os.path.join(scratch_dir, "ck")
     jobs.start_popular_places(spark, source, sink, ck, DRAIN, min_count=5).awaitTermination()
     streamed = spark.read.parquet(sink)
@@ -78,7 +78,7 @@ def test_popular_places_stream_equals_batch_on_ordered_input(spark, data_root, s
 
 def test_ride_cleansing_stream_keeps_every_row(spark, data_root, scratch_dir):
     rides = spark.read.parquet(f"{data_root}/sf0.001/ride_events.parquet")
-    source = stream_folder(spark, rides, scratch_dir, "start_time", 3)
+    source = stream_folder(spark, ride_ops.with_event_time(rides), scratch_dir, "event_time", 3)
     sink, ck = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "ck")
     jobs.start_ride_cleansing(spark, source, sink, ck, DRAIN).awaitTermination()
     got = spark.read.parquet(sink)

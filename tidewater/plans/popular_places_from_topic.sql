@@ -12,7 +12,8 @@ WITH raw AS (
     CASE WHEN f[6] = '' THEN 0.0::FLOAT WHEN regexp_full_match(f[6], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN') THEN TRY_CAST(f[6] AS FLOAT) END AS start_lat,
     CASE WHEN f[7] = '' THEN 0.0::FLOAT WHEN regexp_full_match(f[7], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN') THEN TRY_CAST(f[7] AS FLOAT) END AS end_lon,
     CASE WHEN f[8] = '' THEN 0.0::FLOAT WHEN regexp_full_match(f[8], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN') THEN TRY_CAST(f[8] AS FLOAT) END AS end_lat,
-    CASE WHEN regexp_full_match(f[9], '[+-]?[0-9]+') THEN TRY_CAST(f[9] AS SMALLINT) END AS passenger_cnt
+    CASE WHEN regexp_full_match(f[9], '[+-]?[0-9]+') THEN TRY_CAST(f[9] AS SMALLINT) END AS passenger_cnt,
+    f[9] = '' AS no_passengers
   FROM raw
 ), rides AS (
   SELECT line_id, ride_id, is_start,
@@ -22,7 +23,7 @@ WITH raw AS (
   FROM typed
   WHERE n = 9 AND ride_id IS NOT NULL AND is_start IS NOT NULL AND own IS NOT NULL AND other IS NOT NULL
     AND start_lon IS NOT NULL AND start_lat IS NOT NULL AND end_lon IS NOT NULL AND end_lat IS NOT NULL
-    AND passenger_cnt IS NOT NULL
+    AND (passenger_cnt IS NOT NULL OR no_passengers)
 ),
 c AS (
   SELECT is_start, epoch_us(event_time) AS us,

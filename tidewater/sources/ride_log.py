@@ -53,7 +53,9 @@ def time_field(text: Column) -> Column:
 def parse_ride_lines(lines: DataFrame, line_col: str = "line", id_col: str = "line_id") -> DataFrame:
     """Parse raw ride log lines; one row per input line with the ride columns and ``error``.
 
-    A single trailing carriage return is dropped; nothing else is trimmed.
+    A single trailing carriage return is dropped; nothing else is trimmed.  An
+    empty coordinate means 0.0 and an empty passenger count means an unknown
+    (null) count, which is how ``format_ride_lines`` writes one.
     """
     raw = F.col(line_col)
     text = F.when(raw.endswith("\r"), raw.substr(F.lit(1), F.length(raw) - 1)).otherwise(raw)
@@ -74,6 +76,7 @@ def parse_ride_lines(lines: DataFrame, line_col: str = "line", id_col: str = "li
         float_field(f[6]).alias("end_lon"),
         float_field(f[7]).alias("end_lat"),
         integer_field(f[8], "smallint").alias("passenger_cnt"),
+        (f[8] == "").alias("no_passengers"),
     ))
     error = (
         F.when(F.col("n_fields") != 9, F.concat(F.lit("expected 9 fields, found "), F.col("n_fields").cast("string")))
@@ -85,7 +88,7 @@ def parse_ride_lines(lines: DataFrame, line_col: str = "line", id_col: str = "li
             | F.col("end_lon").isNull() | F.col("end_lat").isNull(),
             F.lit("bad coordinate"),
         )
-        .when(F.col("passenger_cnt").isNull(), F.lit("bad passenger count"))
+        .when(F.col("passenger_cnt").isNull() & ~F.col("no_passengers"), F.lit("bad passenger count"))
     )
     start_time = F.when(F.col("is_start"), F.col("own_time")).otherwise(F.col("other_time"))
     end_time = F.when(F.col("is_start"), F.col("other_time")).otherwise(F.col("own_time"))
