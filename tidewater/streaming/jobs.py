@@ -80,12 +80,14 @@ def start_popular_places_from_topic(
     """Popular places over ride messages of a topic read from the earliest offset, with no box test.
 
     Unparsable messages are skipped here; ``ride_log.quarantine`` lists them.
+    By default a micro-batch runs every second, so offsets, window state and
+    the watermark are committed to the checkpoint once a second.
     """
     messages = topics.read_topic(spark, topic, servers, starting="earliest")
     lines = messages.select(F.lit(None).cast("long").alias("line_id"), F.col("value").alias("line"))
     rides = ride_log.valid_rows(ride_log.parse_ride_lines(lines), ride_ops.RIDE_COLUMNS)
     places = ride_ops.popular_places(rides, cleanse=False, watermark=RIDE_DISORDER)
-    return _start(places, sink, checkpoint, "append", trigger)
+    return _start(places, sink, checkpoint, "append", trigger or {"processingTime": "1 second"})
 
 
 def start_ride_cleansing_to_topic(
