@@ -157,3 +157,26 @@ def test_index_documents_in_bulk_batches(spark, data_root, tmp_path, batch):
         assert len(lines) <= 2 * batch
         ids += [line for line in lines[0::2]]
     assert len(ids) == docs.count() == docs.select("doc_id").distinct().count()
+
+
+def test_resumable_ingest_stopped_mid_stream(spark, data_root, scratch_dir):
+    import time
+
+    lines = spark.read.parquet(f"{data_root}/sf0.001/ride_lines.parquet")
+    source = stream_folder(spark, lines, scratch_dir, "line_id", 6)
+    landed, bad, ck = (os.path.join(scratch_dir, n) for n in ("landed", "bad", "ck"))
+    first = jobs.start_resumable_ride_ingest(
+        spark, source, landed, bad, ck, {"processingTime": "1 second"}, max_files_per_trigger=1
+    )
+    deadline = time.time() + 60
+    while time.time() < deadline and len(first[0].recentProgress) < 2:
+        time.sleep(0.5)
+    for query in first:
+        query.stop()
+    partial = spark.read.parquet(landed).count()
+    for query in jobs.start_resumable_ride_ingest(spark, source, landed, bad, ck, DRAIN, max_files_per_trigger=1):
+        query.awaitTermination()
+    got = spark.read.parquet(landed)
+    expected = ride_jobs.ride_log_parse(spark, f"{data_root}/sf0.001")
+    assert 0 < partial < expected.count()
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
