@@ -58,7 +58,7 @@ def test_words_and_sequences(spark, data_root, folder):
     assert log.agg(F.min("seq"), F.max("seq"), F.countDistinct("seq")).first() == (1, n, n)
 
 
-def test_topic_places_with_threshold_one_match_reference(spark, data_root):
+def test_topic_places_with_threshold_one_match_their_sql(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     sql = reference_sql()["popular_places_from_topic"].replace("HAVING count(*) >= 20", "HAVING count(*) >= 1")
     parsed = rides.ride_log_parse(spark, d).select(*ride_ops.RIDE_COLUMNS)

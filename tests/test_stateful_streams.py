@@ -101,3 +101,16 @@ def test_low_latency_stream_matches_batch(spark, data_root, scratch_dir):
             break
     query.stop()
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
+
+
+def test_stateful_entry_points_run(spark, data_root, scratch_dir):
+    lines, car_source = car_stream_source(spark, data_root, os.path.join(scratch_dir, "cars"))
+    for name, start in (("sorted", jobs.start_car_event_sort), ("segments", jobs.start_driving_segments)):
+        sink = os.path.join(scratch_dir, name)
+        start(spark, car_source, sink, os.path.join(scratch_dir, name + "-ck"), DRAIN).awaitTermination()
+        assert spark.read.parquet(sink).count() > 0
+    rides = spark.read.parquet(f"{data_root}/sf0.001/ride_events.parquet")
+    ride_source = stream_folder(spark, ride_ops.with_event_time(rides), os.path.join(scratch_dir, "rides"), "event_time", 2)
+    sink = os.path.join(scratch_dir, "predictions")
+    jobs.start_travel_time_prediction(spark, ride_source, sink, os.path.join(scratch_dir, "p-ck"), DRAIN).awaitTermination()
+    assert spark.read.parquet(sink).count() == travel.predict_online(rides).count()
