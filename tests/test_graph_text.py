@@ -55,3 +55,13 @@ def test_integer_lines(spark):
     df = spark.createDataFrame(list(enumerate(raw, 1)), "line_id bigint, line string")
     got = [(r.value, r.text) for r in text.integer_lines(df).orderBy("line_id").collect()]
     assert got == [(12, "12"), (11, "11"), (10, "10"), (9, "9"), (8, "8"), (-3, "-3"), (7, "7"), (-2147483648, "-2147483648")]
+
+
+def test_truncation_to_int_saturates(spark):
+    from pyspark.sql import functions as F
+
+    from tidewater.functions.numbers import truncate_to_int
+
+    df = spark.createDataFrame([(1.9,), (-1.9,), (3e12,), (-3e12,), (float("nan"),), (None,)], "x double")
+    got = [r.v for r in df.select(truncate_to_int(F.col("x")).alias("v")).collect()]
+    assert got == [1, -1, 2147483647, -2147483648, None, None]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import geo
 from tidewater.functions.geo import NYC, Grid
+from tidewater.functions.numbers import truncate_to_int
 from tidewater.operators.ordered import DEFAULT_ROWS_PER_CHUNK, chunked, running_aggregate
 from tidewater.operators.rides import cleanse_rides, replay_order
 
@@ -41,7 +42,7 @@ def predicted_minutes(n, sxx, sxy, distance):
     """trunc(sxy / sxx * distance) rounded to 9 decimals first; -1 without a usable model."""
     usable = (n >= 2) & (sxx != 0)
     estimate = F.round(sxy / sxx * distance, 9)
-    return F.when(usable, F.when(F.isnan(estimate), F.lit(-1)).otherwise(estimate.cast("int"))).otherwise(F.lit(-1)).cast("int")
+    return F.when(usable, F.coalesce(truncate_to_int(estimate), F.lit(-1))).otherwise(F.lit(-1)).cast("int")
 
 
 def fit_model(rides: DataFrame, grid: Grid = NYC) -> DataFrame:

@@ -158,7 +158,7 @@ def _segments(key, batches, state: GroupState):
             "start_time": _timestamps(starts),
             "end_time": _timestamps(ends),
             "length": np.asarray(lengths, dtype=np.int64),
-            "max_speed": np.trunc(np.asarray(tops)).astype(np.int32),
+            "max_speed": np.trunc(np.clip(np.asarray(tops), -2**31, 2**31 - 1)).astype(np.int32),
             "erraticness": np.asarray(errs, dtype=np.float64),
         })
     state.update((
@@ -208,7 +208,7 @@ def _predict(key, batches, state: GroupState):
     with np.errstate(divide="ignore", invalid="ignore"):
         estimate = np.round(cxy / cxx * x, 9)
     usable = (cn >= 2) & (cxx != 0) & np.isfinite(estimate)
-    predicted = np.where(usable, np.trunc(np.where(usable, estimate, 0)), -1).astype(np.int32)
+    predicted = np.where(usable, np.trunc(np.clip(np.where(usable, estimate, 0), -2**31, 2**31 - 1)), -1).astype(np.int32)
     starts = ~is_end
     state.update((int(n + add_n.sum()), float(sxx + add_xx.sum()), float(sxy + add_xy.sum())))
     if starts.any():
