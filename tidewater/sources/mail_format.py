@@ -114,7 +114,12 @@ def split_mbox(archives: DataFrame) -> DataFrame:
 
 
 def parse_mbox_mails(raw: DataFrame) -> DataFrame:
-    """Parse raw mails into mail columns plus ``error`` (why the mail is unusable) and ``date_error``."""
+    """Parse raw mails into mail columns plus ``error``, the reason a mail is unusable (null when usable).
+
+    Trailing empty lines are dropped first.  The send time comes from the
+    last 24 characters of the envelope line with whitespace runs collapsed;
+    the weekday must be a day name and is otherwise ignored.
+    """
     text = F.regexp_replace(F.col("text"), "\\n+\\z", "")
     lines = F.split(text, "\\n", -1)
     with_lines = evaluate_once(raw.select("archive", "position", lines.alias("lines")))
