@@ -18,7 +18,8 @@ def build_session(
 
     The session time zone is UTC because every table stores UTC instants and
     month and day boundaries are UTC boundaries.  Adaptive execution stays on so
-    skewed joins are split and small shuffles coalesced at run time.
+    skewed joins are split and small shuffles coalesced at run time, by size
+    rather than to keep many tiny tasks.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +28,7 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
