@@ -114,3 +114,46 @@ def test_stateful_entry_points_run(spark, data_root, scratch_dir):
     sink = os.path.join(scratch_dir, "predictions")
     jobs.start_travel_time_prediction(spark, ride_source, sink, os.path.join(scratch_dir, "p-ck"), DRAIN).awaitTermination()
     assert spark.read.parquet(sink).count() == travel.predict_online(rides).count()
+
+
+def test_travel_time_stream_resumes_from_its_checkpoint(spark, data_root, scratch_dir):
+    rides = spark.read.parquet(f"{data_root}/sf0.001/ride_events.parquet")
+    source = stream_folder(spark, ride_ops.with_event_time(rides), os.path.join(scratch_dir, "rides"), "event_time", 5)
+    sink, ck = os.path.join(scratch_dir, "pred"), os.path.join(scratch_dir, "pred-ck")
+
+    def start(trigger):
+        stream = jobs.read_table_stream(spark, source, jobs.RIDE_SCHEMA, max_files_per_trigger=1)
+        out = state.stream_travel_time(stream)
+        return out.writeStream.option("checkpointLocation", ck).format("parquet").trigger(**trigger).start(sink)
+
+    first = start({"processingTime": "1 second"})
+    deadline = time.time() + 60
+    while time.time() < deadline and len(first.recentProgress) < 2:
+        time.sleep(0.5)
+    first.stop()
+    start(DRAIN).awaitTermination()
+    expected = travel.predict_online(rides)
+    assert sorted(map(tuple, spark.read.parquet(sink).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_car_sort_drops_a_late_event(spark, scratch_dir):
+    from test_cars import car_line
+
+    early = [car_line(f"e{i}", s, "10", "1") for i, s in enumerate([0, 40, 80, 120])]
+    late = [car_line("late", 30, "10", "1"), car_line("e9", 130, "10", "1")]
+    sentinel = [SENTINEL_CAR_LINE]
+    source = os.path.join(scratch_dir, "source")
+    for i, lines in enumerate([early, late, sentinel]):
+        df = spark.createDataFrame([(i * 100 + j, line) for j, line in enumerate(lines)], "line_id bigint, line string")
+        path = os.path.join(scratch_dir, f"part{i}")
+        df.coalesce(1).write.parquet(path)
+        for name in os.listdir(path):
+            if name.endswith(".parquet"):
+                target = os.path.join(source, f"{i}-{name}")
+                os.makedirs(source, exist_ok=True)
+                os.link(os.path.join(path, name), target)
+                os.utime(target, (1_000_000 + i, 1_000_000 + i))
+    stream = jobs.read_table_stream(spark, source, jobs.LINE_SCHEMA, max_files_per_trigger=1)
+    got = run(spark, state.sort_car_events(car_log.car_events(stream)), scratch_dir, "sorted-late")
+    ids = [r.id for r in got.filter(F.col("car_id") == "carA").orderBy("seq").collect()]
+    assert ids == ["e0", "e1", "e2", "e3", "e9"]
