@@ -70,3 +70,35 @@ def test_snapshot_merge_is_idempotent_and_order_free(spark, data_root):
     twice = temporal.merge_versions(once, a)
     full = temporal.latest_versions(versions)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_provisional_answers_with_many_late_versions_match_sql(spark, scratch_dir):
+    import random
+
+    from oracle_check import compare
+    from tidewater.plans import trades as trade_jobs
+    from tidewater.plans.oracle import reference_sql
+
+    # Made-up customers whose versions often arrive long after they take effect.
+    rng = random.Random(5)
+    versions, trades = [], []
+    for vid in range(400):
+        cust = rng.choice([0, 0, 0, 1, 2, 3])
+        t = rng.randrange(0, 3600)
+        delay = rng.choice([1, 2, 5, 300, 900, 1800])
+        info = None if vid % 37 == 0 else f"v{vid}"
+        versions.append((vid, at(s=t), cust, info, at(s=t + delay)))
+    for tid in range(600):
+        cust = rng.choice([0, 0, 1, 2, 3, 4])
+        t = rng.randrange(0, 3900)
+        trades.append((tid, at(s=t), cust, f"t{tid}", at(s=t + rng.choice([0, 1, 60, 600]))))
+    v_df = spark.createDataFrame(versions, "version_id bigint, event_time timestamp, customer_id bigint, customer_info string, arrival_time timestamp")
+    t_df = spark.createDataFrame(trades, "trade_id bigint, event_time timestamp, customer_id bigint, trade_info string, arrival_time timestamp")
+    v_df.write.parquet(f"{scratch_dir}/customer_versions.parquet")
+    t_df.write.parquet(f"{scratch_dir}/trades.parquet")
+    for name in ("low_latency_trade_enrichment", "trade_enrichment_changes"):
+        job = getattr(trade_jobs, name)
+        ok, message = compare(job(spark, scratch_dir), reference_sql()[name], scratch_dir)
+        assert ok, (name, message)
+    changed = trade_jobs.trade_enrichment_changes(spark, scratch_dir).filter("is_final").count()
+    assert changed > 20
