@@ -87,3 +87,51 @@ def test_speed_points_stream_through_a_transport(spark, data_root, scratch_dir):
         assert len(body) <= 2000
         written += body
     assert len(written) == car_log.car_events(lines).count() + 1
+
+
+def test_places_stream_into_a_search_index(spark, data_root, scratch_dir):
+    import json
+
+    rides = ordered_rides(spark, data_root)
+    source = stream_folder(spark, with_sentinel(spark, rides), scratch_dir, "event_time", 3)
+    out = os.path.join(scratch_dir, "bulk")
+    os.makedirs(out)
+
+    def factory():
+        import uuid
+
+        def send(body):
+            with open(os.path.join(out, uuid.uuid4().hex), "w") as f:
+                f.write(body)
+
+        return send
+
+    jobs.start_popular_places_to_index(spark, source, factory, os.path.join(scratch_dir, "ck"), DRAIN).awaitTermination()
+    actions = []
+    for name in os.listdir(out):
+        with open(os.path.join(out, name)) as f:
+            lines = f.read().splitlines()
+        assert len(lines) <= 20
+        actions += [json.loads(line)["index"] for line in lines[0::2]]
+    expected = ride_ops.popular_places(rides.drop("event_time")).count()
+    assert len({a["_id"] for a in actions}) == len(actions) == expected
+    assert all(a["_index"] == "nyc-places" and a["_type"] == "popular-locations" for a in actions)
+
+
+def test_low_latency_entry_point_runs(spark, data_root, scratch_dir):
+    import time
+
+    trades = spark.read.parquet(f"{data_root}/sf0.001/trades.parquet")
+    versions = spark.read.parquet(f"{data_root}/sf0.001/customer_versions.parquet")
+    t_src, v_src = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "v")
+    trades.write.parquet(t_src)
+    versions.write.parquet(v_src)
+    sink = os.path.join(scratch_dir, "enriched")
+    query = jobs.start_low_latency_enrichment(spark, t_src, v_src, sink, os.path.join(scratch_dir, "ck"))
+    deadline = time.time() + 60
+    while time.time() < deadline and not query.recentProgress:
+        time.sleep(0.5)
+    time.sleep(2)
+    query.stop()
+    provisional = spark.read.parquet(sink).filter(~F.col("is_final"))
+    assert provisional.count() == trades.count()
