@@ -48,10 +48,10 @@ def weighted_pagerank(
     so the dangling-rank sum of the next round reads them instead of
     recomputing the rounds since the last checkpoint.
 
-    The transition table is hash-partitioned by source once and cached, and
-    the rank table stays hash-partitioned by vertex with the same number of
-    partitions, so the per-round join reads both sides in place; only the
-    (map-side combined) contributions are shuffled each round.
+    The transition table is hash-partitioned by source once and cached, so
+    the per-round join reads it in place: each round shuffles only the rank
+    table (one row per vertex) and the map-side combined contributions, never
+    the edges.
     """
     if rounds < 0:
         raise ValueError("rounds must be non-negative")
@@ -69,10 +69,8 @@ def weighted_pagerank(
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     live = transitions.select(F.col("src").alias("id")).distinct().withColumn("has_out", F.lit(True))
-    ranks = (
-        nodes.join(live, "id", "left")
-        .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
-        .repartition(parts, "id")
+    ranks = nodes.join(live, "id", "left").select(
+        "id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
     )
     ranks = cut_lineage(ranks)
     for i in range(rounds):
@@ -86,7 +84,7 @@ def weighted_pagerank(
         base = (1.0 - damping) / n + damping * dangling / n
         new_ranks = ranks.join(contrib, "id", "left").select(
             "id", "has_out", (F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("rank")
-        ).repartition(parts, "id")
+        )
         if (i + 1) % checkpoint_every == 0 or i + 1 == rounds:
             new_ranks = cut_lineage(new_ranks)
         else:
