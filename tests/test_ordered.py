@@ -60,3 +60,16 @@ def test_online_predictions_do_not_depend_on_chunking(spark, data_root):
     small = travel.predict_online(rides, rows_per_chunk=60).collect()
     whole = travel.predict_online(rides).collect()
     assert sorted(map(tuple, small)) == sorted(map(tuple, whole))
+
+
+def test_null_times_come_first_in_every_chunking(spark, events):
+    nulls = spark.createDataFrame(
+        [("hot", None, 7, 10_000 + i) for i in range(5)] + [("k1", None, 3, 20_000)], "key string, t timestamp, v long, id long"
+    )
+    data = events.unionByName(nulls)
+    order = [F.col("t").asc(), F.col("id").asc()]
+    df, chunk = chunked(data, ["key"], "t", rows_per_chunk=150)
+    got = running_aggregate(df, ["key"], order, chunk, {"s": ("sum", F.col("v"))}).select("id", "s")
+    w = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    expected = data.select("id", F.sum("v").over(w).alias("s"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
