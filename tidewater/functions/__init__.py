@@ -1,0 +1 @@
+"""Column expressions: grid geometry, tokenizers, mail headers, UTC calendar fields and numeric helpers."""

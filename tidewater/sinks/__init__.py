@@ -1,0 +1 @@
+"""Outputs to external systems: search-index documents, time-series points and message topics."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs and stateful per-key streaming operators."""
