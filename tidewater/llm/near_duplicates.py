@@ -21,24 +21,27 @@ from tidewater.llm.components import connected_components
 from tidewater.llm.words import hash_runs, hash_words, mix, text_slices
 from tidewater.session import cut_lineage, read_table
 
-FRAGMENT_BITS = 3
+# Shingle codes have this many bits, so that a rarity class fits above them in one long.
+SHINGLE_BITS = 56
+FRAGMENT_BITS = 2
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
     """The set of shingle codes of each row; a shorter text is one shingle of all its words."""
     codes, first = hash_words(batch.column("text"), fold_case=True)
-    runs = hash_runs(codes, words)
+    spare = np.uint64(64 - SHINGLE_BITS)
+    runs = hash_runs(codes, words) >> spare
     for row, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
         if b - a >= words:
             yield row, np.unique(runs[a : b - words + 1])
         else:
-            yield row, hash_runs(codes[a:b], b - a) if b > a else runs[:0]
+            yield row, hash_runs(codes[a:b], b - a) >> spare if b > a else runs[:0]
 
 
 def _set_key(shingles: np.ndarray) -> int:
     """One code for a whole set; equal sets have equal keys."""
-    total = mix(np.array([shingles.sum(), np.bitwise_xor.reduce(mix(shingles))]))
-    return int((total[0] * np.uint64(3) + total[1] + np.uint64(len(shingles))).astype(np.int64))
+    sums = np.array([shingles.sum(), np.bitwise_xor.reduce(mix(shingles)), len(shingles)], np.uint64)
+    return int(hash_runs(sums, 3).view(np.int64)[0])
 
 
 def shingle_sets(docs: DataFrame, words: int = 5) -> DataFrame:
@@ -79,7 +82,9 @@ def _profiles(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     """Sets that can have a partner, with the shingles they share with any other set, rare ones first.
 
     A shingle found in one set only is in no overlap, so it is left out and only
-    counted: ``own`` is the number of such shingles.
+    counted: ``own`` is the number of such shingles.  In ``shared``, the bits above
+    a shingle's code hold the binary magnitude of its frequency, so that sorting
+    puts rare shingles first.
     """
     group = Window.partitionBy("shingle")
     shared = (
@@ -87,47 +92,40 @@ def _profiles(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
         .withColumns({"df": F.count("*").over(group), "lo": F.min("set_key").over(group), "hi": F.max("set_key").over(group)})
         .filter("lo < hi")
     )
-    profiles = shared.groupBy("set_key").agg(
-        F.max("n").alias("n"), F.array_sort(F.collect_set(F.struct("df", "shingle"))).alias("shared")
+    rarity = F.floor(F.log2("df")).cast("long")
+    profiles = shared.select("set_key", "n", (F.shiftleft(rarity, SHINGLE_BITS) + F.col("shingle")).alias("code")).groupBy("set_key").agg(
+        F.max("n").alias("n"), F.sort_array(F.collect_set("code")).alias("shared")
     )
     enough = F.ceil(F.col("n") * threshold.numerator / threshold.denominator)
     return profiles.filter(F.size("shared") >= enough).withColumn("own", F.col("n") - F.size("shared"))
 
 
-def _overlapping(pairs: DataFrame, profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Of the pairs (a, b), those whose Jaccard similarity reaches the threshold.
+def _similarities(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pairs (a, b) with their overlap ``common`` and size of their union ``total``.
 
-    Every profile is cut into fragments by the leading bits of its shingles.
-    Overlaps are counted fragment by fragment and summed per pair.
+    Every profile is cut into fragments of the range of shingle codes.  Overlaps
+    are counted fragment by fragment and summed per pair.
     """
+    first_bit = SHINGLE_BITS - FRAGMENT_BITS
+    last = (1 << FRAGMENT_BITS) - 1
     fragments = profiles.select(
         "set_key",
         "n",
-        F.explode(
+        F.posexplode(
             F.transform(
-                F.sequence(F.lit(0), F.lit((1 << FRAGMENT_BITS) - 1)),
-                lambda i: F.struct(
-                    i.alias("fragment"),
-                    F.transform(
-                        F.filter("shared", lambda s: F.shiftrightunsigned(s["shingle"], 64 - FRAGMENT_BITS) == i),
-                        lambda s: s["shingle"],
-                    ).alias("part"),
-                ),
+                F.sequence(F.lit(0), F.lit(last)),
+                lambda i: F.filter("shared", lambda s: F.shiftright(s, first_bit).bitwiseAND(last) == i),
             )
-        ).alias("f"),
-    ).select("set_key", "n", "f.*").filter(F.size("part") > 0)
+        ).alias("fragment", "part"),
+    ).filter(F.size("part") > 0)
     left = fragments.select(F.col("set_key").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("part").alias("part_a"))
     right = fragments.select(F.col("set_key").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("part").alias("part_b"))
-    partial = pairs.join(left, "a").join(right, ["b", "fragment"])
     return (
-        partial.withColumn("common", F.size(F.array_intersect("part_a", "part_b")))
+        pairs.join(left, "a").join(right, ["b", "fragment"])
+        .withColumn("common", F.size(F.array_intersect("part_a", "part_b")))
         .groupBy("a", "b")
         .agg(F.sum("common").alias("common"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
-        .filter(
-            F.col("common") * threshold.denominator
-            >= (F.col("n_a") + F.col("n_b") - F.col("common")) * threshold.numerator
-        )
-        .select("a", "b")
+        .select("a", "b", "common", (F.col("n_a") + F.col("n_b") - F.col("common")).alias("total"))
     )
 
 
@@ -137,23 +135,30 @@ def similar_sets(docs: DataFrame, words: int = 5, threshold: Fraction = Fraction
     Returns ``node`` (a ``set_key``) and ``component``.  Sets that share an early
     shingle are first compared with one leader per shingle.  What this connects
     needs no further comparison with each other, so a large group of near copies
-    costs one comparison per member instead of one per pair.  All other pairs
-    that share an early shingle are then compared in full.
+    costs one comparison per member instead of one per pair.  Of the other pairs
+    that share an early shingle, those are compared in full whose distances to
+    the leader allow it: one minus Jaccard similarity obeys the triangle inequality.
     """
     profiles = cut_lineage(_profiles(docs, words, threshold))
     early = F.expr("n") - F.ceil(F.col("n") * threshold.numerator / threshold.denominator) + 1 - F.col("own")
     prefix = cut_lineage(
         profiles.filter(early > 0)
         .select("set_key", "n", "own", F.posexplode(F.slice("shared", F.lit(1), early.cast("int"))).alias("at", "s"))
-        .select("set_key", "n", (F.col("n") - F.col("own") - F.col("at")).alias("left"), F.col("s.shingle").alias("shingle"))
+        .select("set_key", "n", (F.col("n") - F.col("own") - F.col("at")).alias("left"), F.col("s").alias("shingle"))
     )
-    leaders = prefix.groupBy("shingle").agg(F.min("set_key").alias("a"), F.count("*").alias("sets")).filter("sets > 1")
-    first = prefix.join(leaders, "shingle").filter("a != set_key").select("a", F.col("set_key").alias("b")).distinct()
-    links = cut_lineage(_overlapping(first, profiles, threshold))
+    leaders = prefix.groupBy("shingle").agg(F.min("set_key").alias("leader"), F.count("*").alias("sets")).filter("sets > 1")
+    led = prefix.join(leaders.drop("sets"), "shingle")
+    first = led.filter("leader != set_key").select(F.col("leader").alias("a"), F.col("set_key").alias("b")).distinct()
+    scored = cut_lineage(_similarities(first, profiles))
+    similar = F.col("common") * threshold.denominator >= F.col("total") * threshold.numerator
+    links = scored.filter(similar).select("a", "b")
     groups = connected_components(links)
 
-    placed = prefix.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-        "component", F.coalesce("component", "set_key")
+    distance = scored.select(F.col("a").alias("leader"), F.col("b").alias("set_key"), (1 - F.col("common") / F.col("total")).alias("far"))
+    placed = (
+        led.join(distance, ["leader", "set_key"], "left").fillna(0.0, "far")
+        .join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
+        .withColumn("component", F.coalesce("component", "set_key"))
     )
     main = (
         placed.groupBy("shingle", "component").agg(F.count("*").alias("sets"))
@@ -170,12 +175,13 @@ def similar_sets(docs: DataFrame, words: int = 5, threshold: Fraction = Fraction
             (F.col("x.shingle") == F.col("y.shingle"))
             & (F.col("x.component") != F.col("y.component"))
             & ((F.col("y.component") == F.col("y.main")) | (F.col("x.set_key") < F.col("y.set_key")))
-            & (reach >= (F.col("x.n") + F.col("y.n")) * threshold.numerator),
+            & (reach >= (F.col("x.n") + F.col("y.n")) * threshold.numerator)
+            & (F.abs(F.col("x.far") - F.col("y.far")) <= float(1 - threshold) + 1e-9),
         )
         .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b"))
         .distinct()
     )
-    return connected_components(links.union(_overlapping(rest, profiles, threshold)))
+    return connected_components(links.union(_similarities(rest, profiles).filter(similar).select("a", "b")))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: Fraction = Fraction(3, 4)) -> DataFrame:

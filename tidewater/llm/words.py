@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 # Multiplier of the polynomial hash over bytes and its inverse modulo 2**64.
-_STEP = 0x9E3779B97F4A7C15
-_BACK = pow(_STEP, -1, 1 << 64)
+STEP = 0x9E3779B97F4A7C15
+BACK = pow(STEP, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -35,7 +35,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _byte_codes(fold_case: bool) -> np.ndarray:
-    codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
+    codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(STEP))
     if fold_case:
         codes[65:91] = codes[97:123]
     return codes
@@ -45,7 +45,7 @@ _CODES = {fold: _byte_codes(fold) for fold in (False, True)}
 _powers: dict[int, np.ndarray] = {}
 
 
-def _powers_of(base: int, n: int) -> np.ndarray:
+def powers_of(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2**64, kept for later batches."""
     known = _powers.get(base)
     if known is None or len(known) < n:
@@ -81,8 +81,8 @@ def hash_words(texts: pa.Array, fold_case: bool = False) -> Words:
     begin = np.flatnonzero(solid & ~before)
     end = np.flatnonzero(solid & ~after) + 1
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_CODES[fold_case][data] * _powers_of(_STEP, n), out=sums[1:])
-    codes = (sums[end] - sums[begin]) * _powers_of(_BACK, n)[begin]
+    np.cumsum(_CODES[fold_case][data] * powers_of(STEP, n), out=sums[1:])
+    codes = (sums[end] - sums[begin]) * powers_of(BACK, n)[begin]
     return Words(mix(codes + (end - begin).astype(np.uint64)), np.searchsorted(begin, rows))
 
 
