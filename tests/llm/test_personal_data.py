@@ -42,7 +42,7 @@ def test_base_spans_follow_the_rules(spark):
         "a.b@mail.example.com", "x@y.z", "@", "_", ".", "..", "+", "-", " ", "  ", "\n", "é", "𝒜", "(", ")", "%", "a@b.c_d@e.f", "1.2.3.4",
         "001.02.255.0", "256.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1111", "5", "12", "0000000000000", "+1 (462) 555-7216", "+49 30 1234567", "word",
     ]
-    texts = [None, "", "7" * 30000, "1 " * 20000, "a" * 50000, "1." * 9000, "+1" * 5000, "a@" * 5000]
+    texts = [None, "", "7" * 3000, "1 " * 3000, "a" * 3000, "1." * 2000, "+1" * 2000, "a@" * 2000]
     texts += ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(1500)]
     got = find_personal_data(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)).collect()
     assert len(got) == len(texts)

@@ -19,11 +19,12 @@ KINDS = ("email", "ip", "card", "phone")
 # or the last match ended, and gives nothing back, so long runs cost linear time.
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])",
+    "ip": r"(?=[0-9])(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "card": r"(?=[0-9])(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-MARKS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
+# What a text must hold to be searched at all.
+MARKS = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": "\\+[0-9]"}
 IP_PART = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]?)"
 # Words with a digit or an at sign, which may be identifiers.
 MENTION = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
@@ -53,8 +54,7 @@ def find_spans(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), step["match"].alias("value"), before.alias("before"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
 
-    found = F.aggregate(F.filter(steps, lambda s: s["match"].isNotNull()), none, add, lambda state: state["found"])
-    return F.when(F.size(matches) > 0, found).otherwise(none["found"])
+    return F.aggregate(F.filter(steps, lambda s: s["match"].isNotNull()), none, add, lambda state: state["found"])
 
 
 def _digits(value: Column) -> Column:
@@ -83,7 +83,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _spans_of(text: Column, rank: int, kind: str) -> Column:
-    """Valid spans of one kind; texts without its characteristic sign aren't searched."""
+    """Valid spans of one kind; texts without its mark aren't searched."""
 
     def span(s: Column) -> Column:
         return F.struct(
@@ -92,7 +92,7 @@ def _spans_of(text: Column, rank: int, kind: str) -> Column:
 
     spans = F.transform(F.filter(find_spans(text, PATTERNS[kind]), lambda s: _valid(kind, s["value"])), span)
     none = F.expr("cast(array() AS array<struct<start:int,rank:int,end:int,kind:string,value:string>>)")
-    return F.when(text.contains(MARKS[kind]) if MARKS[kind] else text.rlike("[0-9]"), spans).otherwise(none)
+    return F.when(text.rlike(MARKS[kind]), spans).otherwise(none)
 
 
 def base_spans(text: Column) -> Column:
@@ -109,7 +109,9 @@ def _mentions(text: Column) -> Column:
         context = F.lower(F.regexp_replace(F.regexp_extract(s["before"], CONTEXT, 1), r"\s+", " "))
         return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"), context.alias("context"))
 
-    return F.filter(F.transform(find_spans(text, MENTION), trim), lambda m: (m["context"] != "") & (m["value"] != ""))
+    found = F.filter(F.transform(find_spans(text, MENTION), trim), lambda m: (m["context"] != "") & (m["value"] != ""))
+    none = F.expr("cast(array() AS array<struct<start:int,end:int,value:string,context:string>>)")
+    return F.when(text.rlike("[0-9@]"), found).otherwise(none)
 
 
 def trusted_contexts(mentions: DataFrame) -> DataFrame:
