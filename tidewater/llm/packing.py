@@ -131,6 +131,7 @@ def pack_documents(docs: DataFrame, window: int = 4096, tokenizer: str | None =
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, stream, close = encoder_for(definition), _Stream(window), np.array([end_id], "<u4").tobytes()
+        ends = encoder.sentence_ends()
 
         def packed(last: bool) -> Iterator[pa.RecordBatch]:
             if pieces := stream.pack(last):
@@ -138,10 +139,9 @@ def pack_documents(docs: DataFrame, window: int = 4096, tokenizer: str | None =
 
         for batch in text_slices(batches, limit=1 << 20):
             encoded = encoder.encode(batch.column("text").cast(pa.binary()).to_pylist())
-            for doc_id, (words, ids) in zip(batch.column("doc_id").to_pylist(), encoded):
-                after = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) // 4
-                sentences = after[[i for i, word in enumerate(words) if word[-1] in b".!?"]].tolist() if words else []
-                stream.add(doc_id, b"".join([*ids, close]), sentences)
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
+                sentences = (np.flatnonzero(ends[np.frombuffer(ids, "<u4")]) + 1).tolist()
+                stream.add(doc_id, ids + close, sentences)
                 if stream.size > window * SEQUENCES_AT_ONCE:
                     yield from packed(False)
         yield from packed(True)

@@ -37,7 +37,7 @@ def _frames(texts: list[bytes | None], definition: str, end_id: int) -> list[byt
     encoder = encoder_for(definition)
     narrow = max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16
     last = np.array([end_id], "<u4").tobytes()
-    wide = [b"".join([*ids, last]) for _, ids in encoder.encode(texts)]
+    wide = [ids + last for ids in encoder.encode(texts)]
     return [np.frombuffer(ids, "<u4").astype("<u2").tobytes() for ids in wide] if narrow else wide
 
 

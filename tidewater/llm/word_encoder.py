@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from array import array
 
 import numpy as np
 
 # Bytes of words and ids that one worker remembers before it starts afresh.
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES = 192 << 20
 _encoders: dict[str, "WordEncoder"] = {}
 
 
@@ -23,8 +24,9 @@ def tokenizer_json(path: str | None = None) -> str:
 class WordEncoder:
     """Encodes texts word by word.
 
-    This equals encoding whole texts for tokenizers whose tokens never cross
-    white space and which drop white space itself, as word-level BPE does.
+    This equals encoding whole texts for word-level BPE: tokens never cross white
+    space, white space itself is dropped, letters are lower-cased, and a run of
+    letters is encoded apart from the punctuation after it.
     """
 
     def __init__(self, definition: str) -> None:
@@ -35,21 +37,53 @@ class WordEncoder:
         self.ids: dict[bytes, bytes] = {}
         self.size = 0
 
-    def encode(self, texts: list[bytes | None]) -> list[tuple[list[bytes], list[bytes]]]:
-        """For each text its words and, for each word, its ids as little-endian 32-bit integers."""
+    def _remember(self, word: bytes, ids: bytes) -> bytes:
+        self.ids[word] = ids
+        self.size += len(word) + len(ids) + 130
+        return ids
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words, each run of letters once; ASCII letters need only the tokenizer's merge rules."""
+        known, merge, whole, joined = self.ids, self.tokenizer.model.tokenize, set(), []
+        for word in words:
+            stem = word.rstrip(b".,;:!?")
+            tail = word[len(stem) :]
+            if tail and tail not in known or not (stem.isalpha() or tail and stem.decode().isalpha()):
+                whole.add(word)
+                continue
+            if stem.isascii():
+                stem = stem.lower()
+                if stem not in known:
+                    self._remember(stem, array("I", [token.id for token in merge(stem.decode())]).tobytes())
+            elif stem not in known:
+                whole.add(stem)
+            if stem != word:
+                joined.append((word, stem, tail))
+        rest = list(whole)
+        for word, item in zip(rest, self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)):
+            self._remember(word, array("I", item.ids).tobytes())
+        for word, stem, tail in joined:
+            self._remember(word, known[stem] + known[tail] if tail else known[stem])
+
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
         if self.size > REMEMBERED_BYTES:
             self.ids, self.size = {}, 0
+        if not self.ids:
+            self.ids = {mark.encode(): np.array(self.tokenizer.encode(mark, add_special_tokens=False).ids, "<u4").tobytes() for mark in ".,;:!?"}
         split = [(text or b"").split() for text in texts]
         found = [list(map(self.ids.get, words)) for words in split]
         new = {word for words, ids in zip(split, found) if None in ids for word, known in zip(words, ids) if known is None}
         if new:
-            order = list(new)
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in order], add_special_tokens=False)
-            for word, item in zip(order, encoded):
-                ids = self.ids[word] = np.array(item.ids, "<u4").tobytes()
-                self.size += len(word) + len(ids) + 150
+            self._learn(new)
             found = [list(map(self.ids.get, words)) if None in ids else ids for words, ids in zip(split, found)]
-        return list(zip(split, found))
+        return list(map(b"".join, found))
+
+    def sentence_ends(self) -> np.ndarray:
+        """For every id whether it is a mark that ends sentences."""
+        ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        ends[[self.tokenizer.encode(mark, add_special_tokens=False).ids[-1] for mark in ".!?"]] = True
+        return ends
 
 
 def encoder_for(definition: str) -> WordEncoder:
