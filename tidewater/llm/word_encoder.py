@@ -7,8 +7,8 @@ from array import array
 
 import numpy as np
 
-# Bytes of words and ids that one worker remembers before it starts afresh.
-REMEMBERED_BYTES = 192 << 20
+# Bytes of recent words and ids that one worker remembers, and again of those before them.
+REMEMBERED_BYTES = 48 << 20
 _encoders: dict[str, "WordEncoder"] = {}
 
 
@@ -35,6 +35,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.ids: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.size = 0
 
     def _remember(self, word: bytes, ids: bytes) -> bytes:
@@ -46,6 +47,9 @@ class WordEncoder:
         """Encode new words, each run of letters once; ASCII letters need only the tokenizer's merge rules."""
         known, merge, whole, joined = self.ids, self.tokenizer.model.tokenize, set(), []
         for word in words:
+            if word in self.older:
+                self._remember(word, self.older[word])
+                continue
             stem = word.rstrip(b".,;:!?")
             tail = word[len(stem) :]
             if tail and tail not in known or not (stem.isalpha() or tail and stem.decode().isalpha()):
@@ -68,7 +72,7 @@ class WordEncoder:
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         if self.size > REMEMBERED_BYTES:
-            self.ids, self.size = {}, 0
+            self.older, self.ids, self.size = self.ids, {}, 0
         if not self.ids:
             self.ids = {mark.encode(): np.array(self.tokenizer.encode(mark, add_special_tokens=False).ids, "<u4").tobytes() for mark in ".,;:!?"}
         split = [(text or b"").split() for text in texts]
