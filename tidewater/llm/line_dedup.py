@@ -16,6 +16,8 @@ from tidewater.session import cut_lineage, read_table
 MAX_EDITS = 1
 # Shorter lines must be equal to count as repeated.
 SHORTEST_NEAR = 20
+# Documents are sorted into this many groups to find those whose lines must be read again.
+GROUPS = 1 << 18
 
 
 def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
@@ -27,7 +29,10 @@ def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
 
 
 def segment_codes(line: Column, edits: int) -> tuple[Column, Column]:
-    """Codes of a line's own segments, and of the places where a shorter line's segments can lie in it."""
+    """Codes of a line's own segments, and of the places where a shorter line's segments can lie in it.
+
+    A place outside the line has a null code.
+    """
     length = F.length(line)
 
     def code(of: Column, i: int, start: Column, size: Column) -> Column:
@@ -44,7 +49,7 @@ def segment_codes(line: Column, edits: int) -> tuple[Column, Column]:
                 if shorter or shift:
                     inside = (start + shift >= 1) & (start + shift + size <= length + 1)
                     probes.append(F.when(inside, code(of, i, start + shift, size)))
-    return F.array(*own), F.array_compact(F.array(*probes))
+    return F.array(*own), F.array(*probes)
 
 
 def _with_text_key(docs: DataFrame) -> DataFrame:
@@ -59,30 +64,44 @@ def _join_documents(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     return docs.join(found, same, how).drop("_doc_id", "_text_key")
 
 
-def _near_lines(lines: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
-    """Of the different lines, the ``origin`` of each that has an earlier one within ``edits``."""
-    own = lines.select("line_key", F.explode("own").alias("code"))
-    every = own.union(lines.select("line_key", F.explode("probes"))).withColumnRenamed("line_key", "other")
-    pairs = cut_lineage(
-        own.join(every, "code").filter("line_key != other")
-        .select(F.least("line_key", "other").alias("a"), F.greatest("line_key", "other").alias("b")).distinct()
-    )
-    met = pairs.select(F.col("a").alias("line_key")).union(pairs.select("b")).distinct()
-    wanted = (
-        met.join(lines, "line_key").groupBy("origin.doc_id", "origin.text_key")
-        .agg(F.collect_list(F.struct("line_key", "origin")).alias("found"))
-    )
-    texts = cut_lineage(
-        _join_documents(_with_text_key(docs.select("doc_id", "text")), wanted, "inner")
+def _line_texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add ``line`` to rows with a ``line_key`` and an ``origin``.
+
+    Only documents of the groups that hold such a line are moved; the list of
+    groups has at most ``GROUPS`` rows.
+    """
+    wanted = lines.groupBy("origin.doc_id", "origin.text_key").agg(F.collect_list(F.struct("line_key", "origin")).alias("found"))
+    group = F.pmod("text_key", F.lit(GROUPS)).alias("group")
+    groups = lines.select(F.pmod("origin.text_key", F.lit(GROUPS)).alias("group")).distinct()
+    some = _with_text_key(docs.select("doc_id", "text")).withColumn("group", group).join(F.broadcast(groups), "group", "left_semi")
+    return (
+        _join_documents(some, wanted, "inner")
         .select(F.explode("found").alias("f"), F.split("text", "\n").alias("lines"))
         .select("f.line_key", "f.origin", F.get("lines", F.col("f.origin.line_no")).alias("line"))
     )
-    left, right = (texts.select(F.col("line_key").alias(k), F.struct("origin", "line").alias(f"of_{k}")) for k in "ab")
-    near = F.levenshtein(F.col("of_a.line"), F.col("of_b.line"), edits) >= 0
-    return (
-        pairs.join(left, "a").join(right, "b").filter(near)
-        .select(F.greatest("of_a.origin", "of_b.origin").alias("origin")).distinct()
+
+
+def _near_lines(lines: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
+    """Of the different lines, the ``origin`` of each that has an earlier one within ``edits``.
+
+    A line only has to find one earlier line, so groups of like lines give a row
+    for each line and never one for each pair.
+    """
+    codes = lines.select("line_key", F.explode("own").alias("code"), F.lit(True).alias("own")).union(
+        lines.select("line_key", F.explode("probes"), F.lit(False))
+    ).filter("code IS NOT NULL")
+    shared = codes.groupBy("code").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b"), F.max("own").alias("own"))
+    met = cut_lineage(codes.join(shared.filter("own AND a != b").select("code"), "code"))
+    texts = cut_lineage(_line_texts(lines.join(met.select("line_key").distinct(), "line_key").select("line_key", "origin"), docs))
+    sides = met.join(texts, "line_key")
+    late, early = sides.alias("late"), sides.alias("early")
+    earlier = (
+        (F.col("late.code") == F.col("early.code"))
+        & (F.col("late.own") | F.col("early.own"))
+        & (F.col("early.origin") < F.col("late.origin"))
+        & (F.levenshtein(F.col("late.line"), F.col("early.line"), edits) >= 0)
     )
+    return late.join(early, earlier, "left_semi").select("origin").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, shortest: int = SHORTEST_NEAR) -> DataFrame:
