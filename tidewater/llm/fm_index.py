@@ -56,12 +56,21 @@ class FmIndex:
         self.before = np.concatenate(([0], np.cumsum(np.bincount(text, minlength=kinds))))
         self.turned = WaveletMatrix(text[self.suffixes - 1], kinds)
 
-    def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The suffix range of every row of ``patterns``, by backward search; empty when it doesn't occur."""
+    def search(self, patterns: np.ndarray, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """The suffix range of every row of ``patterns``, by backward search.
+
+        The search for a pattern stops, with an empty range, once fewer than
+        ``least`` places are left.
+        """
         last = patterns[:, -1]
         low, high = self.before[last], self.before[last + 1]
-        for k in reversed(range(patterns.shape[1] - 1)):
-            symbols = patterns[:, k]
-            low = self.before[symbols] + self.turned.rank(symbols, low)
-            high = self.before[symbols] + self.turned.rank(symbols, high)
+        open_ = np.arange(len(patterns))
+        for k in reversed(range(patterns.shape[1])):
+            if k < patterns.shape[1] - 1:
+                symbols = patterns[open_, k]
+                low[open_] = self.before[symbols] + self.turned.rank(symbols, low[open_])
+                high[open_] = self.before[symbols] + self.turned.rank(symbols, high[open_])
+            enough = high[open_] - low[open_] >= least
+            high[open_[~enough]] = low[open_[~enough]]
+            open_ = open_[enough]
         return low, high

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.fm_index import FmIndex
@@ -91,6 +91,7 @@ def _run_words(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
+            batch = batch.filter(batch.column("runs").is_valid())
             codes, first = hash_words(batch.column("text"))
             lists = batch.column("runs")
             runs = lists.flatten()
@@ -101,8 +102,9 @@ def _run_words(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame:
             columns = [runs.field(0), batch.column("doc_id").take(pa.array(row)), runs.field(1), pa.array(parts, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["name", "doc_id", "start", "words"])
 
+    # A left join, as for the final texts, so that Spark moves the texts once for both.
     return (
-        docs.select("doc_id", "text").join(wanted, "doc_id")
+        docs.select("doc_id", "text").join(wanted, "doc_id", "left")
         .mapInArrow(cut, "name long, doc_id long, start int, words binary")
     )
 
@@ -125,10 +127,11 @@ def _earlier_elsewhere(doc: np.ndarray, start: np.ndarray, words: list[bytes], w
     heads = np.flatnonzero(offset + window <= sizes[owner])
     found = []
     for some in np.array_split(heads, len(heads) // (1 << 17) + 1):
-        low, high = index.search(text[place[some][:, None] + np.arange(window)])
-        low, back = np.unique(low, return_inverse=True)
-        high = np.maximum.reduceat(high[np.argsort(back, kind="stable")], np.cumsum(np.bincount(back)) - np.bincount(back))
-        least = np.minimum.reduceat(by_suffix, np.stack((low, high), 1).ravel())[::2]
+        low, high = index.search(text[place[some][:, None] + np.arange(window)], least=2)
+        some, low, high = (x[high > low] for x in (some, low, high))
+        # Equal windows have one range, and ranges of different windows are apart.
+        low, first, back = np.unique(low, return_index=True, return_inverse=True)
+        least = np.minimum.reduceat(by_suffix, np.stack((low, high[first]), 1).ravel())[::2] if len(low) else low
         found.append(some[least[back] < order[place[some]]])
     hits = np.concatenate(found)
     return owner[hits], offset[hits]
@@ -171,6 +174,7 @@ def _search_shards(runs: DataFrame, window: int) -> DataFrame:
 
 def repeated_ranges(docs: DataFrame, window: int = 20) -> DataFrame:
     """Word ranges to remove: ``doc_id``, ``first`` and ``last`` (exclusive); ranges may overlap."""
+    name = Window.partitionBy("name")
     groups = cut_lineage(
         _runs(docs, window).groupBy("name", "run").agg(
             F.min(F.struct("doc_id", "start")).alias("origin"),
@@ -178,9 +182,10 @@ def repeated_ranges(docs: DataFrame, window: int = 20) -> DataFrame:
             F.max("windows").alias("windows"),
             F.max("echo").alias("echo"),
         )
+        .withColumn("varied", F.max("echo").over(name) | (F.count("*").over(name) > 1))
+        .filter("several OR varied")
     )
-    varied = groups.groupBy("name").agg((F.max("echo") | (F.count("*") > 1)).alias("varied")).filter("varied").select("name")
-    origins = groups.join(varied, "name").select("name", "origin.*", "windows")
+    origins = groups.filter("varied").select("name", "origin.*", "windows")
     partly = _search_shards(_run_words(docs, origins, window), window)
     copied = (
         _runs(docs, window).join(groups.filter("several").select("name", "run", "origin"), ["name", "run"])
