@@ -132,12 +132,14 @@ def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, shortest: int =
         copies.union(_near_lines(lines, docs, edits))
         .groupBy("origin.doc_id", "origin.text_key").agg(F.collect_set("origin.line_no").alias("removed"))
     )
-    every = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("removed"))
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(every, i)), "\n"))
-    return _join_documents(keyed, removed, "left").select(
+    # A column of its own, so that a text is split once and not for every line.
+    found = _join_documents(keyed, removed, "left").withColumn("_lines", F.split("text", "\n"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("removed"))
+    left = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
+    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(left)
+    return found.select(
         *(text.alias(c) if c == "text" else F.col(c) for c in keyed.columns if c != "text_key"),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(every)).cast("long").alias("n_lines"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines")).cast("long").alias("n_lines"),
         F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
     )
 
