@@ -14,7 +14,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
@@ -23,7 +23,9 @@ from tidewater.session import cut_lineage, read_table
 
 # Shingle codes have this many bits, so that a rarity class fits above them in one long.
 SHINGLE_BITS = 56
-FRAGMENT_BITS = 2
+FRAGMENT_BITS = 1
+# Longs in the parity sketch of a set.
+SKETCH = 16
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -129,6 +131,37 @@ def _similarities(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def _with_sketch(sets: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add ``own`` and the longs ``p0``, ``p1``, ... of a parity sketch of the shared shingles.
+
+    Each bit tells whether an odd number of them falls on it.  So two sets differ
+    in at least as many shingles as their sketches differ in bits.
+    """
+
+    def part(i: int) -> Column:
+        mine = F.filter("shared", lambda s: F.shiftright(s, 6).bitwiseAND(SKETCH - 1) == i)
+        bit = F.aggregate(mine, F.lit(0).cast("long"), lambda bits, s: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), s.bitwiseAND(63).cast("int"))))
+        return bit.alias(f"p{i}")
+
+    wanted = profiles.join(sets.select("set_key").distinct(), "set_key", "left_semi")
+    return sets.join(wanted.select("set_key", "own", *map(part, range(SKETCH))), "set_key")
+
+
+def _in_mixed_company(prefix: DataFrame, links: DataFrame) -> DataFrame:
+    """Add each set's ``component``, and keep shingles that sets of several components share.
+
+    ``main`` is the component with most sets of the shingle.
+    """
+    groups = connected_components(links).withColumnRenamed("node", "set_key")
+    placed = prefix.join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    main = (
+        placed.groupBy("shingle", "component").agg(F.count("*").alias("sets"))
+        .groupBy("shingle").agg(F.max(F.struct("sets", "component")).alias("top"), F.count("*").alias("groups"))
+        .filter("groups > 1").select("shingle", F.col("top.component").alias("main"))
+    )
+    return placed.join(main, "shingle")
+
+
 def similar_sets(docs: DataFrame, words: int = 5, threshold: Fraction = Fraction(3, 4)) -> DataFrame:
     """Groups of different shingle sets connected by similarities of at least ``threshold``.
 
@@ -136,8 +169,9 @@ def similar_sets(docs: DataFrame, words: int = 5, threshold: Fraction = Fraction
     shingle are first compared with one leader per shingle.  What this connects
     needs no further comparison with each other, so a large group of near copies
     costs one comparison per member instead of one per pair.  Of the other pairs
-    that share an early shingle, those are compared in full whose distances to
-    the leader allow it: one minus Jaccard similarity obeys the triangle inequality.
+    that share an early shingle, those are compared in full whose sketches and
+    distances to the leader allow it: one minus Jaccard similarity obeys the
+    triangle inequality.
     """
     profiles = cut_lineage(_profiles(docs, words, threshold))
     early = F.expr("n") - F.ceil(F.col("n") * threshold.numerator / threshold.denominator) + 1 - F.col("own")
@@ -152,23 +186,21 @@ def similar_sets(docs: DataFrame, words: int = 5, threshold: Fraction = Fraction
     scored = cut_lineage(_similarities(first, profiles))
     similar = F.col("common") * threshold.denominator >= F.col("total") * threshold.numerator
     links = scored.filter(similar).select("a", "b")
-    groups = connected_components(links)
-
     distance = scored.select(F.col("a").alias("leader"), F.col("b").alias("set_key"), (1 - F.col("common") / F.col("total")).alias("far"))
-    placed = (
-        led.join(distance, ["leader", "set_key"], "left").fillna(0.0, "far")
-        .join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
-        .withColumn("component", F.coalesce("component", "set_key"))
-    )
-    main = (
-        placed.groupBy("shingle", "component").agg(F.count("*").alias("sets"))
-        .groupBy("shingle").agg(F.max(F.struct("sets", "component")).alias("top"), F.count("*").alias("groups"))
-        .filter("groups > 1").select("shingle", F.col("top.component").alias("main"))
-    )
-    mixed = placed.join(main, "shingle")
+    led = cut_lineage(led.join(distance, ["leader", "set_key"], "left").fillna(0.0, "far"))
+
+    # Members that missed their leader meet one of the largest group's others for each shingle, so that most join it here.
+    mixed = _in_mixed_company(led, links)
+    other = F.min(F.struct(F.xxhash64("set_key", "shingle"), "set_key"))["set_key"]
+    others = mixed.filter("component = main").groupBy("shingle").agg(other.alias("a"))
+    second = mixed.filter("component != main").join(others, "shingle").select("a", F.col("set_key").alias("b")).distinct()
+    links = cut_lineage(links.union(_similarities(second, profiles).filter(similar).select("a", "b")))
+
+    mixed = _with_sketch(_in_mixed_company(led, links), profiles)
     x, y = mixed.filter("component != main").alias("x"), mixed.alias("y")
     # ``left`` bounds the overlap from this shingle on; a similar pair passes at its first common shingle.
     reach = F.least("x.left", "y.left") * (threshold.numerator + threshold.denominator)
+    apart = sum((F.bit_count(F.col(f"x.p{i}").bitwiseXOR(F.col(f"y.p{i}"))) for i in range(SKETCH)), F.col("x.own") + F.col("y.own"))
     rest = (
         x.join(
             y,
@@ -176,6 +208,7 @@ def similar_sets(docs: DataFrame, words: int = 5, threshold: Fraction = Fraction
             & (F.col("x.component") != F.col("y.component"))
             & ((F.col("y.component") == F.col("y.main")) | (F.col("x.set_key") < F.col("y.set_key")))
             & (reach >= (F.col("x.n") + F.col("y.n")) * threshold.numerator)
+            & (apart * (threshold.denominator + threshold.numerator) <= (F.col("x.n") + F.col("y.n")) * (threshold.denominator - threshold.numerator))
             & (F.abs(F.col("x.far") - F.col("y.far")) <= float(1 - threshold) + 1e-9),
         )
         .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b"))
