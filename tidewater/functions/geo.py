@@ -66,7 +66,7 @@ def cell_y(lat: Column | str, grid: Grid = NYC) -> Column:
 
 def cell_id_of(x: Column, y: Column, grid: Grid = NYC) -> Column:
     """Cell number x + columns * y as INT (null when it does not fit)."""
-    return (x + F.lit(grid.columns) * y).try_cast("int")
+    return F.try_add(x, F.try_multiply(F.lit(grid.columns).cast("bigint"), y)).try_cast("int")
 
 
 def cell_id(lon: Column | str, lat: Column | str, grid: Grid = NYC) -> Column:

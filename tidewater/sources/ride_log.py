@@ -20,10 +20,10 @@ from tidewater.operators.ordered import DEFAULT_ROWS_PER_CHUNK, dense_sequence,
 from tidewater.operators.rides import RIDE_COLUMNS, replay_order
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-TIME_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
-# A decimal number, optionally with an exponent, or NaN.
-DECIMAL_PATTERN = "^([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
+TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+# A decimal number, optionally with an exponent.
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 PARSED_COLUMNS = ["line_id", *RIDE_COLUMNS, "event_time"]
 
@@ -37,9 +37,10 @@ def integer_field(text: Column, type_name: str) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(type_name))
 
 
-def float_field(text: Column, empty_as_zero: bool = True) -> Column:
-    """Strictly parse a FLOAT field; empty text means 0.0 when ``empty_as_zero``."""
-    parsed = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("float"))
+def float_field(text: Column, empty_as_zero: bool = True, nan: bool = True) -> Column:
+    """Strictly parse a FLOAT field; empty text means 0.0 when ``empty_as_zero``, ``NaN`` is valid when ``nan``."""
+    valid = text.rlike(DECIMAL_PATTERN)
+    parsed = F.when(valid | (text == "NaN") if nan else valid, text.try_cast("float"))
     if empty_as_zero:
         return F.when(text == "", F.lit(0.0).cast("float")).otherwise(parsed)
     return parsed

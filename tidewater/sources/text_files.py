@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EDGE_SCHEMA = "src string, dst string, weight double"
-RANK_SCHEMA = "id string, rank double"
-
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Text files as one ``line`` per row (a stream of new files when ``streaming``)."""
@@ -20,16 +17,37 @@ def write_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexist
     df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)
 
 
+def parse_edges(lines: DataFrame) -> DataFrame:
+    """Split each ``line`` at its tabs into ``src``, ``dst`` and ``weight``; names are taken as they stand.
+
+    ``error`` is set, and the rest null, unless a line has three fields with a
+    number last.
+    """
+    fields = F.split("line", "\t", -1)
+    weight = F.get(fields, F.lit(2)).try_cast("double")
+    valid = F.coalesce((F.size(fields) == 3) & weight.isNotNull(), F.lit(False))
+    names = [F.when(valid, F.get(fields, F.lit(i))).alias(name) for i, name in enumerate(("src", "dst"))]
+    error = F.when(~valid, F.lit("not two names and a number"))
+    return lines.select("line", *names, F.when(valid, weight).alias("weight"), error.alias("error"))
+
+
 def read_edges(spark: SparkSession, path: str) -> DataFrame:
-    """Tab-separated ``src, dst, weight`` lines with a fixed schema; malformed lines are dropped."""
-    return spark.read.schema(EDGE_SCHEMA).option("sep", "\t").option("mode", "DROPMALFORMED").csv(path)
+    """Valid edges of tab-separated text files; ``rejected_edges`` returns the other lines."""
+    return parse_edges(read_lines(spark, path)).filter("error IS NULL").select("src", "dst", "weight")
+
+
+def rejected_edges(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of edge files that are no edges, with the reason."""
+    return parse_edges(read_lines(spark, path)).filter("error IS NOT NULL").select("line", "error")
 
 
 def write_ranks(ranks: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``id<TAB>rank`` lines."""
-    ranks.select("id", "rank").write.mode(mode).option("sep", "\t").csv(path)
+    """Write ``id<TAB>rank`` lines, ids as they stand."""
+    line = F.concat(F.coalesce("id", F.lit("")), F.lit("\t"), F.coalesce(F.col("rank").cast("string"), F.lit("")))
+    write_lines(ranks.select(line.alias("line")), "line", path, mode)
 
 
 def read_ranks(spark: SparkSession, path: str) -> DataFrame:
     """Read ranks written by ``write_ranks``."""
-    return spark.read.schema(RANK_SCHEMA).option("sep", "\t").csv(path)
+    fields = F.split("line", "\t", -1)
+    return read_lines(spark, path).select(F.get(fields, F.lit(0)).alias("id"), F.get(fields, F.lit(1)).try_cast("double").alias("rank"))
