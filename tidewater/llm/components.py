@@ -14,7 +14,7 @@ def _point_at_least(edges: DataFrame) -> DataFrame:
     return edges.join(least, "a")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, passes: int | None = None) -> DataFrame:
     """The component of every vertex that appears in ``links``.
 
     ``links`` has two columns of one type, ``a`` and ``b``; direction, repeats
@@ -23,12 +23,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     smaller vertices until every vertex points at its component's smallest; the
     number of passes grows with the logarithm of the longest chain.  Only counts
     reach the driver, and each pass is checkpointed in the shared folder.
+
+    With ``passes``, it stops after so many.  What has one component then is still
+    connected, but a component may be in several parts.
     """
     edges = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     loops = edges.filter("a = b").select(F.col("a").alias("node"), F.col("b").alias("component"))
     edges = edges.filter("a > b")
-    mark = None
-    while True:
+    mark, done = None, 0
+    while done != passes:
         both = edges.union(edges.select("b", "a"))
         large = _point_at_least(both).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         near = _point_at_least(large)
@@ -36,6 +39,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             near.filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         )
         edges = cut_lineage(small.distinct())
+        done += 1
+        if passes:
+            continue
         seen = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if tuple(seen) == mark:
             break

@@ -152,7 +152,8 @@ def _in_mixed_company(prefix: DataFrame, links: DataFrame) -> DataFrame:
 
     ``main`` is the component with most sets of the shingle.
     """
-    groups = connected_components(links).withColumnRenamed("node", "set_key")
+    # Only spares comparisons, so the first pass, which joins what meets at one leader, will do.
+    groups = connected_components(links, passes=1).withColumnRenamed("node", "set_key")
     placed = prefix.join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     main = (
         placed.groupBy("shingle", "component").agg(F.count("*").alias("sets"))
