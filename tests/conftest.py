@@ -37,3 +37,20 @@ def data_root() -> str:
 @pytest.fixture
 def scratch_dir(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture
+def in_many_ranges(spark):
+    """Collect a job's rows with its ordered scans cut into many small ranges."""
+
+    def collect(job, ranges=23):
+        usual = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(ranges))
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        try:
+            return job().collect()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", usual)
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+    return collect

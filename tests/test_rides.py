@@ -149,9 +149,9 @@ def test_routes_match_a_step_by_step_walk(spark):
     assert {k: [v[i] for i in range(len(v))] for k, v in got.items()} == expected
 
 
-def test_replay_order_is_dense_across_many_chunks(spark, data_root):
+def test_replay_order_is_dense_across_many_ranges(spark, data_root, in_many_ranges):
     rides = spark.read.parquet(f"{data_root}/sf0.001/ride_events.parquet")
-    small = ops.order_ride_log(rides, rows_per_chunk=97).collect()
+    small = in_many_ranges(lambda: ops.order_ride_log(rides))
     whole = ops.order_ride_log(rides).collect()
     assert sorted(r.seq for r in small) == list(range(1, len(small) + 1))
     assert sorted((r.seq, r.ride_id, r.is_start) for r in small) == sorted(

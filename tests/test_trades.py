@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tidewater.operators import temporal
 
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -54,10 +56,10 @@ def test_only_changes_keeps_corrections(spark):
     assert sorted(r.trade_id for r in rows if r.is_final) == [1, 4, 5, 6]
 
 
-def test_asof_over_many_chunks(spark, data_root):
+def test_asof_over_many_ranges(spark, data_root, in_many_ranges):
     trades = spark.read.parquet(f"{data_root}/sf0.001/trades.parquet")
     versions = spark.read.parquet(f"{data_root}/sf0.001/customer_versions.parquet")
-    small = temporal.asof_enrich(trades, versions, rows_per_chunk=23).collect()
+    small = in_many_ranges(lambda: temporal.asof_enrich(trades, versions))
     whole = temporal.asof_enrich(trades, versions).collect()
     assert sorted(map(tuple, small)) == sorted(map(tuple, whole))
 
@@ -102,3 +104,24 @@ def test_provisional_answers_with_many_late_versions_match_sql(spark, scratch_di
         assert ok, (name, message)
     changed = trade_jobs.trade_enrichment_changes(spark, scratch_dir).filter("is_final").count()
     assert changed > 20
+
+
+def test_thousands_of_late_versions_take_as_many_jobs_as_ten(spark):
+    """Made-up customer whose versions all arrive after the trade, but for the first."""
+
+    def jobs(late):
+        ids = spark.range(late + 1).withColumn("t", F.timestamp_seconds(F.lit(1_710_000_000) + F.col("id")))
+        arrival = F.when(F.col("id") == 0, F.col("t")).otherwise(F.col("t") + F.expr("INTERVAL 9 DAYS"))
+        versions = ids.select(F.col("id").alias("version_id"), F.col("t").alias("event_time"), F.lit(1).cast("long").alias("customer_id"),
+                              F.col("id").cast("string").alias("customer_info"), arrival.alias("arrival_time"))
+        now = F.timestamp_seconds(F.lit(1_710_100_000))
+        trades = spark.range(1).select(F.col("id").alias("trade_id"), now.alias("event_time"), F.lit(1).cast("long").alias("customer_id"),
+                                       F.lit("t").alias("trade_info"), now.alias("arrival_time"))
+        group = f"late-{late}"
+        spark.sparkContext.setJobGroup(group, group)
+        rows = temporal.provisional_enrich(trades, versions).collect()
+        spark.sparkContext.setJobGroup("other", "other")
+        assert [r.version_id for r in rows] == [0]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(3000) <= jobs(10) + 2

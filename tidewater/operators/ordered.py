@@ -1,18 +1,15 @@
-"""Skew-safe running aggregates and dense sequence numbers.
+"""Running aggregates and dense sequence numbers that no large key can slow down.
 
 A plain ``Window.partitionBy(key).orderBy(t)`` puts every row of a key into one
-task, and an unpartitioned window puts the whole table there.  Here the ordered
-rows are cut into *chunks*: contiguous ranges of the order, such as slices of
-event time.  Each (key, chunk) is scanned by its own window, chunk totals are
-computed by a partial aggregate (one row per chunk), prefix totals over chunks
-are taken on that small table, and the two are joined back on (key, chunk).
-A hot key is therefore spread over as many tasks as it has chunks.
-
-For keyed scans only *hot* keys (more than ``rows_per_chunk`` rows) are cut,
-each with its own chunk width; other keys stay whole, so the per-chunk table
-has at most one row per key plus one per hot chunk.  The hot keys are found by
-a map-side aggregate and joined back by broadcast: there can be at most
-``rows / rows_per_chunk`` of them.
+task, and an unpartitioned window puts the whole table there.  Here
+``ordered_rows`` deals the rows by ranges of their full order (keys, order
+columns and a hash of the row against ties), so that each range holds about as
+many rows, whatever the keys and times.  The ranges are written once to the shared
+checkpoint folder.  Each range is then scanned by its own window.
+
+Only the key at the beginning of a range can have rows in earlier ranges.  So
+what is carried over from there is at most one row per range, and joins back by
+broadcast.
 
 Only associative aggregates work this way: ``sum`` and ``max`` (``max`` of a
 struct picks the row that is latest in the struct's field order).
@@ -20,159 +17,71 @@ struct picks the row that is latest in the struct's field order).
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_CHUNK = 2_000_000
-# Above this many hot keys their chunk table is joined by shuffle instead of broadcast.
-MAX_BROADCAST_HOT_KEYS = 1_000_000
+from tidewater.session import write_through
 
+FUNCTIONS = {"sum": F.sum, "max": F.max}
+# Columns that ``ordered_rows`` adds: the number of the range, and the hash that breaks ties.
+RANGE, TIE = "_range", "_tie"
 
-def time_chunk(df: DataFrame, time_col: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> Column | None:
-    """A chunk number that grows with ``time_col`` and holds about ``rows_per_chunk`` rows on average.
 
-    The width comes from one small aggregate (min, max and count of the column).
-    Rows with a null time fall into chunk -1, before all others.  Returns None
-    when the whole input fits in one chunk: then no task can hold more than
-    ``rows_per_chunk`` rows anyway and a plain window is cheaper.
-    """
-    micros = F.unix_micros(F.col(time_col))
-    stats = df.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] <= rows_per_chunk or stats["lo"] is None:
-        return None
-    n_chunks = max(1, math.ceil(stats["n"] / max(1, rows_per_chunk)))
-    width = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) / n_chunks))
-    return F.coalesce(F.floor((micros - F.lit(stats["lo"])) / F.lit(width)), F.lit(-1)).cast("long")
-
-
-def chunked(
-    df: DataFrame, keys: Sequence[str], time_col: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
-) -> tuple[DataFrame, Column | None]:
-    """Prepare ``df`` for ``running_aggregate``: returns the frame and its chunk column.
-
-    Without keys the whole table is one ordered sequence and is cut by
-    ``time_chunk``.  With keys, each key holding more than ``rows_per_chunk``
-    rows is cut into slices of its own time range holding about
-    ``rows_per_chunk`` rows each; every other key is a single chunk.  The chunk
-    column is None when no key needs cutting.
-    """
-    keys = list(keys)
-    if df.limit(rows_per_chunk + 1).count() <= rows_per_chunk:
-        return df, None
-    if not keys:
-        return df, time_chunk(df, time_col, rows_per_chunk)
-    micros = F.unix_micros(F.col(time_col))
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"), F.max(micros).alias("_hi")
-    )
-    hot = stats.filter(F.col("_n") > rows_per_chunk).select(
-        *keys,
-        "_lo",
-        F.greatest(
-            F.lit(1).cast("long"),
-            F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.ceil(F.col("_n") / F.lit(rows_per_chunk))),
-        ).alias("_width"),
-    )
-    n_hot = hot.count()
-    if n_hot == 0:
-        return df, None
-    table = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT_KEYS else hot
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(f"d.{k}").eqNullSafe(F.col(f"h.{k}"))
-    joined = df.alias("d").join(table.alias("h"), cond, "left").select("d.*", "h._lo", "h._width")
-    chunk = F.when(
-        F.col("_width").isNull(), F.lit(0)
-    ).otherwise(F.coalesce(F.floor((micros - F.col("_lo")) / F.col("_width")), F.lit(-1))).cast("long")
-    return joined.withColumn("_chunk", chunk).drop("_lo", "_width"), F.col("_chunk")
+def ordered_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Write ``df`` in ranges of (``keys``, ``order``) with about equal row counts.
 
-
-def null_safe_on(left_alias: str, right_alias: str, cols: Sequence[str]) -> Column:
-    """Join condition matching ``cols`` of two aliased frames, nulls equal to nulls."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(f"{left_alias}.{c}").eqNullSafe(F.col(f"{right_alias}.{c}"))
-    return cond
+    Adds ``_range``, which grows along the order, and ``_tie``.  Equal rows are
+    interchangeable and share a range.  The number of ranges follows
+    ``spark.sql.shuffle.partitions`` and the size of the data.
+    """
+    tied = df.withColumn(TIE, F.xxhash64(*df.columns))
+    dealt = tied.repartitionByRange(*[F.col(k).asc() for k in keys], *order, F.col(TIE).asc())
+    return write_through(dealt.withColumn(RANGE, F.spark_partition_id()))
 
 
 def running_aggregate(
-    df: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    chunk: Column | None,
     aggregates: dict[str, tuple[str, Column]],
     include_current: bool = True,
 ) -> DataFrame:
     """Add running aggregates over each key's rows in ``order``.
 
-    ``aggregates`` maps an output column to ``("sum" | "max", value)``.  With
-    ``include_current`` the frame ends at the row itself, otherwise just before
-    it.  ``chunk`` must never decrease along ``order`` within a key.  Sums over
-    an empty frame are 0 and maxima null.  With ``chunk`` None the input is
-    one chunk and each key is scanned by a single window.
+    ``rows`` come from ``ordered_rows`` with the same keys and order, possibly
+    with columns added since.  ``aggregates`` maps an output column to
+    ``("sum" | "max", value)``.  With ``include_current`` the frame ends at the
+    row itself, otherwise just before it.  Sums over an empty frame are 0 and
+    maxima null.
     """
-    keys = list(keys)
-    keep_chunk = "_chunk" in df.columns
     end = Window.currentRow if include_current else -1
-    if chunk is None:
-        whole = Window.partitionBy(*keys) if keys else Window.partitionBy()
-        w = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-        out = df
-        for name, (kind, value) in aggregates.items():
-            fn = F.sum if kind == "sum" else F.max
-            scanned = fn(value).over(w)
-            out = out.withColumn(name, F.coalesce(scanned, F.lit(0)) if kind == "sum" else scanned)
-        return out
-    work = df.withColumn("_chunk", chunk)
-    for name, (_, value) in aggregates.items():
-        work = work.withColumn(f"_v_{name}", value)
-
-    local_w = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    totals_aggs = []
-    for name, (kind, _) in aggregates.items():
-        fn = F.sum if kind == "sum" else F.max
-        work = work.withColumn(f"_l_{name}", fn(F.col(f"_v_{name}")).over(local_w))
-        totals_aggs.append(fn(F.col(f"_v_{name}")).alias(f"_t_{name}"))
-
-    totals = df.withColumn("_chunk", chunk)
-    for name, (_, value) in aggregates.items():
-        totals = totals.withColumn(f"_v_{name}", value)
-    totals = totals.groupBy(*keys, "_chunk").agg(*totals_aggs)
-    prefix_w = (
-        Window.partitionBy(*keys).orderBy("_chunk") if keys else Window.orderBy("_chunk")
-    ).rowsBetween(Window.unboundedPreceding, -1)
-    for name, (kind, _) in aggregates.items():
-        fn = F.sum if kind == "sum" else F.max
-        totals = totals.withColumn(f"_p_{name}", fn(F.col(f"_t_{name}")).over(prefix_w))
-    totals = totals.select(*keys, "_chunk", *[f"_p_{name}" for name in aggregates])
-
-    joined = work.alias("w").join(
-        totals.alias("p"), null_safe_on("w", "p", [*keys, "_chunk"]), "inner"
-    )
-    out = joined.select(
-        "w.*", *[F.col(f"p._p_{name}") for name in aggregates]
-    )
+    within = Window.partitionBy(RANGE, *keys).orderBy(*order, TIE).rowsBetween(Window.unboundedPreceding, end)
+    ranges = Window.partitionBy(*keys).orderBy(RANGE)
+    before = ranges.rowsBetween(Window.unboundedPreceding, -1)
+
+    totals = rows.groupBy(RANGE, *keys).agg(*[FUNCTIONS[kind](value).alias(name) for name, (kind, value) in aggregates.items()])
+    carried = totals.select(
+        F.col(RANGE).alias("_in"),
+        *[F.col(k).alias(f"_of_{k}") for k in keys],
+        *[FUNCTIONS[kind](name).over(before).alias(f"_before_{name}") for name, (kind, _) in aggregates.items()],
+        F.row_number().over(ranges).alias("_nth"),
+    ).filter("_nth > 1").drop("_nth")
+
+    scanned = rows.select("*", *[FUNCTIONS[kind](value).over(within).alias(name) for name, (kind, value) in aggregates.items()])
+    same = F.col(RANGE) == F.col("_in")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    joined = scanned.join(F.broadcast(carried), same, "left")
+    whole = {}
     for name, (kind, _) in aggregates.items():
-        local, prior = F.col(f"_l_{name}"), F.col(f"_p_{name}")
-        if kind == "sum":
-            value = F.coalesce(local, F.lit(0)) + F.coalesce(prior, F.lit(0))
-        else:
-            value = F.greatest(local, prior)
-        out = out.withColumn(name, value)
-    drop = ([] if keep_chunk else ["_chunk"]) + [f"_{p}_{n}" for n in aggregates for p in ("v", "l", "p")]
-    return out.drop(*drop)
-
-
-def dense_sequence(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    chunk: Column | None,
-    name: str = "seq",
-) -> DataFrame:
+        here, earlier = F.col(name), F.col(f"_before_{name}")
+        whole[name] = F.coalesce(here, F.lit(0)) + F.coalesce(earlier, F.lit(0)) if kind == "sum" else F.greatest(here, earlier)
+    return joined.withColumns(whole).drop(*carried.columns)
+
+
+def dense_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "seq") -> DataFrame:
     """Number each key's rows 1, 2, ... in ``order`` (rows tied in the order get distinct numbers)."""
-    out = running_aggregate(df, keys, order, chunk, {name: ("sum", F.lit(1).cast("long"))})
-    return out.withColumn(name, F.col(name).cast("long"))
+    one = F.lit(1).cast("long")
+    return running_aggregate(ordered_rows(df, keys, order), keys, order, {name: ("sum", one)}).drop(RANGE, TIE)

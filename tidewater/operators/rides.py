@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import geo
 from tidewater.functions.geo import NYC, Grid
-from tidewater.operators.ordered import DEFAULT_ROWS_PER_CHUNK, dense_sequence, time_chunk
+from tidewater.operators.ordered import dense_sequence
 
 RIDE_COLUMNS = [
     "ride_id", "is_start", "start_time", "end_time",
@@ -158,15 +158,13 @@ def hourly_cell_counts(rides: DataFrame, grid: Grid = NYC, watermark: str | None
     return windowed_cell_counts(events, "1 hour", None, 1, grid, watermark)
 
 
-def order_ride_log(rides: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def order_ride_log(rides: DataFrame) -> DataFrame:
     """Number the whole log ``seq = 1..n`` by event time, START first, then ride id.
 
-    The sequence is computed chunk by chunk of event time (see
+    The sequence is computed range by range of this order (see
     ``operators.ordered``), so no single task sees the whole log.  Batch only.
     """
-    with_time = with_event_time(rides)
-    chunk = time_chunk(with_time, "event_time", rows_per_chunk)
-    numbered = dense_sequence(with_time, [], replay_order(), chunk, "seq")
+    numbered = dense_sequence(with_event_time(rides), [], replay_order())
     return numbered.select("seq", *RIDE_COLUMNS, "event_time")
 
 

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.ordered import DEFAULT_ROWS_PER_CHUNK, chunked, dense_sequence, running_aggregate
-from tidewater.session import cut_lineage
+from tidewater.operators.ordered import ordered_rows, running_aggregate
+from tidewater.session import write_through
 
 NO_CUSTOMER_INFO = "No customer info available"
 TRADE_COLUMNS = ["trade_id", "arrival_time", "event_time", "customer_id", "trade_info"]
@@ -47,102 +47,87 @@ def merge_versions(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_versions(snapshot.select(*cols).unionByName(batch.select(*cols)))
 
 
-def _tagged(trades: DataFrame, versions: DataFrame) -> DataFrame:
-    t = trades.select(
-        "customer_id",
-        "event_time",
-        F.lit(1).alias("side"),
-        F.struct(*TRADE_COLUMNS).alias("trade"),
-        F.lit(None).cast("struct<event_time:timestamp,version_id:bigint,customer_info:string>").alias("version"),
-    )
-    v = versions.select(
-        "customer_id",
-        "event_time",
-        F.lit(0).alias("side"),
-        F.lit(None).cast(t.schema["trade"].dataType).alias("trade"),
-        F.struct("event_time", "version_id", "customer_info").alias("version"),
-    )
-    return t.unionByName(v)
+def _with_best_version(trades: DataFrame, versions: DataFrame, keys: list[str]) -> DataFrame:
+    """Add to each trade ``best``, the newest version with equal ``keys`` at or before its event time."""
+    kept = [c for c in trades.columns if c not in (*keys, "event_time")]
+    version = F.struct("event_time", "version_id", "customer_info", F.col("arrival_time").alias("arrived"))
+    known = versions.select(*keys, "event_time", F.lit(0).alias("side"), version.alias("version"))
+    asking = trades.select(*keys, "event_time", F.lit(1).alias("side"), F.struct(*kept).alias("trade"))
+    tagged = known.unionByName(asking, allowMissingColumns=True)
+    order = [F.col("event_time").asc(), F.col("side").asc()]
+    scanned = running_aggregate(ordered_rows(tagged, keys, order), keys, order, {"best": ("max", F.col("version"))})
+    return scanned.filter("side = 1").select(*keys, "event_time", "trade.*", "best")
 
 
-def asof_enrich(trades: DataFrame, versions: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def _enriched(answers: DataFrame) -> DataFrame:
+    """Spell out ``best``; trades without a version say so."""
+    info = F.when(F.col("best").isNull(), F.lit(NO_CUSTOMER_INFO)).otherwise(F.col("best.customer_info"))
+    return answers.select(*TRADE_COLUMNS, F.col("best.version_id").alias("version_id"), info.alias("customer_info"))
+
+
+def asof_enrich(trades: DataFrame, versions: DataFrame) -> DataFrame:
     """Attach to every trade the customer version valid at its event time.
 
     Trades without such a version keep a null ``version_id`` and get the text
     ``No customer info available``.  Batch only.
     """
-    tagged, chunk = chunked(_tagged(trades, versions), ["customer_id"], "event_time", rows_per_chunk)
-    order = [F.col("event_time").asc(), F.col("side").asc()]
-    scanned = running_aggregate(tagged, ["customer_id"], order, chunk, {"best": ("max", F.col("version"))})
-    out = scanned.filter(F.col("side") == 1)
-    return out.select(
-        *[F.col(f"trade.{c}").alias(c) for c in TRADE_COLUMNS],
-        F.col("best.version_id").alias("version_id"),
-        F.when(F.col("best").isNull(), F.lit(NO_CUSTOMER_INFO)).otherwise(F.col("best.customer_info")).alias("customer_info"),
+    return _enriched(_with_best_version(trades.select(*TRADE_COLUMNS), versions, ["customer_id"]))
+
+
+def _best_arrived(trades: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add to each trade ``best``: the newest version at or before its event time among those that had arrived.
+
+    Each customer's versions are numbered 0, 1, ... by arrival, so those that had
+    arrived by a trade are the first ``n`` of them.  The binary digits of ``n``
+    cut these into at most log2(n) + 1 blocks whose lengths are powers of two.  One
+    as-of scan finds the best version in every block, and the best of a trade's
+    blocks is its answer.  The number of passes is the same for any data.
+    """
+    columns = ["customer_id", "arrival_time"]
+    order = [F.col("arrival_time").asc(), F.col("side").asc()]
+    asking = trades.select(*columns, F.lit(1).alias("side"), F.struct(*TRADE_COLUMNS, F.monotonically_increasing_id().alias("row")).alias("trade"))
+    customers = trades.select("customer_id").distinct()
+    known = versions.join(customers, "customer_id", "left_semi").select(
+        *columns, F.lit(0).alias("side"), F.struct("event_time", "version_id", "customer_info").alias("version")
+    )
+    arrivals = ordered_rows(known.unionByName(asking, allowMissingColumns=True), ["customer_id"], order)
+    counted = running_aggregate(arrivals, ["customer_id"], order, {"n": ("sum", (1 - F.col("side")).cast("long"))})
+
+    # A block that some trade uses has an even number among the blocks of its length.
+    most = counted.filter("side = 1").groupBy("customer_id").agg(F.max("n").alias("most")).filter("most > 0")
+    levels = F.sequence(F.lit(0), F.floor(F.log2("most")).cast("int"))
+    blocks = (
+        counted.filter("side = 0").join(most, "customer_id").filter("n <= most")
+        .select("customer_id", "arrival_time", "version.*", (F.col("n") - 1).alias("at"), F.explode(levels).alias("level"))
+        .withColumn("block", F.expr("shiftright(at, level)"))
+        .filter("block % 2 = 0")
     )
+    digits = F.filter(F.sequence(F.lit(0), F.lit(62)), lambda i: F.call_function("shiftright", F.col("n"), i) % 2 == 1)
+    parts = (
+        counted.filter("side = 1").select("trade.*", "n", F.explode_outer(digits).alias("level"))
+        .withColumn("block", F.expr("shiftright(n, level) - 1"))
+        .drop("n")
+    )
+    found = _with_best_version(parts, blocks, ["customer_id", "level", "block"])
+    return found.groupBy("row", *TRADE_COLUMNS).agg(F.max("best").alias("best"))
+
 
+def _both_answers(trades: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each trade's provisional and its final answer."""
+    final = write_through(_with_best_version(trades.select(*TRADE_COLUMNS), versions, ["customer_id"]))
+    in_time = F.col("best").isNull() | F.coalesce(F.col("best.arrived") <= F.col("arrival_time"), F.lit(False))
+    late = _best_arrived(final.filter(~in_time), versions)
+    return _enriched(final.filter(in_time)).unionByName(_enriched(late)), _enriched(final)
 
-def provisional_enrich(
-    trades: DataFrame,
-    versions: DataFrame,
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-    checkpoint_every: int = 4,
-    final: DataFrame | None = None,
-) -> DataFrame:
+
+def provisional_enrich(trades: DataFrame, versions: DataFrame) -> DataFrame:
     """What a low-latency join knows when a trade arrives: the newest version with
     event_time at or before the trade's that had also *arrived* by the trade's arrival.
 
-    Starts from the as-of answer and, only for trades whose candidate arrived
-    too late, steps back to the previous version of that customer until one
-    had arrived (or none is left).  Each step touches just the unresolved
-    trades and joins on (customer, version position), so the hot customer is
-    never gathered in one task.  The loop ends when no trade is unresolved.
+    This is the as-of answer, except for trades whose as-of version arrived too
+    late.  Only these are looked up again among the versions that had arrived.
     """
-    versions, vchunk = chunked(versions, ["customer_id"], "event_time", rows_per_chunk)
-    ordered = dense_sequence(
-        versions, ["customer_id"], [F.col("event_time").asc(), F.col("version_id").asc()], vchunk, "pos"
-    ).select("customer_id", "pos", "version_id", "arrival_time", "event_time", "customer_info")
-
-    if final is None:
-        final = asof_enrich(trades, versions, rows_per_chunk)
-    located = final.alias("t").join(
-        ordered.alias("v"),
-        (F.col("t.customer_id") == F.col("v.customer_id")) & (F.col("t.version_id") == F.col("v.version_id")),
-        "left",
-    ).select(
-        *[F.col(f"t.{c}") for c in TRADE_COLUMNS],
-        F.col("v.pos").alias("pos"),
-        F.col("v.version_id").alias("version_id"),
-        F.col("v.arrival_time").alias("v_arrival"),
-        F.col("v.customer_info").alias("customer_info"),
-    )
-    arrived = F.col("pos").isNull() | (F.col("v_arrival") <= F.col("arrival_time"))
-    done = located.filter(arrived).select(*TRADE_COLUMNS, "version_id", "customer_info")
-    pending = cut_lineage(located.filter(~arrived).select(*TRADE_COLUMNS, "pos"))
-    step = 0
-    while pending.limit(1).count() > 0:
-        step += 1
-        moved = pending.alias("t").join(
-            ordered.alias("v"),
-            (F.col("t.customer_id") == F.col("v.customer_id")) & (F.col("v.pos") == F.col("t.pos") - 1),
-            "left",
-        ).select(
-            *[F.col(f"t.{c}") for c in TRADE_COLUMNS],
-            F.col("v.pos").alias("pos"),
-            F.col("v.version_id").alias("version_id"),
-            F.col("v.arrival_time").alias("v_arrival"),
-            F.col("v.customer_info").alias("customer_info"),
-        )
-        done = done.unionByName(moved.filter(arrived).select(*TRADE_COLUMNS, "version_id", "customer_info"))
-        pending = moved.filter(~arrived).select(*TRADE_COLUMNS, "pos")
-        if step % checkpoint_every == 0:
-            done = cut_lineage(done)
-        pending = cut_lineage(pending)
-    return done.select(
-        *TRADE_COLUMNS,
-        "version_id",
-        F.when(F.col("version_id").isNull(), F.lit(NO_CUSTOMER_INFO)).otherwise(F.col("customer_info")).alias("customer_info"),
-    )
+    return _both_answers(trades, versions)[0]
 
 
 def low_latency_enrich(trades: DataFrame, versions: DataFrame, only_changes: bool = False) -> DataFrame:
@@ -153,9 +138,9 @@ def low_latency_enrich(trades: DataFrame, versions: DataFrame, only_changes: boo
     The as-of answer feeds both kinds of row, so it is written once to the
     checkpoint folder rather than recomputed for each.
     """
-    asof = cut_lineage(asof_enrich(trades, versions))
-    provisional = provisional_enrich(trades, versions, final=asof).withColumn("is_final", F.lit(False))
-    final = asof.withColumn("is_final", F.lit(True))
+    provisional, final = _both_answers(trades, versions)
+    provisional = provisional.withColumn("is_final", F.lit(False))
+    final = final.withColumn("is_final", F.lit(True))
     cols = ["trade_id", "arrival_time", "is_final", "event_time", "customer_id", "trade_info", "version_id", "customer_info"]
     if only_changes:
         keys = ["trade_id", "arrival_time"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import geo
 from tidewater.functions.geo import NYC, Grid
 from tidewater.functions.numbers import truncate_to_int
-from tidewater.operators.ordered import DEFAULT_ROWS_PER_CHUNK, chunked, running_aggregate
+from tidewater.operators.ordered import ordered_rows, running_aggregate
 from tidewater.operators.rides import cleanse_rides, replay_order
 
 
@@ -57,22 +57,20 @@ def fit_model(rides: DataFrame, grid: Grid = NYC) -> DataFrame:
     return fitted.withColumn("slope", slope)
 
 
-def predict_online(rides: DataFrame, grid: Grid = NYC, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def predict_online(rides: DataFrame, grid: Grid = NYC) -> DataFrame:
     """Replay the cleansed log in event order; every START gets the current model's prediction.
 
     Rows are ordered by event time, START before END, then ride id; each END
     adds its point to its key's sums.  The sums are running totals per
-    (cell, bucket), computed chunk by chunk of time.  Keeps ``cell_id``,
+    (cell, bucket).  Keeps ``cell_id``,
     ``bucket`` and ``distance`` next to ``predicted_minutes``.  Batch only.
     """
     feats = with_trip_features(cleanse_rides(rides, grid), grid).withColumn("event_time", geo.event_time())
     is_end = ~F.col("is_start")
-    feats, chunk = chunked(feats, ["cell_id", "bucket"], "event_time", rows_per_chunk)
     scanned = running_aggregate(
-        feats,
+        ordered_rows(feats, ["cell_id", "bucket"], replay_order()),
         ["cell_id", "bucket"],
         replay_order(),
-        chunk,
         {
             "n": ("sum", F.when(is_end, F.lit(1)).otherwise(F.lit(0)).cast("long")),
             "sxx": ("sum", F.when(is_end, F.col("distance") * F.col("distance")).otherwise(F.lit(0.0))),
@@ -89,10 +87,10 @@ def predict_online(rides: DataFrame, grid: Grid = NYC, rows_per_chunk: int = DEF
     )
 
 
-def prediction_error(rides: DataFrame, grid: Grid = NYC, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def prediction_error(rides: DataFrame, grid: Grid = NYC) -> DataFrame:
     """Compare each ride's online prediction with its actual duration (rides with a model only)."""
     predictions = (
-        predict_online(rides, grid, rows_per_chunk)
+        predict_online(rides, grid)
         .filter(F.col("predicted_minutes") != -1)
         .dropDuplicates(["ride_id"])
     )

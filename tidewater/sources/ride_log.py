@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import evaluate_once
 from tidewater.functions.times import parse_utc, utc_format
-from tidewater.operators.ordered import DEFAULT_ROWS_PER_CHUNK, dense_sequence, time_chunk
+from tidewater.operators.ordered import dense_sequence
 from tidewater.operators.rides import RIDE_COLUMNS, replay_order
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -178,14 +178,11 @@ def write_ride_lines(rides: DataFrame, path: str, compression: str | None = None
 # Raw trip exports: 1-based CSV columns used for the ride log.
 TRIP_PICKUP_TIME, TRIP_DROPOFF_TIME, TRIP_PASSENGERS = 2, 3, 4
 TRIP_PICKUP_LON, TRIP_PICKUP_LAT, TRIP_DROPOFF_LON, TRIP_DROPOFF_LAT = 6, 7, 10, 11
-LINES_PER_CHUNK = 1_000_000
 
 
-def number_lines(trip_lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+def number_lines(trip_lines: DataFrame) -> DataFrame:
     """Give every line its 1-based position in (file_name, line_no) order as ``ride_id``."""
-    chunk = F.struct(F.col("file_name"), F.floor(F.col("line_no") / F.lit(lines_per_chunk)))
-    order = [F.col("file_name").asc(), F.col("line_no").asc()]
-    return dense_sequence(trip_lines, [], order, chunk, "ride_id")
+    return dense_sequence(trip_lines, [], [F.col("file_name").asc(), F.col("line_no").asc()], "ride_id")
 
 
 def parse_trip_lines(numbered: DataFrame) -> DataFrame:
@@ -244,12 +241,11 @@ def trips_to_events(trips: DataFrame) -> DataFrame:
     )
 
 
-def trips_to_ride_log(trip_lines: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def trips_to_ride_log(trip_lines: DataFrame) -> DataFrame:
     """Convert trip CSV lines into a time-ordered ride log numbered by ``seq``."""
     parsed = parse_trip_lines(number_lines(trip_lines))
     events = trips_to_events(parsed.filter(F.col("error").isNull()))
-    chunk = time_chunk(events, "event_time", rows_per_chunk)
-    ordered = dense_sequence(events, [], replay_order(), chunk, "seq")
+    ordered = dense_sequence(events, [], replay_order())
     return ordered.select("seq", *RIDE_COLUMNS, "event_time")
 
 
