@@ -227,7 +227,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: Fraction =
     alone.  Rows with a null doc_id are kept; a group of such rows alone has a
     null component_id.  Further columns are ignored.
     """
-    sets = shingle_sets(docs, words)
+    sets = cut_lineage(shingle_sets(docs, words))
     groups = similar_sets(docs, words, threshold).withColumnRenamed("node", "set_key")
     classes = (
         sets.filter("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("least"))
