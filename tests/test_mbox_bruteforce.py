@@ -41,6 +41,8 @@ def parse_mail(text: str):
     for line in headers:
         for name, prefix in PREFIXES.items():
             if line[: len(prefix)].lower() == prefix:
+                if any(d in line for d in DELIMITERS):
+                    return None
                 found[name] = line[len(prefix):]
     body = None
     if blank is not None:

@@ -16,3 +16,13 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     expressions above this point are computed once per row.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def own_shuffle(totals: DataFrame, key: str) -> DataFrame:
+    """Let a join on the text column ``key`` shuffle ``totals``, which are grouped by it, once more.
+
+    Adaptive execution splits a large key's rows on the other side of a join only
+    if this side is the direct result of a shuffle.  The rewritten key hides
+    that the groups are already dealt by it.  Totals are small, one row per key.
+    """
+    return totals.withColumn(key, F.concat(key, F.lit("")))

@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.columns import own_shuffle
 from tidewater.session import cut_lineage
 
 
@@ -16,7 +17,7 @@ def out_weights(edges: DataFrame) -> DataFrame:
 
 def normalize_edges(edges: DataFrame) -> DataFrame:
     """Divide every edge weight by its source's total; null when that total is 0."""
-    totals = out_weights(edges)
+    totals = own_shuffle(out_weights(edges), "src")
     joined = edges.join(totals, "src")
     return joined.select(
         "src",

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.columns import own_shuffle
 from tidewater.functions.mail import mail_month, sender_address
 from tidewater.functions.text import STOP_WORDS, terms
 
@@ -126,7 +127,7 @@ def tf_idf(mails: DataFrame, stop_words: tuple[str, ...] = STOP_WORDS) -> DataFr
     docs = mail_documents(mails)
     n_docs = corpus_size(docs)
     tf = term_frequency(docs, stop_words)
-    scored = tf.join(document_frequency(tf), "word")
+    scored = tf.join(own_shuffle(document_frequency(tf), "word"), "word")
     return scored.select(
         "message_id",
         "word",

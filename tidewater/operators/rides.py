@@ -244,3 +244,31 @@ def route_cells(rides: DataFrame, grid: Grid = NYC) -> DataFrame:
     return ends.mapInPandas(
         lambda batches: _walk_batch(batches, columns), "ride_id long, step int, cell_id int"
     )
+
+
+def rides_in_progress(rides: DataFrame, every: str = "5 minutes", grid: Grid = NYC) -> DataFrame:
+    """Rides and passengers under way at every full ``every`` of UTC time.
+
+    A ride counts at an instant when start_time <= instant < end_time.  Rides come
+    from their END rows inside the box; repeated rows count once.
+    """
+    step = _interval_micros(every)
+    ends = cleanse_rides(rides, grid).filter(~F.col("is_start")).dropDuplicates(["ride_id"])
+    first, last = [F.ceil(F.unix_micros(c) / F.lit(step)) for c in ("start_time", "end_time")]
+    under_way = ends.select("passenger_cnt", first.alias("first"), (last - 1).alias("last")).filter("first <= last")
+    instants = under_way.select("passenger_cnt", F.explode(F.sequence("first", "last")).alias("n"))
+    return instants.groupBy(F.timestamp_micros(F.col("n") * F.lit(step)).alias("instant")).agg(
+        F.count("*").alias("rides"), F.sum(F.coalesce("passenger_cnt", F.lit(0))).cast("long").alias("passengers")
+    )
+
+
+def overdue_rides(rides: DataFrame, limit: str = "2 hours") -> DataFrame:
+    """Rides still open ``limit`` after their start, as far as the log reaches: END lost, or a long trip."""
+    latest = rides.agg(F.max(F.unix_micros(geo.event_time()))).first()[0]
+    start = F.col("is_start")
+    per_ride = rides.groupBy("ride_id").agg(
+        F.min(F.when(start, F.col("start_time"))).alias("start_time"), F.min(F.when(~start, F.col("end_time"))).alias("end_time")
+    )
+    due = per_ride.withColumn("due_time", F.timestamp_micros(F.unix_micros("start_time") + F.lit(_interval_micros(limit))))
+    still_open = F.col("end_time").isNull() | (F.col("end_time") > F.col("due_time"))
+    return due.filter(still_open & (F.unix_micros("due_time") <= F.lit(latest))).select("ride_id", "start_time", "due_time", "end_time")

@@ -41,6 +41,23 @@ def latest_versions(versions: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def validity_periods(versions: DataFrame) -> DataFrame:
+    """From when until when each version was valid; ``valid_to`` is null for a customer's newest.
+
+    Of versions at the same time only the one with the highest id is ever valid.
+    """
+    keys = ["customer_id"]
+    best = versions.groupBy("customer_id", "event_time").agg(F.max(F.struct("version_id", "customer_info")).alias("v"))
+    backwards = [F.col("event_time").desc()]
+    # Of the times after a version, the next one is the greatest when negated.
+    following = {"later": ("max", -F.unix_micros("event_time"))}
+    scanned = running_aggregate(ordered_rows(best, keys, backwards), keys, backwards, following, include_current=False)
+    return scanned.select(
+        "customer_id", "v.version_id", F.col("event_time").alias("valid_from"),
+        F.timestamp_micros(-F.col("later")).alias("valid_to"), "v.customer_info",
+    )
+
+
 def merge_versions(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert a batch of versions into a snapshot; idempotent and order-independent."""
     cols = ["customer_id", "version_id", "event_time", "customer_info"]

@@ -38,3 +38,8 @@ def integer_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return parsed.filter(F.col("error").isNull()).select(
         "line_id", "value", F.col("value").cast("string").alias("text")
     )
+
+
+def rejected_integer_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """The lines that ``integer_lines`` leaves out, with ``error``, the reason."""
+    return parse_integer_lines(lines, line_col).filter(F.col("error").isNotNull()).drop("value")

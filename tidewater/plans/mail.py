@@ -65,3 +65,8 @@ def mbox_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def mbox_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mails of the mbox archives whose envelope date cannot be read (archive, position, reason)."""
     return mail_format.mbox_quarantine(read_table(spark, data_dir, "mbox_archives"))
+
+
+def mbox_archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per mbox archive: mails found, stored, repeated and unusable."""
+    return mail_format.archive_report(read_table(spark, data_dir, "mbox_archives"))

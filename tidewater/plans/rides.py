@@ -140,3 +140,13 @@ def resumable_ride_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip CSV lines that give no trip, with their position, file, line number and reason."""
     return ride_log.trip_quarantine(read_table(spark, data_dir, "trip_lines"))
+
+
+def rides_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides and passengers under way at every fifth minute."""
+    return ops.rides_in_progress(ride_events(spark, data_dir))
+
+
+def overdue_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides still open two hours after their start."""
+    return ops.overdue_rides(ride_events(spark, data_dir))

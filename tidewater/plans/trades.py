@@ -43,3 +43,8 @@ def customer_versions_as_of(spark: SparkSession, data_dir: str, as_of: dt.dateti
 def customer_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-customer table after merging every version."""
     return temporal.latest_versions(read_table(spark, data_dir, "customer_versions"))
+
+
+def customer_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History table of customers: from when until when each version was valid."""
+    return temporal.validity_periods(read_table(spark, data_dir, "customer_versions"))

@@ -47,7 +47,7 @@ def bulk_body(docs: Iterable[dict], index: str = INDEX, doc_type: str = DOC_TYPE
 
 
 def http_transport(endpoint: str, timeout: float = 30.0) -> Callable[[str], None]:
-    """A transport that POSTs bulk bodies to ``<endpoint>/_bulk``."""
+    """A transport that POSTs bulk bodies to ``<endpoint>/_bulk`` and raises when a document is refused."""
 
     def send(body: str) -> None:
         request = urllib.request.Request(
@@ -57,11 +57,19 @@ def http_transport(endpoint: str, timeout: float = 30.0) -> Callable[[str], None
             method="POST",
         )
         with urllib.request.urlopen(request, timeout=timeout) as response:
-            response.read()
+            check_reply(json.load(response))
 
     return send
 
 
+def check_reply(reply: dict) -> None:
+    """Raise when a bulk reply, which succeeds as a whole, refuses single documents."""
+    if reply.get("errors"):
+        results = [result for item in reply["items"] for result in item.values()]
+        refused = [(r.get("_id"), r["error"]) for r in results if "error" in r]
+        raise RuntimeError(f"{len(refused)} documents refused, first: {refused[:1]}")
+
+
 def index_documents(
     docs: DataFrame,
     transport_factory: Callable[[], Callable[[str], None]],

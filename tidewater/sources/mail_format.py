@@ -4,8 +4,8 @@ Delimited format: the six fields ``message_id, sent_at, sender, subject, body,
 reply_to`` joined by ``#|#``, each record followed by ``##//##``; the time as
 ``yyyy-MM-dd-HH:mm:ss`` UTC; a missing field as the four letters ``null``.
 
-mbox archives are split wherever the envelope marker ``From dev-return``
-occurs, even mid-line.  The envelope line ends with the send time
+mbox archives are split wherever the envelope marker, ``From `` and a prefix such
+as ``dev-return``, occurs, even mid-line.  The envelope line ends with the send time
 ``Www Mmm d HH:mm:ss yyyy``; header lines run up to the first empty line and
 the body starts there.  A body line ending in ``=`` is joined to the next.
 """
@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import evaluate_once
 from tidewater.functions.times import parse_utc, utc_format
 from tidewater.operators.mail import MAIL_COLUMNS
+from tidewater.session import write_through
 
 FIELD_DELIMITER = "#|#"
 RECORD_DELIMITER = "##//##"
 RECORD_TIME_FORMAT = "yyyy-MM-dd-HH:mm:ss"
 NULL_TEXT = "null"
-ENVELOPE_MARKER = "From dev-return"
+MAIL_PREFIX = "dev-return"
 # Header prefixes matched case-insensitively at the start of a header line.
 HEADER_PREFIXES = {"sender": "from: ", "subject": "subject: ", "message_id": "message-id: ", "reply_to": "in-reply-to: "}
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
@@ -60,6 +61,12 @@ def export_records(mails: DataFrame) -> DataFrame:
     return mails.filter(exportable(mails)).select("message_id", record_text(mails).alias("record"))
 
 
+def rejected_records(mails: DataFrame) -> DataFrame:
+    """(message_id, record, reason) for the mails that ``export_records`` leaves out."""
+    reason = F.lit("a field holds a delimiter").alias("reason")
+    return mails.filter(~exportable(mails)).select("message_id", record_text(mails).alias("record"), reason)
+
+
 def write_mails(mails: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write mails in the delimited format as a text folder (records end with ``##//##``)."""
     ok = mails.filter(exportable(mails))
@@ -107,10 +114,11 @@ def _header(headers: Column, prefix: str) -> Column:
     return F.when(F.size(matching) > 0, F.substring(last, n + 1, 1 << 30))
 
 
-def split_mbox(archives: DataFrame) -> DataFrame:
-    """Split archives into raw mails: (archive, position, text) for every envelope marker."""
-    pieces = archives.select("archive", F.posexplode(F.split(F.col("content"), ENVELOPE_MARKER, -1)).alias("position", "text"))
-    return pieces.filter(F.col("position") > 0)
+def split_mbox(archives: DataFrame, prefix: str = MAIL_PREFIX) -> DataFrame:
+    """Split archives into raw mails: (archive, position, text) for every envelope marker, marker included."""
+    marker = f"From {prefix}"
+    pieces = F.posexplode(F.split("content", f"\\Q{marker}\\E", -1)).alias("position", "text")
+    return archives.select("archive", pieces).filter("position > 0").withColumn("text", F.concat(F.lit(marker), "text"))
 
 
 def parse_mbox_mails(raw: DataFrame) -> DataFrame:
@@ -140,6 +148,7 @@ def parse_mbox_mails(raw: DataFrame) -> DataFrame:
         ),
         "",
     )
+    matched = F.filter(headers, lambda line: F.lower(line).rlike(r"\A(" + "|".join(HEADER_PREFIXES.values()) + ")"))
     staged = with_lines.select(
         "archive", "position", "lines", F.length(first).alias("first_len"), date_text.alias("date_text")
     ).withColumn("_rest", rest)
@@ -150,10 +159,8 @@ def parse_mbox_mails(raw: DataFrame) -> DataFrame:
         parsed_time.alias("sent_at"),
         *[_header(headers, p).alias(name) for name, p in HEADER_PREFIXES.items()],
         body.alias("body"),
+        (F.exists(matched, _holds_delimiter) | _holds_delimiter(body)).alias("holds_delimiter"),
     ))
-    bad_delims = F.lit(False)
-    for c in ["sender", "subject", "message_id", "reply_to", "body"]:
-        bad_delims = bad_delims | _holds_delimiter(F.col(c))
     error = (
         F.when(F.col("first_len") < 24, F.lit("envelope line too short"))
         .when(F.col("sent_at").isNull(), F.lit("unreadable date"))
@@ -161,23 +168,36 @@ def parse_mbox_mails(raw: DataFrame) -> DataFrame:
         .when(F.col("sender").isNull(), F.lit("no sender"))
         .when(F.col("subject").isNull(), F.lit("no subject"))
         .when(F.col("body").isNull(), F.lit("no body"))
-        .when(bad_delims, F.lit("delimiter in a field"))
+        .when(F.col("holds_delimiter"), F.lit("delimiter in a field"))
     )
-    return out.withColumn("error", error).drop("first_len")
+    return out.withColumn("error", error).drop("first_len", "holds_delimiter")
 
 
-def ingest_mbox(archives: DataFrame) -> DataFrame:
+def ingest_mbox(archives: DataFrame, prefix: str = MAIL_PREFIX) -> DataFrame:
     """One record per message id from mbox archives: its first usable mail by archive and position.
 
     ``min`` over (archive, position, ...) picks the first copy map-side.
     """
-    parsed = parse_mbox_mails(split_mbox(archives)).filter(F.col("error").isNull())
+    parsed = parse_mbox_mails(split_mbox(archives, prefix)).filter(F.col("error").isNull())
     rest = ["sent_at", "sender", "subject", "body", "reply_to"]
     first = parsed.groupBy("message_id").agg(F.min(F.struct("archive", "position", *rest)).alias("m"))
     return first.select("message_id", *[F.col(f"m.{c}").alias(c) for c in rest])
 
 
-def mbox_quarantine(archives: DataFrame) -> DataFrame:
+def mbox_quarantine(archives: DataFrame, prefix: str = MAIL_PREFIX) -> DataFrame:
     """Mails whose envelope date cannot be read: (archive, position, reason)."""
-    parsed = parse_mbox_mails(split_mbox(archives))
+    parsed = parse_mbox_mails(split_mbox(archives, prefix))
     return parsed.filter(F.col("error") == "unreadable date").select("archive", "position", F.col("error").alias("reason"))
+
+
+def archive_report(archives: DataFrame, prefix: str = MAIL_PREFIX) -> DataFrame:
+    """Per archive the mails found, stored by ``ingest_mbox``, repeated and unusable; archives without mail too.
+
+    Parsed mails are written once, without their texts, as two counts need them.
+    """
+    mails = write_through(parse_mbox_mails(split_mbox(archives, prefix)).select("archive", "position", "message_id", "error"))
+    found = mails.groupBy("archive").agg(F.count("*").alias("mails"), F.count("error").alias("unusable"))
+    first = mails.filter("error IS NULL").groupBy("message_id").agg(F.min(F.struct("archive", "position"))["archive"].alias("archive"))
+    stored = first.groupBy("archive").agg(F.count("*").alias("stored"))
+    report = archives.select("archive").distinct().join(found, "archive", "left").join(stored, "archive", "left").fillna(0)
+    return report.select("archive", "mails", "stored", (F.col("mails") - F.col("stored") - F.col("unusable")).alias("repeated"), "unusable")
