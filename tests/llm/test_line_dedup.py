@@ -58,6 +58,34 @@ def test_kept_lines_equal_a_comparison_of_all_lines(spark, edits):
     )
 
 
+def test_a_changed_word_counts_in_long_lines_only(spark):
+    long = "the harbour office keeps a list of all boats that came in during the night and of the goods they carried, " * 2
+    rows = [(1, f"{long}\nroom 12 opens at 9 today"), (2, f"{long.replace('boats', 'ships', 1)}\nroom 34 opens at 9 today\nroom 12 opens at 9 today.")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "room 34 opens at 9 today"}
+
+
+def test_by_default_the_shorter_line_decides_how_many_edits_count(spark):
+    rng = random.Random(8)
+    lines = []
+    for size in [*range(18, 24), *range(37, 44), *range(57, 64), *range(77, 84), *range(97, 107), 119, 121, 700]:
+        line = [rng.choice("abé𝒜 ") for _ in range(size)]
+        lines.append("".join(line))
+        for _ in range(8):
+            other = line.copy()
+            for _ in range(rng.randint(1, 6)):
+                at = rng.randrange(len(other))
+                other[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "y"])
+            lines.append("".join(other))
+    rng.shuffle(lines)
+    kept = [
+        b for i, b in enumerate(lines)
+        if not any(a == b or abs(len(a) - len(b)) < 6 and distance(a, b) <= min(5, min(len(a), len(b)) // 20) for a in lines[:i])
+    ]
+    got = drop_repeated_lines(spark.createDataFrame(enumerate(lines), "doc_id long, text string").repartition(3)).collect()
+    assert [r.text for r in sorted(got) if not r.n_removed] == kept
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     assert drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(None, "one", ""), (3, "one\ntwo", ""), (3, "one\ntwo", ""), (4, "two\nthree", None)]

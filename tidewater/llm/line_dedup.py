@@ -1,9 +1,11 @@
 """Removal of repeated and nearly repeated lines by a segment-partition edit join.
 
-Two lines within k edits of each other, the shorter one cut into k + 1
-segments, agree in at least one whole segment.  So each line is indexed by its
-segments and probes the segments of lines up to k characters shorter at the few
-places where they can lie.  Only pairs that meet there are compared in full.
+Of two lines within k edits of each other, the first half or the last half has
+at most k / 2 edits.  Cut into one segment more than that, one of them is whole
+and has moved by no more places than there are segments between it and the
+line's end.  So each line is indexed by the segments at its two ends and probes
+those of lines up to k characters shorter at the few places where they can lie.
+Only pairs that meet there are compared in full.
 """
 
 from __future__ import annotations
@@ -13,43 +15,51 @@ from pyspark.sql import functions as F
 
 from tidewater.session import cut_lineage, read_table
 
-MAX_EDITS = 1
+# A changed word in a long line is a repeat, a changed digit in a short one is not:
+# one edit for so many characters, up to the most.
+EDIT_SPACING = 20
+MAX_EDITS = 5
 # Shorter lines must be equal to count as repeated.
 SHORTEST_NEAR = 20
+# Longer segments tell lines apart no better.
+LONGEST_SEGMENT = 32
 # Documents are sorted into this many groups to find those whose lines must be read again.
 GROUPS = 1 << 18
+# The same for the codes of segments.
+CODE_GROUPS = 1 << 20
 
 
-def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 1) and length of segment ``i`` of a line of ``length``; later segments take the remainder."""
-    parts = edits + 1
-    short = F.floor(length / parts).cast("int")
-    longer = F.greatest(F.lit(0), F.lit(i) - (F.lit(parts) - length % parts))
-    return short * i + longer + 1, short + (F.lit(i) >= F.lit(parts) - length % parts).cast("int")
+def allowed_edits(length: Column, edits: int | None) -> Column:
+    """Edits up to which a line of ``length`` is like a longer one: ``edits``, or by its length."""
+    return F.least(F.floor(length / EDIT_SPACING).cast("int"), F.lit(MAX_EDITS)) if edits is None else F.lit(edits)
 
 
-def segment_codes(line: Column, edits: int) -> tuple[Column, Column]:
-    """Codes of a line's own segments, and of the places where a shorter line's segments can lie in it.
+def segment_codes(lines: DataFrame, edits: int | None, shortest: int) -> DataFrame:
+    """Codes of each line's own segments, and of the places where a shorter line's segments can lie in it.
 
-    A place outside the line has a null code.
+    ``lines`` has ``line_key`` and ``line``; returns ``line_key``, ``code`` and
+    ``own``.  Lines of like length are cut alike, so a line probes for its own
+    range of lengths and, near its lower end, for the one below.
     """
-    length = F.length(line)
-
-    def code(of: Column, i: int, start: Column, size: Column) -> Column:
-        return F.xxhash64(F.lit(i), of, F.substring(line, start, size))
-
-    own = [code(length, i, *_segment(length, i, edits)) for i in range(edits + 1)]
-    probes = []
-    for shorter in range(edits + 1):
-        of = length - shorter
-        for i in range(edits + 1):
-            start, size = _segment(of, i, edits)
-            low, high = max(-i, shorter - edits + i), min(i, shorter + edits - i)
-            for shift in range(low, high + 1):
-                if shorter or shift:
-                    inside = (start + shift >= 1) & (start + shift + size <= length + 1)
-                    probes.append(F.when(inside, code(of, i, start + shift, size)))
-    return F.array(*own), F.array(*probes)
+    most = MAX_EDITS if edits is None else edits
+    width = max(EDIT_SPACING, most)
+    length = F.length("line")
+    ranges = F.array_distinct(F.array(*(F.floor(n / width).cast("int") for n in (length, length - allowed_edits(length, edits)))))
+    least = F.greatest(F.col("lengths") * width, F.lit(shortest))
+    cut = (
+        lines.filter(length >= shortest)
+        .select("line_key", "line", length.alias("length"), F.explode(ranges).alias("lengths"))
+        .withColumn("parts", F.floor(allowed_edits(least, edits) / 2).cast("int") + 1)
+        .withColumn("size", F.least(F.floor(least / (F.col("parts") * 2)).cast("int"), F.lit(LONGEST_SEGMENT)))
+    )
+    size, codes = F.col("size"), []
+    for i in range(most // 2 + 1):
+        for shift in range(-i, i + 1):
+            for end, start in enumerate((size * i + 1, F.col("length") - size * (i + 1) + 1)):
+                code = F.xxhash64(F.lit(2 * i + end), "lengths", F.substring("line", start + shift, size))
+                own = F.lit(not shift) & (F.col("lengths") == F.floor(F.col("length") / width))
+                codes.append(F.struct(F.when(F.col("parts") > i, code).alias("code"), own.alias("own")))
+    return cut.select("line_key", F.inline(F.array(*codes))).filter("code IS NOT NULL")
 
 
 def _with_text_key(docs: DataFrame) -> DataFrame:
@@ -81,32 +91,40 @@ def _line_texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def _near_lines(lines: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
+def _near_lines(placed: DataFrame, lines: DataFrame, docs: DataFrame, edits: int | None, shortest: int) -> DataFrame:
     """Of the different lines, the ``origin`` of each that has an earlier one within ``edits``.
 
     A line only has to find one earlier line, so groups of like lines give a row
     for each line and never one for each pair.
     """
-    codes = lines.select("line_key", F.explode("own").alias("code"), F.lit(True).alias("own")).union(
-        lines.select("line_key", F.explode("probes"), F.lit(False))
-    ).filter("code IS NOT NULL")
-    shared = codes.groupBy("code").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b"), F.max("own").alias("own"))
-    met = cut_lineage(codes.join(shared.filter("own AND a != b").select("code"), "code"))
+    codes = segment_codes(placed.select("line_key", "line"), edits, shortest)
+    shared = cut_lineage(
+        codes.groupBy("code").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b"), F.max("own").alias("own"))
+        .filter("own AND a != b").select("code")
+    )
+    # Codes are made again rather than kept; few of them are shared, and only their groups are moved.
+    group = F.pmod("code", F.lit(CODE_GROUPS)).alias("group")
+    some = codes.withColumn("group", group).join(F.broadcast(shared.select(group).distinct()), "group", "left_semi")
+    met = cut_lineage(some.groupBy("code", "line_key").agg(F.max("own").alias("own")).join(shared, "code"))
     texts = cut_lineage(_line_texts(lines.join(met.select("line_key").distinct(), "line_key").select("line_key", "origin"), docs))
     sides = met.join(texts, "line_key")
     late, early = sides.alias("late"), sides.alias("early")
+    shorter = F.least(F.length("late.line"), F.length("early.line"))
+    distance = F.levenshtein(F.col("late.line"), F.col("early.line"), MAX_EDITS if edits is None else edits)
     earlier = (
         (F.col("late.code") == F.col("early.code"))
         & (F.col("late.own") | F.col("early.own"))
         & (F.col("early.origin") < F.col("late.origin"))
-        & (F.levenshtein(F.col("late.line"), F.col("early.line"), edits) >= 0)
+        & distance.between(F.lit(0), allowed_edits(shorter, edits))
     )
     return late.join(early, earlier, "left_semi").select("origin").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, shortest: int = SHORTEST_NEAR) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, edits: int | None = None, shortest: int = SHORTEST_NEAR) -> DataFrame:
     """Remove every line that occurs earlier, equal or within ``edits`` character edits.
 
+    By default, the shorter line's length decides: one edit for 20 characters, at
+    most 5.
     Earlier means a smaller doc_id, or an earlier line of the same document.
     Lines are separated by line feeds and judged on the input, not on what is
     left.  Lines of fewer than ``shortest`` characters must be equal.  Blank lines
@@ -119,17 +137,11 @@ def drop_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, shortest: int =
         F.col("line").rlike("\\S")
     )
     placed = placed.select(F.xxhash64("line", F.length("line")).alias("line_key"), F.struct("doc_id", "line_no", "text_key").alias("origin"), "line")
-    own, probes = segment_codes(F.col("line"), edits)
-    long = F.length("line") >= shortest
-    lines = cut_lineage(
-        placed.withColumns({"own": F.when(long, own), "probes": F.when(long, probes)})
-        .groupBy("line_key")
-        .agg(F.min("origin").alias("origin"), F.count("*").alias("places"), F.first("own").alias("own"), F.first("probes").alias("probes"))
-    )
+    lines = cut_lineage(placed.groupBy("line_key").agg(F.min("origin").alias("origin"), F.count("*").alias("places")))
     repeated = lines.filter("places > 1").select("line_key", F.col("origin").alias("first"))
     copies = placed.select("line_key", "origin").join(repeated, "line_key").filter("origin != first").select("origin")
     removed = (
-        copies.union(_near_lines(lines, docs, edits))
+        copies.union(_near_lines(placed, lines, docs, edits, shortest))
         .groupBy("origin.doc_id", "origin.text_key").agg(F.collect_set("origin.line_no").alias("removed"))
     )
     # A column of its own, so that a text is split once and not for every line.
