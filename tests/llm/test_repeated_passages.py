@@ -43,6 +43,13 @@ def test_removed_words_equal_a_search_of_all_windows(spark):
     assert sum(r.n_removed for r in got) > 500
 
 
+def test_rows_without_an_id_are_no_origin(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(None, text, 1), (1, text, 1), (2, text, 1), (3, f"so {text}", 1), (None, f"so {text}", 1)]
+    got = drop_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.kept) for r in got) == [(0, f"so {text}"), (0, text), (1, text), (2, ""), (3, "so")]
+
+
 def test_no_documents(spark):
     assert drop_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 

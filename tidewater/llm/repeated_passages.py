@@ -82,7 +82,7 @@ def _runs(docs: DataFrame, window: int) -> DataFrame:
             )
 
     schema = "name long, run long, doc_id long, start int, windows int, echo boolean"
-    return docs.select("doc_id", "text").mapInArrow(find, schema)
+    return docs.select("doc_id", "text").filter("doc_id IS NOT NULL").mapInArrow(find, schema)
 
 
 def _run_words(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame:
