@@ -60,5 +60,12 @@ def test_contexts_find_unseen_identifiers(spark):
     assert all(len(got[i].base) == 1 for i in range(30))
 
 
+def test_numbers_of_several_words_are_different_instances(spark):
+    texts = [f"Call the office on +1 ({200 + i}) 555-{7000 + i} after noon" for i in range(9)] + ["Call the office on 555x7235 after noon"]
+    got = {r.doc_id: r for r in find_personal_data(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)).collect()}
+    assert [(s.kind, s.value) for s in got[9].added] == [("phone", "555x7235")]
+    assert not any(r.added for i, r in got.items() if i != 9)
+
+
 def test_no_documents(spark):
     assert find_personal_data(spark.createDataFrame([], SCHEMA)).count() == 0

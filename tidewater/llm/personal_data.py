@@ -156,7 +156,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     mention = scanned.select("row", "base", F.explode("mentions").alias("m"))
     met = F.filter("base", lambda s: (s["start"] < F.col("m.end")) & (s["end"] > F.col("m.start")))
     seed = F.get(F.filter("base", lambda s: s["start"] == F.col("m.start")), F.lit(0))
-    judged = mention.select("row", "m.*", seed["kind"].alias("kind"), (F.size(met) > 0).alias("known"))
+    # A seed can have several words; as an instance it counts whole.
+    whole = [F.coalesce(seed[c], F.col(f"m.{c}")).alias(c) for c in ("end", "value")]
+    judged = mention.select("row", "m.start", *whole, "m.context", seed["kind"].alias("kind"), (F.size(met) > 0).alias("known"))
     trusted = trusted_contexts(judged.filter("kind IS NOT NULL OR NOT known").select("context", "value", "kind"))
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("t.kind")).cast("int") - 1
     added = (
