@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from tidewater.llm import repeated_passages
 from tidewater.llm.fm_index import FmIndex
 from tidewater.llm.repeated_passages import drop_repeated_passages
 
@@ -50,6 +51,26 @@ def test_rows_without_an_id_are_no_origin(spark):
     assert sorted((r.doc_id or 0, r.kept) for r in got) == [(0, f"so {text}"), (0, text), (1, text), (2, ""), (3, "so")]
 
 
+def test_no_index_holds_all_surroundings_of_a_common_passage(spark, monkeypatch):
+    rng = random.Random(5)
+    common = " ".join(f"c{i}" for i in range(30))
+    texts = [" ".join([*(f"w{rng.randrange(900)}" for _ in range(9)), common, *(f"w{rng.randrange(900)}" for _ in range(9))]) for _ in range(60)]
+    texts += ["again " * 70, " ".join(f"w{i}" for i in range(50)), " ".join(f"w{i}" for i in range(9, 70)), f"{common} {common}"]
+    rows = [(i, t, 1) for i, t in enumerate(texts)]
+    search, words = repeated_passages._search_shards, []
+
+    def watched(runs, window):
+        words.extend(r.n for r in runs.groupBy("name").agg({"words": "count"}).withColumnRenamed("count(words)", "n").collect())
+        return search(runs, window)
+
+    monkeypatch.setattr(repeated_passages, "INDEX_WORDS", 400)
+    monkeypatch.setattr(repeated_passages, "_search_shards", watched)
+    got = drop_repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in got} == brute_force(rows, 20)
+    # A run has 20 words at least.
+    assert words and max(words) <= 400 // 20
+
+
 def test_no_documents(spark):
     assert drop_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 

@@ -5,7 +5,9 @@ word group, so equal windows have equal names wherever they stand, and
 consecutive windows with one name form a run.  Names spread the runs over
 shards.  Equal runs are merged before they move.  Each shard builds an FM-index
 over the different runs of its names, streams their windows through it, and
-reports those that start earlier elsewhere.
+reports those that start earlier elsewhere.  A passage that stands in very many
+different surroundings gives one name more runs than an index can hold; the
+windows of such names are spread by a code of all their words instead.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from tidewater.session import cut_lineage, read_table
 
 # Words in the group that names a window.
 NAME_WORDS = 5
-# Words that one index holds before the next one starts.
+# Words that one index holds before the next one starts, and the most of one name.
 INDEX_WORDS = 1 << 21
 
 
@@ -172,6 +174,32 @@ def _search_shards(runs: DataFrame, window: int) -> DataFrame:
     return runs.repartition("name").sortWithinPartitions("name").mapInArrow(search, "doc_id long, first int, last int")
 
 
+def _search_windows(runs: DataFrame, window: int) -> DataFrame:
+    """The same ranges as ``_search_shards``, one for each window, without bringing the runs of a name together."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("words").to_pylist()
+            if not words:
+                continue
+            sizes = np.array([len(w) // 8 for w in words])
+            codes = hash_runs(np.frombuffer(b"".join(words), np.uint64), window)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            offset = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            at = np.flatnonzero(offset + window <= sizes[owner])
+            start = batch.column("start").to_numpy()[owner[at]] + offset[at]
+            columns = [pa.array(codes[at].view(np.int64)), batch.column("doc_id").take(pa.array(owner[at])), pa.array(start.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["code", "doc_id", "start"])
+
+    windows = cut_lineage(runs.mapInArrow(cut, "code long, doc_id long, start int"))
+    place = F.struct("doc_id", "start")
+    repeated = windows.groupBy("code").agg(F.min(place).alias("origin"), F.count("*").alias("places")).filter("places > 1")
+    return (
+        windows.join(repeated, "code").filter(place != F.col("origin"))
+        .select("doc_id", F.col("start").alias("first"), (F.col("start") + window).alias("last"))
+    )
+
+
 def repeated_ranges(docs: DataFrame, window: int = 20) -> DataFrame:
     """Word ranges to remove: ``doc_id``, ``first`` and ``last`` (exclusive); ranges may overlap."""
     name = Window.partitionBy("name")
@@ -183,10 +211,14 @@ def repeated_ranges(docs: DataFrame, window: int = 20) -> DataFrame:
             F.max("echo").alias("echo"),
         )
         .withColumn("varied", F.max("echo").over(name) | (F.count("*").over(name) > 1))
+        .withColumn("crowded", F.sum(F.col("windows") + window - 1).over(name) > INDEX_WORDS)
         .filter("several OR varied")
     )
-    origins = groups.filter("varied").select("name", "origin.*", "windows")
-    partly = _search_shards(_run_words(docs, origins, window), window)
+    origins = groups.filter("varied").select("name", "origin.*", "windows", "crowded")
+    partly = _search_shards(_run_words(docs, origins.filter("NOT crowded"), window), window)
+    crowded = origins.filter("crowded")
+    if not crowded.isEmpty():
+        partly = partly.union(_search_windows(_run_words(docs, crowded, window), window))
     copied = (
         _runs(docs, window).join(groups.filter("several").select("name", "run", "origin"), ["name", "run"])
         .filter((F.col("doc_id") != F.col("origin.doc_id")) | (F.col("start") != F.col("origin.start")))
