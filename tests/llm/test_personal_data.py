@@ -67,5 +67,13 @@ def test_numbers_of_several_words_are_different_instances(spark):
     assert not any(r.added for i, r in got.items() if i != 9)
 
 
+def test_contexts_reach_over_earlier_identifiers(spark):
+    texts = [f"staff {i} mail user{i}@example.org" for i in range(20)] + ["staff 77 mail bob9(at)example.org"]
+    texts += ["all of: " + " ".join(f"m{i}{k}@example.org" for k in range(6)) for i in range(5)] + ["all of: a@example.org b@example.org eve@localhost"]
+    got = {r.doc_id: r for r in find_personal_data(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)).collect()}
+    found = {i: [(s.kind, s.value) for s in r.added] for i, r in got.items() if r.added}
+    assert found == {20: [("email", "bob9(at)example.org")], 26: [("email", "eve@localhost")]}
+
+
 def test_no_documents(spark):
     assert find_personal_data(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -1,7 +1,8 @@
 """Personal data in texts: exact patterns, extended by contexts learned from what they find.
 
 Emails, IP addresses, payment cards and phone numbers are found by their form.
-These seeds stand in contexts, the two words before them.  Contexts in which
+These seeds stand in contexts, the two words before them, where earlier
+identifiers count as equal.  Contexts in which
 nearly every identifier-like word is a seed, or has become one, are trusted,
 and further identifier-like words in them count as personal data of that kind.
 """
@@ -40,19 +41,21 @@ TRUSTED_INSTANCES = 5
 def find_spans(text: Column, pattern: str) -> Column:
     """Matches of a pattern as an array of (start, end, value, before), in code points, end exclusive.
 
-    ``before`` is the end of the text between the last match and this one.
+    ``before`` is the end of the text before the match, with a sign in place of
+    each earlier match: ``@`` if it holds one, else ``0``.
     """
     gaps = F.split(text, pattern)
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.zip_with(gaps, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    none = F.expr("named_struct('at', 0, 'found', cast(array() AS array<struct<start:int,end:int,value:string,before:string>>))")
+    none = F.expr("named_struct('at', 0, 'before', '', 'found', cast(array() AS array<struct<start:int,end:int,value:string,before:string>>))")
 
     def add(state: Column, step: Column) -> Column:
         start = state["at"] + F.length(step["gap"])
         end = start + F.length(step["match"])
-        before = F.right(step["gap"], F.lit(CONTEXT_CHARACTERS))
+        before = F.right(F.concat(state["before"], step["gap"]), F.lit(CONTEXT_CHARACTERS))
+        sign = F.when(F.contains(step["match"], F.lit("@")), "@").otherwise("0")
         span = F.struct(start.alias("start"), end.alias("end"), step["match"].alias("value"), before.alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
+        return F.struct(end.alias("at"), F.concat(before, sign).alias("before"), F.concat(state["found"], F.array(span)).alias("found"))
 
     return F.aggregate(F.filter(steps, lambda s: s["match"].isNotNull()), none, add, lambda state: state["found"])
 
