@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tidewater.session import read_table, write_through
 
 WINDOW = 10
-# Letters, digits and everything beyond ASCII make up words.
-NO_WORD = "\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F"
+# Letters, digits and everything beyond ASCII make up words.  The other characters are
+# listed one by one: the regex engine finds those in a table but tries ranges in turn.
+NO_WORD = "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum())
 WORD = f"[^{NO_WORD}]+"
 # Positions at which windows start in one piece of a text.
 PIECE = 256
@@ -31,28 +32,25 @@ def _words(text: str | Column) -> Column:
     return F.coalesce(F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
 
 
-def _windows(words: Column, starts: Column, length: Column) -> Column:
-    """Start, length and hash of the windows that begin at each of ``starts``, counted from 0."""
-    return F.transform(starts, lambda i: F.struct(
-        i.cast("int").alias("start"), length.alias("length"), F.xxhash64(F.slice(words, i + 1, length)).alias("code")
-    ))
+def _window_hash() -> Column:
+    """Hash of the ``length`` words from ``start``.  Outside of a lambda function it is compiled."""
+    return F.xxhash64(F.slice("words", F.col("start") + 1, F.col("length"))).alias("code")
 
 
-def _up_to(last: Column) -> Column:
-    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+def _window_text() -> Column:
+    return F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ").alias("window")
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The different windows of all items, with the items that hold each.
 
     An item of fewer words is one window; one without words has none.  Returns
-    ``code``, ``length``, ``words`` and ``items``, the distinct ids as sorted text.
+    ``code``, ``length``, ``window`` and ``items``, the distinct ids as sorted text.
     """
-    words = benchmark.select(F.col("item_id").cast("string").alias("item"), _words("text").alias("all")).filter("size(all) > 0")
-    length = F.least(F.size("all"), F.lit(window))
-    found = words.select("item", "all", F.explode(_windows(F.col("all"), _up_to(F.size("all") - length), length)).alias("w"))
-    text = F.array_join(F.slice("all", F.col("w.start") + 1, F.col("w.length")), " ")
-    return found.groupBy("w.code", "w.length", text.alias("words")).agg(F.array_sort(F.collect_set("item")).alias("items"))
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), _words("text").alias("words")).filter("size(words) > 0")
+    sized = items.withColumn("length", F.least(F.size("words"), F.lit(window)))
+    found = sized.select("*", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("length"))).alias("start"))
+    return found.groupBy(_window_hash(), "length", _window_text()).agg(F.array_sort(F.collect_set("item")).alias("items"))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -63,25 +61,25 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     once for each row.
     """
     known = write_through(benchmark_windows(benchmark, window))
+    # Items shorter than a window add lengths; there are at most as many as a window has words.
     sizes = known.groupBy("length").count().collect()
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _words("text").alias("all"))
     firsts = F.when(F.size("all") > 0, F.sequence(F.lit(0), F.size("all") - 1, F.lit(PIECE)))
-    cut = F.transform(firsts, lambda i: F.struct(i.alias("first"), F.slice("all", i + 1, F.lit(PIECE + window - 1)).alias("part")))
-    pieces = texts.select("doc_id", "text_key", F.inline(cut))
-    # Items shorter than a window add lengths; there are at most as many as a window has words.
-    windows = [
-        _windows(F.col("part"), _up_to(F.least(F.size("part") - row.length, F.lit(PIECE - 1))), F.lit(row.length)) for row in sizes
-    ]
-    every = F.concat(*windows) if windows else F.expr("cast(array() as array<struct<start: int, length: int, code: bigint>>)")
-    looked_up = pieces.select("*", F.inline(every))
+    cut = F.transform(firsts, lambda i: F.struct(i.alias("first"), F.slice("all", i + 1, F.lit(PIECE + window - 1)).alias("words")))
+    looked_up = (
+        texts.select("doc_id", "text_key", F.inline(cut))
+        .select("*", F.explode(F.sequence(F.lit(0), F.least(F.size("words"), F.lit(PIECE)) - 1)).alias("start"))
+        .select("*", F.explode(F.array(*(F.lit(row.length) for row in sizes)).cast("array<int>")).alias("length"))
+        .filter(F.col("start") + F.col("length") <= F.size("words"))
+        .withColumn("code", _window_hash())
+    )
     codes = known.select("code").distinct()
     if sum(row["count"] for row in sizes) <= MOST_BROADCAST:
         codes = F.broadcast(codes)
     met = looked_up.join(codes, "code", "left_semi").select(
-        "doc_id", "text_key", (F.col("first") + F.col("start")).alias("start"), "length", "code",
-        F.array_join(F.slice("part", F.col("start") + 1, F.col("length")), " ").alias("words"),
+        "doc_id", "text_key", (F.col("first") + F.col("start")).alias("start"), "length", "code", _window_text()
     )
-    return met.join(known, ["code", "length", "words"]).select("doc_id", "text_key", "start", "length", "items")
+    return met.join(known, ["code", "length", "window"]).select("doc_id", "text_key", "start", "length", "items")
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
