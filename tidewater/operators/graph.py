@@ -32,6 +32,40 @@ def vertices(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
 
 
+def _endless_starts(edges: DataFrame, start: str, end: str) -> DataFrame:
+    """Vertices (``id``) from which one can walk on forever along the edges from ``start`` to ``end``.
+
+    Each round drops the links to vertices that no link leaves.  A link to a vertex
+    with one way on is moved to where that way leads, which changes no answer and
+    halves a chain's length, so chains take rounds by the logarithm of their length.
+    Only counts reach the driver.
+    """
+    links = cut_lineage(edges.select(F.col(start).alias("a"), F.col(end).alias("b")).distinct())
+    left = links.count()
+    while left:
+        least, most = F.min("b"), F.max("b")
+        ways = links.groupBy(F.col("a").alias("at")).agg(least.alias("next"), (least == most).alias("only"))
+        target = F.when(F.col("only"), F.col("next")).otherwise(F.col("b")).alias("b")
+        moved = cut_lineage(links.join(own_shuffle(ways, "at"), F.col("b") == F.col("at")).groupBy("a", target).agg(F.count("*").alias("n")))
+        links = moved.select("a", "b")
+        followed, merged = moved.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        if followed == left:
+            break
+        left = merged
+    return links.select(F.col("a").alias("id")).distinct()
+
+
+def rankable_core(edges: DataFrame) -> DataFrame:
+    """The edges left when vertices without an incoming or an outgoing edge are removed until none remains.
+
+    A vertex stays if some way to it never began and some way from it never ends:
+    it lies on a cycle or between two.  Repeated edges, self-loops and weights
+    stay as they are.
+    """
+    onward = edges.join(own_shuffle(_endless_starts(edges, "src", "dst"), "id"), F.col("dst") == F.col("id"), "left_semi")
+    return onward.join(own_shuffle(_endless_starts(onward, "dst", "src"), "id"), F.col("src") == F.col("id"), "left_semi")
+
+
 def weighted_pagerank(
     edges: DataFrame,
     rounds: int,

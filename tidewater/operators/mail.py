@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import own_shuffle
 from tidewater.functions.mail import mail_month, sender_address
 from tidewater.functions.text import STOP_WORDS, terms
+from tidewater.operators.components import connected_components
 
 MAIL_COLUMNS = ["message_id", "sent_at", "sender", "subject", "body", "reply_to"]
 
@@ -96,6 +97,26 @@ def reply_graph(mails: DataFrame, exclude: Sequence[str] = TRACKER_AND_GIT_BOTS)
     )
 
 
+def mail_threads(mails: DataFrame) -> DataFrame:
+    """Discussion threads: message ids linked by replies, over any number of steps.
+
+    ``thread_id`` is the smallest message id of the thread.  Replies to a mail that
+    isn't there link nothing.  Counts distinct message ids and sender addresses,
+    and gives the first and last time; repeated rows change nothing.
+    """
+    known = own_shuffle(mails.groupBy("message_id").agg(F.lit(1)), "message_id").select(F.col("message_id").alias("known"))
+    replies = mails.select(F.col("message_id").alias("a"), F.col("reply_to").alias("b")).filter("b IS NOT NULL").distinct()
+    threads = connected_components(replies.join(known, F.col("b") == F.col("known"), "left_semi"))
+    tagged = with_month_and_address(mails).select("message_id", "address", "sent_at")
+    joined = tagged.join(own_shuffle(threads, "node"), F.col("message_id") == F.col("node"), "left")
+    return joined.groupBy(F.coalesce("component", "message_id").alias("thread_id")).agg(
+        F.count_distinct("message_id").alias("mails"),
+        F.count_distinct("address").alias("participants"),
+        F.min("sent_at").alias("first_at"),
+        F.max("sent_at").alias("last_at"),
+    )
+
+
 def mail_documents(mails: DataFrame) -> DataFrame:
     """Distinct mail rows: exact repeats count once, other rows sharing an id stay."""
     return mails.select(*MAIL_COLUMNS).dropDuplicates()

@@ -13,6 +13,11 @@ def edge_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.normalize_edges(read_table(spark, data_dir, "graph_edges"))
 
 
+def rankable_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of the graph where every vertex has an incoming and an outgoing edge, as PageRank assumes."""
+    return ops.rankable_core(read_table(spark, data_dir, "graph_edges").select("src", "dst", "weight"))
+
+
 def weighted_pagerank(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
     """Weighted PageRank of every vertex after ``rounds`` rounds."""
     return ops.weighted_pagerank(read_table(spark, data_dir, "graph_edges"), rounds)

@@ -39,6 +39,11 @@ def reply_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.reply_graph(mail_records(spark, data_dir))
 
 
+def mail_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discussion threads with their size, people, first and last mail."""
+    return ops.mail_threads(mail_records(spark, data_dir))
+
+
 def mail_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """tf * N / df for every (message, word)."""
     return ops.tf_idf(mail_records(spark, data_dir))

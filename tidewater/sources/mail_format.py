@@ -19,6 +19,7 @@ from tidewater.functions.columns import evaluate_once
 from tidewater.functions.times import parse_utc, utc_format
 from tidewater.operators.mail import MAIL_COLUMNS
 from tidewater.session import write_through
+from tidewater.sources.text_files import read_numbered_lines
 
 FIELD_DELIMITER = "#|#"
 RECORD_DELIMITER = "##//##"
@@ -101,10 +102,21 @@ def parse_records(records: DataFrame, value_col: str = "value") -> DataFrame:
     )
 
 
+def malformed_records(records: DataFrame, value_col: str = "value") -> DataFrame:
+    """(record, reason) for the record texts that ``parse_records`` leaves out."""
+    n = F.size(F.split(F.col(value_col), "#\\|#", -1))
+    reason = F.concat(F.lit("expected 6 fields, found "), n.cast("string")).alias("reason")
+    return records.filter(n != 6).select(F.col(value_col).alias("record"), reason)
+
+
+def read_record_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The record texts (``value``) of a folder of delimited mail, for ``parse_records`` and ``malformed_records``."""
+    return spark.read.option("lineSep", RECORD_DELIMITER).text(path).filter(F.col("value") != "")
+
+
 def read_mails(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of delimited mail records with a fixed schema."""
-    raw = spark.read.option("lineSep", RECORD_DELIMITER).text(path)
-    return parse_records(raw.filter(F.col("value") != ""))
+    """Read a folder of delimited mail records with a fixed schema; see ``malformed_records`` for what it leaves out."""
+    return parse_records(read_record_texts(spark, path))
 
 
 def _header(headers: Column, prefix: str) -> Column:
@@ -121,6 +133,19 @@ def split_mbox(archives: DataFrame, prefix: str = MAIL_PREFIX) -> DataFrame:
     return archives.select("archive", pieces).filter("position > 0").withColumn("text", F.concat(F.lit(marker), "text"))
 
 
+def read_mbox(spark: SparkSession, path: str, prefix: str = MAIL_PREFIX) -> DataFrame:
+    """Raw mails of mbox files as ``split_mbox`` gives them, ``archive`` being the file name.
+
+    Spark splits the files at the envelope markers, so one large archive is read by
+    many tasks.
+    """
+    marker = f"From {prefix}"
+    pieces = read_numbered_lines(spark, path, separator=marker).filter("line_no > 1")
+    return pieces.select(
+        F.col("file_name").alias("archive"), (F.col("line_no") - 1).alias("position"), F.concat(F.lit(marker), "line").alias("text")
+    )
+
+
 def parse_mbox_mails(raw: DataFrame) -> DataFrame:
     """Parse raw mails into mail columns plus ``error``, the reason a mail is unusable (null when usable).
 
@@ -174,11 +199,13 @@ def parse_mbox_mails(raw: DataFrame) -> DataFrame:
 
 
 def ingest_mbox(archives: DataFrame, prefix: str = MAIL_PREFIX) -> DataFrame:
-    """One record per message id from mbox archives: its first usable mail by archive and position.
+    """One record per message id from a table of mbox archives: its first usable mail by archive and position."""
+    return first_mails(split_mbox(archives, prefix))
 
-    ``min`` over (archive, position, ...) picks the first copy map-side.
-    """
-    parsed = parse_mbox_mails(split_mbox(archives, prefix)).filter(F.col("error").isNull())
+
+def first_mails(raw: DataFrame) -> DataFrame:
+    """One record per message id of raw mails; ``min`` over (archive, position, ...) picks the first copy map-side."""
+    parsed = parse_mbox_mails(raw).filter(F.col("error").isNull())
     rest = ["sent_at", "sender", "subject", "body", "reply_to"]
     first = parsed.groupBy("message_id").agg(F.min(F.struct("archive", "position", *rest)).alias("m"))
     return first.select("message_id", *[F.col(f"m.{c}").alias(c) for c in rest])
@@ -191,11 +218,16 @@ def mbox_quarantine(archives: DataFrame, prefix: str = MAIL_PREFIX) -> DataFrame
 
 
 def archive_report(archives: DataFrame, prefix: str = MAIL_PREFIX) -> DataFrame:
-    """Per archive the mails found, stored by ``ingest_mbox``, repeated and unusable; archives without mail too.
+    """Per archive of a table the mails found, stored by ``ingest_mbox``, repeated and unusable; archives without mail too."""
+    return report_mails(split_mbox(archives, prefix), archives)
+
+
+def report_mails(raw: DataFrame, archives: DataFrame) -> DataFrame:
+    """The same for raw mails, with a row for each ``archive`` of ``archives``.
 
     Parsed mails are written once, without their texts, as two counts need them.
     """
-    mails = write_through(parse_mbox_mails(split_mbox(archives, prefix)).select("archive", "position", "message_id", "error"))
+    mails = write_through(parse_mbox_mails(raw).select("archive", "position", "message_id", "error"))
     found = mails.groupBy("archive").agg(F.count("*").alias("mails"), F.count("error").alias("unusable"))
     first = mails.filter("error IS NULL").groupBy("message_id").agg(F.min(F.struct("archive", "position"))["archive"].alias("archive"))
     stored = first.groupBy("archive").agg(F.count("*").alias("stored"))

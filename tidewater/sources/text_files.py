@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.ordered import dense_sequence
+
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Text files as one ``line`` per row (a stream of new files when ``streaming``)."""
@@ -12,6 +14,22 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
     return reader.text(path).select(F.col("value").alias("line"))
 
 
+def read_numbered_lines(spark: SparkSession, path: str, separator: str | None = None, across_files: bool = False) -> DataFrame:
+    """Text files as ``file_name``, ``line_no`` from 1 and ``line``, numbered in the order of each file.
+
+    Files are split over many tasks wherever a ``separator`` occurs (default: line
+    ends).  With ``across_files``, numbers run on from file to file by their paths.
+    """
+    reader = spark.read.option("lineSep", separator) if separator else spark.read
+    # A row's number in its task orders the rows of a block of the file.
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    lines = reader.text(path).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name"), place.alias("place"), F.col("value").alias("line")
+    )
+    keys, order = ([], ["file_path", "place"]) if across_files else (["file_path"], ["place"])
+    return dense_sequence(lines, keys, [F.col(c).asc() for c in order], "line_no").select("file_name", "line_no", "line")
+
+
 def write_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
     """Write one text line per row from ``column``, one file per task."""
     df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)
