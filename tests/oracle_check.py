@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from decimal import Decimal
 
 import duckdb
 import pandas as pd
@@ -32,6 +33,8 @@ def _norm(v):
         return None
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
         return dt.datetime(v.year, v.month, v.day)
+    if isinstance(v, Decimal):  # DuckDB's frames hold decimals as floats
+        return round(float(v), 6)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from rows import RIDE_SCHEMA, ts, utc
-from tidewater.operators import graph, rides, temporal
+from tidewater.operators import graph, rides, telemetry, temporal
 from tidewater.plans import rejects
 from tidewater.sinks.search_index import check_reply
-from tidewater.sources import mail_format
+from tidewater.sources import car_log, mail_format, ride_log, text_files
 
 GOOD = "-1@x.org  Mon Jan  5 10:00:00 2015\nFrom: a@x.org\nSubject: s\nMessage-ID: <{}>\n\nhi\n"
 
@@ -96,3 +99,43 @@ def test_refused_documents_raise():
     check_reply({"errors": False, "items": [{"index": {"_id": "1"}}]})
     with pytest.raises(RuntimeError, match="1 documents refused"):
         check_reply({"errors": True, "items": [{"index": {"_id": "1"}}, {"index": {"_id": "2", "error": {"type": "full"}}}]})
+
+
+def test_logbook_and_map_by_hand(spark):
+    # Made-up events: one car drives north, then east, is silent, and comes back without positions.
+    rows = [
+        ("a", 0, 50.0, 6.0), ("a", 10, 50.1, 6.0), ("a", 20, 0.0, 0.0), ("a", 25, 50.1, 6.1), ("a", 60, 0.0, 6.0), ("b", 0, 50.0, 6.0), ("b", 5, 50.0, 6.0),
+    ]
+    events = spark.createDataFrame([(c, float(i), c + str(i), lat, lon, 10.0 * (i > 0)) for i, (c, _, lat, lon) in enumerate(rows)],
+                                   "car_id string, line_id double, id string, latitude double, longitude double, speed float")
+    seconds = {c + str(i): t for i, (c, t, _, _) in enumerate(rows)}
+    times = F.create_map(*(F.lit(x) for pair in seconds.items() for x in pair))
+    events = events.withColumn("event_time", F.timestamp_seconds(times[F.col("id")]))
+    got = {(r.car_id, r.start_time.timestamp()): (r.km, r.heading) for r in telemetry.session_mileage(events).collect()}
+    east = 0.1 * math.cos(math.radians(50.1))
+    assert got.keys() == {("a", 0), ("a", 60), ("b", 0)}
+    assert got["a", 0] == (pytest.approx(110.25 * (0.1 + east)), pytest.approx(360 - math.degrees(math.atan2(0.1, east))))
+    assert got["a", 60] == (0, None) and got["b", 0] == (0, None)
+    cells = {r.cell_id: (r.events, r.cars, r.mean_speed) for r in telemetry.road_speed_map(events, 5.9993, 50.10001).collect()}
+    assert cells == {0: (1, 1, 10.0), 250 * 80: (3, 2, 10.0), 71: (1, 1, 10.0)}
+
+
+def test_telemetry_and_trips_from_folders(spark, scratch_dir):
+    for name, text in (("b.csv", "header\none\r\n"), ("a.csv", "two\n\nthree")):
+        with open(os.path.join(scratch_dir, name), "w", newline="") as file:
+            file.write(text)
+    trips = [tuple(r) for r in ride_log.read_trip_lines(spark, scratch_dir).orderBy("file_name", "line_no").collect()]
+    assert trips == [("a.csv", 1, "two"), ("a.csv", 2, ""), ("a.csv", 3, "three"), ("b.csv", 1, "header"), ("b.csv", 2, "one")]
+    lines = car_log.read_car_lines(spark, scratch_dir).orderBy("line_id").collect()
+    assert [tuple(r) for r in lines] == [(i + 1, t[2]) for i, t in enumerate(trips)]
+
+
+def test_exported_ride_lines_read_back(spark, data_root, scratch_dir):
+    rides = spark.read.parquet(f"{data_root}/odd/ride_events.parquet")
+    ride_log.write_ride_lines(rides, os.path.join(scratch_dir, "log"))
+    lines = text_files.read_numbered_lines(spark, os.path.join(scratch_dir, "log")).withColumnRenamed("line_no", "line_id")
+    back = ride_log.parse_ride_lines(lines)
+    assert back.filter("error IS NOT NULL").count() == 0
+    cut = rides.withColumns({c: F.date_trunc("second", c) for c in ("start_time", "end_time")})
+    as_text = lambda df: sorted(str(tuple(r)) for r in df.select(rides.columns).collect())
+    assert as_text(back) == as_text(cut)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from test_streaming import stream_folder
@@ -44,11 +45,27 @@ def test_car_sort_stream_equals_batch(spark, data_root, scratch_dir):
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
 
 
-def test_segments_stream_equals_batch(spark, data_root, scratch_dir):
-    lines, source = car_stream_source(spark, data_root, scratch_dir)
-    events = car_log.car_events(jobs.read_table_stream(spark, source, jobs.LINE_SCHEMA))
-    got = run(spark, state.stream_driving_segments(events), scratch_dir, "segments")
-    expected = telemetry.driving_segments(car_log.car_events(lines))
+def closing_lines(spark, lines):
+    """A made-up last line for each car, years later, after which all its segments are final."""
+    cars = car_log.car_events(lines).select("car_id").distinct().collect()
+    rows = [(10**9 + i, f"{r.car_id},end" + ",1" * 18 + ",6.4,51.2,2100-01-01T00:00:00Z") for i, r in enumerate(cars)]
+    return spark.createDataFrame(rows, "line_id bigint, line string")
+
+
+@pytest.mark.parametrize("cuts", [2, 3, 7])
+def test_segments_do_not_depend_on_cuts_and_restarts(spark, data_root, scratch_dir, cuts):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/car_lines.parquet").select("line_id", "line")
+    files = os.listdir(stream_folder(spark, lines.unionByName(closing_lines(spark, lines)), scratch_dir, "line_id", cuts))
+    source, sink, ck = (os.path.join(scratch_dir, name) for name in ("arriving", "segments", "ck"))
+    os.makedirs(source)
+    # New files arrive between the runs.
+    for some in (sorted(files)[: cuts // 2], sorted(files)[cuts // 2 :]):
+        for name in some:
+            os.link(os.path.join(scratch_dir, "source", name), os.path.join(source, name))
+        jobs.start_driving_segments(spark, source, sink, ck, DRAIN).awaitTermination()
+    events = car_log.car_events(lines)
+    in_time = telemetry.drop_late(events)
+    assert 0 < in_time.count() < events.count()
 
     def rows(df):
         return sorted(
@@ -56,7 +73,7 @@ def test_segments_stream_equals_batch(spark, data_root, scratch_dir):
             for r in df.collect()
         )
 
-    assert rows(got) == rows(expected)
+    assert rows(spark.read.parquet(sink)) == rows(telemetry.driving_segments(in_time))
 
 
 def test_travel_time_stream_equals_batch(spark, data_root, scratch_dir):

@@ -28,6 +28,10 @@ class Grid:
 
 
 NYC = Grid()
+# Rows of cells from the north edge down.
+ROWS = 400
+# Length of a degree of latitude, and of a degree of longitude at the equator.
+KM_PER_DEGREE = 110.25
 
 
 def _double(c: Column | str) -> Column:
@@ -155,3 +159,19 @@ def direction_bucket(direction: Column) -> Column:
 def trip_minutes() -> Column:
     """Ride duration in minutes from millisecond timestamps."""
     return (F.unix_millis(F.col("end_time")) - F.unix_millis(F.col("start_time"))) / F.lit(60000.0)
+
+
+def true_offset(start: str, end: str) -> tuple[Column, Column]:
+    """Degrees north and east from one (longitude, latitude) struct column to another, anywhere on earth.
+
+    Degrees of longitude shrink with the cosine of the later point's latitude.
+    """
+    north = F.col(f"{end}.latitude") - F.col(f"{start}.latitude")
+    return north, (F.col(f"{end}.longitude") - F.col(f"{start}.longitude")) * F.cos(F.radians(f"{end}.latitude"))
+
+
+def heading(start: str, end: str) -> Column:
+    """Degrees clockwise from east, from 0 to below 360; null when the points coincide."""
+    north, east = true_offset(start, end)
+    degrees = F.pmod(F.degrees(F.atan2(-north, east)), F.lit(360.0))
+    return F.when((north != 0) | (east != 0), F.when(degrees < 360, degrees).otherwise(0.0))

@@ -272,3 +272,17 @@ def overdue_rides(rides: DataFrame, limit: str = "2 hours") -> DataFrame:
     due = per_ride.withColumn("due_time", F.timestamp_micros(F.unix_micros("start_time") + F.lit(_interval_micros(limit))))
     still_open = F.col("end_time").isNull() | (F.col("end_time") > F.col("due_time"))
     return due.filter(still_open & (F.unix_micros("due_time") <= F.lit(latest))).select("ride_id", "start_time", "due_time", "end_time")
+
+
+def trip_revenue(trips: DataFrame, grid: Grid = NYC) -> DataFrame:
+    """Trips, revenue and tips per pickup cell inside the grid's box and UTC hour of day.
+
+    ``trips`` has ``pickup``, ``lon``, ``lat`` and the decimals ``tip`` and ``total``.
+    """
+    hour = (F.floor(F.unix_seconds("pickup") / 3600) % 24).cast("int").alias("hour")
+    inside = trips.filter(geo.in_box("lon", "lat", grid))
+    return inside.groupBy(geo.cell_id("lon", "lat", grid).alias("cell_id"), hour).agg(
+        F.count("*").alias("trips"),
+        F.sum("total").cast("decimal(20,2)").alias("revenue"),
+        F.sum("tip").cast("decimal(20,2)").alias("tips"),
+    )

@@ -150,3 +150,15 @@ def rides_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def overdue_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides still open two hours after their start."""
     return ops.overdue_rides(ride_events(spark, data_dir))
+
+
+def trip_revenue_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and tips per pickup cell and UTC hour of day, exact to the cent."""
+    trips = ride_log.parse_trip_payments(read_table(spark, data_dir, "trip_lines"))
+    return ops.trip_revenue(trips.filter("error IS NULL"))
+
+
+def ride_log_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ride event with its log line, which reads back to the same event."""
+    rides = read_table(spark, data_dir, "ride_events")
+    return rides.select("ride_id", "is_start", ride_log.format_ride_lines(rides).alias("line"))

@@ -18,6 +18,7 @@ from tidewater.functions.columns import evaluate_once
 from tidewater.functions.times import parse_utc, utc_format
 from tidewater.operators.ordered import dense_sequence
 from tidewater.operators.rides import RIDE_COLUMNS, replay_order
+from tidewater.sources.text_files import read_numbered_lines
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -175,7 +176,9 @@ def write_ride_lines(rides: DataFrame, path: str, compression: str | None = None
     writer.text(path)
 
 
-# Raw trip exports: 1-based CSV columns used for the ride log.
+# Raw trip exports: 1-based CSV columns used for the ride log, and the amounts.
+TRIP_FIELDS, TRIP_TIP, TRIP_TOTAL = 18, 16, 18
+MONEY_PATTERN = r"\A-?[0-9]+([.][0-9]{1,2})?\z"
 TRIP_PICKUP_TIME, TRIP_DROPOFF_TIME, TRIP_PASSENGERS = 2, 3, 4
 TRIP_PICKUP_LON, TRIP_PICKUP_LAT, TRIP_DROPOFF_LON, TRIP_DROPOFF_LAT = 6, 7, 10, 11
 
@@ -222,6 +225,39 @@ def parse_trip_lines(numbered: DataFrame) -> DataFrame:
     return typed.withColumn("error", error).drop("n_fields")
 
 
+def read_trip_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a folder of trip CSV files: ``file_name``, ``line_no``, ``line``."""
+    return read_numbered_lines(spark, path)
+
+
+def parse_trip_payments(trip_lines: DataFrame) -> DataFrame:
+    """Pickup time and point, tip and total of each trip CSV line, with ``error`` for lines that are no trip.
+
+    Amounts are exact decimals.  All carriage returns are removed; an empty
+    coordinate means 0.0.
+    """
+    fields = evaluate_once(trip_lines.select("file_name", "line_no", F.split(F.regexp_replace("line", "\r", ""), ",", -1).alias("f")))
+
+    def f(i: int) -> Column:
+        return F.get(F.col("f"), i - 1)
+
+    def money(i: int) -> Column:
+        return F.when(f(i).rlike(MONEY_PATTERN), f(i).try_cast("decimal(20,2)"))
+
+    typed = evaluate_once(fields.select(
+        "file_name", "line_no", F.size("f").alias("n_fields"), time_field(f(TRIP_PICKUP_TIME)).alias("pickup"),
+        float_field(f(TRIP_PICKUP_LON)).alias("lon"), float_field(f(TRIP_PICKUP_LAT)).alias("lat"),
+        money(TRIP_TIP).alias("tip"), money(TRIP_TOTAL).alias("total"),
+    ))
+    error = (
+        F.when(F.col("n_fields") != TRIP_FIELDS, F.lit("not 18 fields"))
+        .when(F.col("pickup").isNull(), F.lit("bad time"))
+        .when(F.col("lon").isNull() | F.col("lat").isNull(), F.lit("bad coordinate"))
+        .when(F.col("tip").isNull() | F.col("total").isNull(), F.lit("bad amount"))
+    )
+    return typed.withColumn("error", error).drop("n_fields")
+
+
 def trips_to_events(trips: DataFrame) -> DataFrame:
     """Turn valid trips into ride events: a START at pickup and an END at drop-off."""
     epoch = F.timestamp_seconds(F.lit(0))

@@ -282,7 +282,7 @@ def start_driving_segments(spark, source: str, sink: str, checkpoint: str, trigg
     from tidewater.streaming.state import stream_driving_segments
 
     events = car_log.car_events(read_table_stream(spark, source, LINE_SCHEMA))
-    return _start(stream_driving_segments(events, CAR_DISORDER), sink, checkpoint, "append", trigger)
+    return _start(stream_driving_segments(events), sink, checkpoint, "append", trigger)
 
 
 def start_travel_time_prediction(

@@ -112,73 +112,85 @@ SEGMENT_OUTPUT = (
     "car_id string, start_time timestamp, end_time timestamp, length long, max_speed int, erraticness double"
 )
 SEGMENT_STATE = (
-    "n long, first_t long, last_t long, top double, mean double, m2 double, "
+    "clock long, n long, first long, last long, top double, mean double, deviation double, "
     "t array<long>, speed array<float>, throttle array<float>"
 )
+BEFORE_ALL = -(1 << 62)
 
 
-def _segments(key, batches, state: GroupState):
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    if state.exists:
-        n, first_t, last_t, top, mean, m2, bt, bs, bth = state.get
-        buffer = pd.DataFrame({"t": bt, "speed": bs, "throttle": bth})
-    else:
-        n, first_t, last_t, top, mean, m2 = 0, 0, 0, 0.0, 0.0, 0.0
-        buffer = pd.DataFrame(columns=["t", "speed", "throttle"])
-    if not state.hasTimedOut:
-        new = _concat(batches)
-        if new is not None:
-            new = new.assign(t=_micros(new["event_time"]))
-            new = new[new["t"] > watermark_us]
-            buffer = pd.concat([buffer, new[["t", "speed", "throttle"]]], ignore_index=True)
-    buffer = buffer.sort_values("t", kind="mergesort")
-    ready = buffer[buffer["t"].astype(np.int64) <= watermark_us]
-    rest = buffer[buffer["t"].astype(np.int64) > watermark_us]
-    closed = []
-    for t, group in ready.groupby("t", sort=True):
-        speeds = group["speed"].astype(float).to_numpy()
-        if np.any(speeds == 0):
-            if n:
-                closed.append((first_t, last_t, n, top, float(np.sqrt(m2 / n))))
-            n, first_t, last_t, top, mean, m2 = 0, 0, 0, 0.0, 0.0, 0.0
-            continue
-        for speed, throttle in zip(speeds, group["throttle"].astype(float).to_numpy()):
-            if n == 0:
-                first_t, top = int(t), speed
-            n += 1
-            last_t = int(t)
-            top = max(top, speed)
-            delta = throttle - mean
-            mean += delta / n
-            m2 += delta * (throttle - mean)
-    if closed:
-        starts, ends, lengths, tops, errs = zip(*closed)
-        yield pd.DataFrame({
-            "car_id": key[0],
-            "start_time": _timestamps(starts),
-            "end_time": _timestamps(ends),
-            "length": np.asarray(lengths, dtype=np.int64),
-            "max_speed": np.trunc(np.clip(np.asarray(tops), -2**31, 2**31 - 1)).astype(np.int32),
-            "erraticness": np.asarray(errs, dtype=np.float64),
-        })
-    state.update((
-        int(n), int(first_t), int(last_t), float(top), float(mean), float(m2),
-        rest["t"].astype(np.int64).tolist(), rest["speed"].astype(float).tolist(), rest["throttle"].astype(float).tolist(),
-    ))
-    if len(rest):
-        state.setTimeoutTimestamp(max(int(rest["t"].min()) // 1000, state.getCurrentWatermarkMs() + 1))
+def _join_summaries(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Combine two summaries of throttle and speed; ``deviation`` is the sum of squared deviations."""
+    if not a["n"] or not b["n"]:
+        return a if a["n"] else b
+    n, apart = a["n"] + b["n"], b["mean"] - a["mean"]
+    return pd.Series({
+        "n": n, "first": min(a["first"], b["first"]), "last": max(a["last"], b["last"]), "top": max(a["top"], b["top"]),
+        "mean": a["mean"] + apart * b["n"] / n, "deviation": a["deviation"] + b["deviation"] + apart**2 * a["n"] * b["n"] / n,
+    }, dtype=object)
 
 
-def stream_driving_segments(events: DataFrame, disorder: str = "30 seconds") -> DataFrame:
-    """Stop-to-stop segments of a telemetry stream, emitted when the closing stop passes the watermark.
+def _segments_within(disorder_us: int):
+    """The state function of ``stream_driving_segments`` for a tolerated disorder."""
+    summary = ["n", "first", "last", "top", "mean", "deviation"]
 
-    A car that never stops keeps only its open segment's count, time range,
-    top speed and running throttle mean and squared deviation in state, plus
-    the events still above the watermark.  Late events are dropped.
+    def segments(key, batches, state: GroupState):
+        saved = state.get if state.exists else (BEFORE_ALL, 0, 0, 0, 0.0, 0.0, 0.0, [], [], [])
+        clock, unfinished = saved[0], pd.Series(dict(zip(summary, saved[1:7])), dtype=object)
+        new = _concat(batches)
+        if new is None:
+            return
+        new = new.sort_values("line_id")
+        t = _micros(new["event_time"])
+        # The car's newest time before each event, and after the last one.
+        newest = np.maximum.accumulate(np.concatenate(([clock], t)))
+        clock, in_time = int(newest[-1]), newest[:-1] - t < disorder_us
+        waiting = pd.DataFrame({
+            "t": np.concatenate((np.asarray(saved[7], np.int64), t[in_time])),
+            "speed": np.concatenate((np.asarray(saved[8], np.float32), new["speed"].to_numpy(np.float32)[in_time])),
+            "throttle": np.concatenate((np.asarray(saved[9], np.float32), new["throttle"].to_numpy(np.float32)[in_time])),
+        })
+        # No event of these times can be in time any more.
+        done = waiting["t"] <= clock - disorder_us
+        ready, waiting = waiting[done], waiting[~done]
+        stops = np.unique(ready["t"][ready["speed"] == 0])
+        moving = ready[~ready["t"].isin(stops)].astype({"throttle": "float64", "speed": "float64"})
+        grouped = moving.groupby(np.searchsorted(stops, moving["t"]))
+        found = grouped.agg(n=("t", "size"), first=("t", "min"), last=("t", "max"), top=("speed", "max"), mean=("throttle", "mean"), spread=("throttle", lambda x: x.var(ddof=0)))
+        found["deviation"] = found["spread"] * found["n"]
+        found = found[summary].astype(object)
+        if unfinished["n"]:
+            found.loc[0] = _join_summaries(unfinished, found.loc[0]) if 0 in found.index else unfinished
+        closed = found[found.index < len(stops)].sort_index()
+        if len(closed):
+            yield pd.DataFrame({
+                "car_id": key[0],
+                "start_time": _timestamps(closed["first"]),
+                "end_time": _timestamps(closed["last"]),
+                "length": closed["n"].to_numpy(np.int64),
+                "max_speed": np.trunc(np.clip(closed["top"].to_numpy(np.float64), -2**31, 2**31 - 1)).astype(np.int32),
+                "erraticness": np.sqrt((closed["deviation"] / closed["n"]).to_numpy(np.float64)),
+            })
+        rest = found.loc[len(stops)] if len(stops) in found.index else pd.Series(dict.fromkeys(summary, 0))
+        state.update((
+            clock, int(rest["n"]), int(rest["first"]), int(rest["last"]), float(rest["top"]), float(rest["mean"]), float(rest["deviation"]),
+            waiting["t"].tolist(), waiting["speed"].astype(float).tolist(), waiting["throttle"].astype(float).tolist(),
+        ))
+
+    return segments
+
+
+def stream_driving_segments(events: DataFrame, disorder_seconds: int = 30) -> DataFrame:
+    """Stop-to-stop segments of a telemetry stream, emitted once no event in time can change them.
+
+    An event is late, and dropped, if its car has already sent one at least
+    ``disorder_seconds`` newer, in the order of ``line_id``.  Each car's newest time
+    is kept in state rather than left to a watermark, which moves between batches,
+    so cuts and restarts change nothing.  A car that never stops keeps the summary
+    of its open segment and the events of its last seconds.
     """
-    timed = events.withWatermark("event_time", disorder).select("car_id", "event_time", "speed", "throttle")
-    segments = timed.groupBy("car_id").applyInPandasWithState(
-        _segments, SEGMENT_OUTPUT, SEGMENT_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    columns = events.select("car_id", "line_id", "event_time", "speed", "throttle")
+    segments = columns.groupBy("car_id").applyInPandasWithState(
+        _segments_within(disorder_seconds * 1_000_000), SEGMENT_OUTPUT, SEGMENT_STATE, "append", GroupStateTimeout.NoTimeout
     )
     return segments.withColumn("style", driving_style(F.col("erraticness")))
 
