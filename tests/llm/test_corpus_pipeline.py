@@ -13,7 +13,7 @@ def made_up_documents():
     rng = np.random.default_rng(7)
     words = [f"{a}{b}{c}" for a in "bdk" for b in "aeio" for c in ("n", "st", "lor", "m")]
     texts = ["\n".join(" ".join(rng.choice(words, 12)) + "." for _ in range(6)) for _ in range(40)]
-    copies = [texts[0], texts[1].replace("\n", " ") + " end", texts[1].replace("\n", " ")]
+    copies = [texts[0], texts[1].replace("\n", " ") + " at the end", texts[1].replace("\n", " ")]
     odd = [None, "", "12 34", *copies]
     rows = [(i, t, "xa" if i % 5 else None, f"s{i % 3}", None, "", "", i) for i, t in enumerate(texts + odd)]
     return [*rows, rows[4], (None, "a text with no id at all", None, None, 3, "", "", 1)]

@@ -91,3 +91,28 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     rows = [(None, "one", ""), (3, "one\ntwo", ""), (3, "one\ntwo", ""), (4, "two\nthree", None)]
     got = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((str(r.doc_id), r.text) for r in got) == [("3", "two"), ("3", "two"), ("4", "three"), ("None", "one")]
+
+
+def test_lines_with_a_common_opening(spark):
+    rng = random.Random(6)
+    # Made-up log lines.
+    opening = "2024-03-04 INFO [worker] finished the nightly job, result: "
+    lines = [opening + "".join(rng.choice("abcdefgh") for _ in range(rng.choice([0, 3, 12, 40, 90]))) + rng.choice(["", " (all went well, nothing to do)"]) for _ in range(150)]
+    for _ in range(60):
+        line = list(rng.choice(lines))
+        for _ in range(rng.randint(1, 5)):
+            line[rng.randrange(len(line))] = rng.choice(["", "x", "yz"])
+        lines.append("".join(line))
+    kept = [
+        b for i, b in enumerate(lines)
+        if not any(a == b or abs(len(a) - len(b)) < 6 and distance(a, b) <= min(5, min(len(a), len(b)) // 20) for a in lines[:i])
+    ]
+    got = drop_repeated_lines(spark.createDataFrame(enumerate(lines), "doc_id long, text string").repartition(3)).collect()
+    assert [r.text for r in sorted(got) if not r.n_removed] == kept
+
+
+def test_columns_named_like_those_inside(spark):
+    names = ["removed", "_lines", "text_key", "line", "row", "code", "n_lines", "line_no", "origin", "_doc_id"]
+    docs = spark.createDataFrame([(1, "a\nb", *names), (2, "b", *names)], ["doc_id", "text", *names])
+    got = drop_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [(r.text, r.removed, r["_lines"], r.n_lines, r.n_removed) for r in got] == [("a\nb", "removed", "_lines", 2, 0), ("", "removed", "_lines", 1, 1)]

@@ -5,7 +5,9 @@ at most k / 2 edits.  Cut into one segment more than that, one of them is whole
 and has moved by no more places than there are segments between it and the
 line's end.  So each line is indexed by the segments at its two ends and probes
 those of lines up to k characters shorter at the few places where they can lie.
-Only pairs that meet there are compared in full.
+Of those that meet there, only pairs with like sketches are compared in full.
+Lines with a common opening or ending, such as log entries, all meet, but their
+sketches differ.
 """
 
 from __future__ import annotations
@@ -25,8 +27,10 @@ SHORTEST_NEAR = 20
 LONGEST_SEGMENT = 32
 # Documents are sorted into this many groups to find those whose lines must be read again.
 GROUPS = 1 << 18
-# The same for the codes of segments.
-CODE_GROUPS = 1 << 20
+# Codes of segments are looked up in a bitmap of so many words of 64 bits.
+BITMAP_WORDS = 1 << 21
+# Bits of a line's sketch that one edit can change: it takes away two pairs of characters and adds two.
+BITS_PER_EDIT = 4
 
 
 def allowed_edits(length: Column, edits: int | None) -> Column:
@@ -91,29 +95,52 @@ def _line_texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def _shared_codes(codes: DataFrame) -> DataFrame:
+    """Codes that different lines have, one of them as its own.
+
+    Lines are told apart by 32 bits here, which takes two for one in four billion.
+    """
+    line = F.hash("line_key")
+    ends = codes.groupBy("code").agg(F.min(line).alias("a"), F.max(line).alias("b"), F.max("own").alias("own"))
+    return cut_lineage(ends.filter("own AND a != b").select("code"))
+
+
+def _only_shared(codes: DataFrame, shared: DataFrame) -> DataFrame:
+    """Rows of ``codes`` with a shared code.  A bitmap of limited size keeps most others from moving."""
+    word = F.pmod(F.shiftright("code", 6), F.lit(BITMAP_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, cast(code & 63 AS int))")
+    bitmap = shared.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    some = codes.withColumn("word", word).join(F.broadcast(bitmap), "word").filter(F.col("bits").bitwiseAND(bit) != 0)
+    return some.groupBy("code", "line_key").agg(F.max("own").alias("own")).join(shared, "code")
+
+
+def sketch(line: str) -> Column:
+    """64 bits, each telling whether an odd number of the pairs of neighbouring characters falls on it."""
+    characters = F.split(line, "")
+    pairs = F.zip_with(characters, F.slice(characters, F.lit(2), F.greatest(F.size(characters) - 1, F.lit(0))), lambda a, b: F.hash(a, b))
+    return F.aggregate(pairs, F.lit(0).cast("long"), lambda bits, pair: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), pair.bitwiseAND(63))))
+
+
 def _near_lines(placed: DataFrame, lines: DataFrame, docs: DataFrame, edits: int | None, shortest: int) -> DataFrame:
     """Of the different lines, the ``origin`` of each that has an earlier one within ``edits``.
 
     A line only has to find one earlier line, so groups of like lines give a row
     for each line and never one for each pair.
     """
+    most = MAX_EDITS if edits is None else edits
+    # Codes are made again rather than kept; few of them are shared.
     codes = segment_codes(placed.select("line_key", "line"), edits, shortest)
-    shared = cut_lineage(
-        codes.groupBy("code").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b"), F.max("own").alias("own"))
-        .filter("own AND a != b").select("code")
-    )
-    # Codes are made again rather than kept; few of them are shared, and only their groups are moved.
-    group = F.pmod("code", F.lit(CODE_GROUPS)).alias("group")
-    some = codes.withColumn("group", group).join(F.broadcast(shared.select(group).distinct()), "group", "left_semi")
-    met = cut_lineage(some.groupBy("code", "line_key").agg(F.max("own").alias("own")).join(shared, "code"))
-    texts = cut_lineage(_line_texts(lines.join(met.select("line_key").distinct(), "line_key").select("line_key", "origin"), docs))
+    met = cut_lineage(_only_shared(codes, _shared_codes(codes)))
+    texts = _line_texts(lines.join(met.select("line_key").distinct(), "line_key").select("line_key", "origin"), docs)
+    texts = cut_lineage(texts.withColumn("sketch", sketch("line")))
     sides = met.join(texts, "line_key")
     late, early = sides.alias("late"), sides.alias("early")
     shorter = F.least(F.length("late.line"), F.length("early.line"))
-    distance = F.levenshtein(F.col("late.line"), F.col("early.line"), MAX_EDITS if edits is None else edits)
+    distance = F.levenshtein(F.col("late.line"), F.col("early.line"), most)
     earlier = (
         (F.col("late.code") == F.col("early.code"))
         & (F.col("late.own") | F.col("early.own"))
+        & (F.bit_count(F.col("late.sketch").bitwiseXOR(F.col("early.sketch"))) <= BITS_PER_EDIT * most)
         & (F.col("early.origin") < F.col("late.origin"))
         & distance.between(F.lit(0), allowed_edits(shorter, edits))
     )
@@ -132,7 +159,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int | None = None, shortest: int
     and ``n_removed`` are added or replaced.  Null texts stay null and have no
     lines.  Rows equal in doc_id and text count as one document and stay alike.
     """
-    keyed = _with_text_key(docs.drop("n_lines", "n_removed", "text_key"))
+    keyed = _with_text_key(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
     placed = keyed.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).filter(
         F.col("line").rlike("\\S")
     )
@@ -150,7 +177,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int | None = None, shortest: int
     left = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(left)
     return found.select(
-        *(text.alias(c) if c == "text" else F.col(c) for c in keyed.columns if c != "text_key"),
+        *(text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("n_lines", "n_removed")),
         F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines")).cast("long").alias("n_lines"),
         F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
     )

@@ -43,15 +43,20 @@ def _byte_codes(fold_case: bool) -> np.ndarray:
 
 _CODES = {fold: _byte_codes(fold) for fold in (False, True)}
 _powers: dict[int, np.ndarray] = {}
+# Bytes of text in one slice.  Work on a slice takes about 50 times its size.
+SLICE_BYTES = 1 << 20
+KEPT_POWERS = SLICE_BYTES
 
 
 def powers_of(base: int, n: int) -> np.ndarray:
-    """The first ``n`` powers of ``base`` modulo 2**64, kept for later batches."""
+    """The first ``n`` powers of ``base`` modulo 2**64; those for usual slices are kept for later ones."""
     known = _powers.get(base)
     if known is None or len(known) < n:
-        steps = np.full(max(n, 1 << 20), base, np.uint64)
+        steps = np.full(max(n, KEPT_POWERS), base, np.uint64)
         steps[0] = 1
-        known = _powers[base] = np.cumprod(steps)
+        known = np.cumprod(steps)
+        if n <= KEPT_POWERS:
+            _powers[base] = known
     return known[:n]
 
 
@@ -95,7 +100,7 @@ def hash_runs(codes: np.ndarray, length: int) -> np.ndarray:
     return mix(runs)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``limit`` bytes of text, or one longer row."""
     for batch in batches:
         if not batch.num_rows:
