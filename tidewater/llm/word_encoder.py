@@ -9,9 +9,21 @@ import numpy as np
 
 # Bytes of recent words and ids that one worker remembers, and again of those before them.
 REMEMBERED_BYTES = 48 << 20
+# Letters up to here, without the capital dotted I, have one lower-case letter and no other way to be written.
+LAST_PLAIN_LETTER, DOTTED_I = "\u024f", "\u0130"
 _encoders: dict[str, "WordEncoder"] = {}
 
 
+def _byte_letters() -> dict[int, int]:
+    """Byte-level tokenizers write printable bytes as themselves and the others as letters from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: 256 + n for n, byte in enumerate(others)}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
 def tokenizer_json(path: str | None = None) -> str:
     """The text of a tokenizer file; by default the word-level BPE file in ``TOKENIZER_DIR``.
 
@@ -44,7 +56,7 @@ class WordEncoder:
         return ids
 
     def _learn(self, words: set[bytes]) -> None:
-        """Encode new words, each run of letters once; ASCII letters need only the tokenizer's merge rules."""
+        """Encode new words, each run of letters once; plain letters need only the tokenizer's merge rules."""
         known, merge, whole, joined = self.ids, self.tokenizer.model.tokenize, set(), []
         for word in words:
             if word in self.older:
@@ -52,13 +64,16 @@ class WordEncoder:
                 continue
             stem = word.rstrip(b".,;:!?")
             tail = word[len(stem) :]
-            if tail and tail not in known or not (stem.isalpha() or tail and stem.decode().isalpha()):
+            letters = stem.decode()
+            if tail and tail not in known or not letters.isalpha():
                 whole.add(word)
                 continue
-            if stem.isascii():
-                stem = stem.lower()
+            if stem.isascii() or max(letters) <= LAST_PLAIN_LETTER and DOTTED_I not in letters:
+                letters = letters.lower()
+                stem = letters.encode()
                 if stem not in known:
-                    self._remember(stem, array("I", [token.id for token in merge(stem.decode())]).tobytes())
+                    written = letters if stem.isascii() else stem.decode("latin-1").translate(BYTE_LETTERS)
+                    self._remember(stem, array("I", [token.id for token in merge(written)]).tobytes())
             elif stem not in known:
                 whole.add(stem)
             if stem != word:
