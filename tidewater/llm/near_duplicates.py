@@ -61,7 +61,7 @@ def shingle_sets(docs: DataFrame, words: int = 5) -> DataFrame:
 
 
 def _occurrences(docs: DataFrame, words: int) -> DataFrame:
-    """Rows (shingle, set_key, n); a set that repeats within a partition is listed once."""
+    """Rows (shingle, set_key); a set that repeats within a partition is listed once."""
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -74,19 +74,20 @@ def _occurrences(docs: DataFrame, words: int) -> DataFrame:
                     keys.append(key)
             if kept:
                 sizes = np.array([len(s) for s in kept])
-                columns = [np.concatenate(kept).view(np.int64), np.repeat(np.array(keys, np.int64), sizes), np.repeat(sizes, sizes)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "set_key", "n"])
+                columns = [np.concatenate(kept).view(np.int64), np.repeat(np.array(keys, np.int64), sizes)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "set_key"])
 
-    return docs.select("text").mapInArrow(emit, "shingle long, set_key long, n long")
+    return docs.select("text").mapInArrow(emit, "shingle long, set_key long")
 
 
-def _profiles(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+def _profiles(docs: DataFrame, sets: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     """Sets that can have a partner, with the shingles they share with any other set, rare ones first.
 
     A shingle found in one set only is in no overlap, so it is left out and only
     counted: ``own`` is the number of such shingles.  In ``shared``, the bits above
     a shingle's code hold the binary magnitude of its frequency, so that sorting
-    puts rare shingles first.
+    puts rare shingles first.  Sizes come from ``sets``, so that they need not move with each
+    shingle.
     """
     group = Window.partitionBy("shingle")
     shared = (
@@ -95,9 +96,10 @@ def _profiles(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
         .filter("lo < hi")
     )
     rarity = F.floor(F.log2("df")).cast("long")
-    profiles = shared.select("set_key", "n", (F.shiftleft(rarity, SHINGLE_BITS) + F.col("shingle")).alias("code")).groupBy("set_key").agg(
-        F.max("n").alias("n"), F.sort_array(F.collect_set("code")).alias("shared")
-    )
+    sizes = sets.filter("set_key IS NOT NULL").groupBy("set_key").agg(F.max("n_shingles").alias("n"))
+    profiles = shared.select("set_key", (F.shiftleft(rarity, SHINGLE_BITS) + F.col("shingle")).alias("code")).groupBy("set_key").agg(
+        F.sort_array(F.collect_set("code")).alias("shared")
+    ).join(sizes, "set_key")
     enough = F.ceil(F.col("n") * threshold.numerator / threshold.denominator)
     return profiles.filter(F.size("shared") >= enough).withColumn("own", F.col("n") - F.size("shared"))
 
@@ -163,7 +165,7 @@ def _in_mixed_company(prefix: DataFrame, links: DataFrame) -> DataFrame:
     return placed.join(main, "shingle")
 
 
-def similar_sets(docs: DataFrame, words: int = 5, threshold: Fraction = Fraction(3, 4)) -> DataFrame:
+def similar_sets(docs: DataFrame, sets: DataFrame, words: int = 5, threshold: Fraction = Fraction(3, 4)) -> DataFrame:
     """Groups of different shingle sets connected by similarities of at least ``threshold``.
 
     Returns ``node`` (a ``set_key``) and ``component``.  Sets that share an early
@@ -174,7 +176,7 @@ def similar_sets(docs: DataFrame, words: int = 5, threshold: Fraction = Fraction
     distances to the leader allow it: one minus Jaccard similarity obeys the
     triangle inequality.
     """
-    profiles = cut_lineage(_profiles(docs, words, threshold))
+    profiles = cut_lineage(_profiles(docs, sets, words, threshold))
     early = F.expr("n") - F.ceil(F.col("n") * threshold.numerator / threshold.denominator) + 1 - F.col("own")
     prefix = cut_lineage(
         profiles.filter(early > 0)
@@ -228,7 +230,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: Fraction =
     null component_id.  Further columns are ignored.
     """
     sets = cut_lineage(shingle_sets(docs, words))
-    groups = similar_sets(docs, words, threshold).withColumnRenamed("node", "set_key")
+    groups = similar_sets(docs, sets, words, threshold).withColumnRenamed("node", "set_key")
     classes = (
         sets.filter("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("least"))
         .join(groups, "set_key", "left")

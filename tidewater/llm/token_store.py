@@ -42,11 +42,19 @@ def _frames(texts: list[bytes | None], definition: str, end_id: int) -> list[byt
 
 
 def _train_dictionary(docs: DataFrame, definition: str, end_id: int) -> bytes:
-    """A dictionary from a fixed number of documents, chosen by hash, so that reruns agree."""
+    """A dictionary from a fixed number of documents, chosen by hash, so that reruns agree.
+
+    Of a long text it sees a part at a hashed position.  Only keys of documents are
+    sorted; the driver gets no more than the sampled parts.  The ids of very small
+    corpora serve as the dictionary themselves; this only changes the size of files.
+    """
     import zstandard
 
-    sample = docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
-    rows = sample.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE_DOCUMENTS).collect()
+    keyed = docs.select("text", F.xxhash64("doc_id", "text").alias("key"))
+    chosen = keyed.select("key").distinct().orderBy("key").limit(SAMPLE_DOCUMENTS)
+    start = F.pmod("key", F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1) + 1
+    part = F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARACTERS))
+    rows = keyed.join(F.broadcast(chosen), "key").groupBy("key").agg(F.first(part).alias("text")).orderBy("key").collect()
     samples = _frames([(r.text or "").encode() for r in rows], definition, end_id)
     joined = b"".join(samples)
     if len(joined) < 20 * DICTIONARY_BYTES:
