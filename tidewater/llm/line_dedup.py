@@ -25,9 +25,7 @@ MAX_EDITS = 5
 SHORTEST_NEAR = 20
 # Longer segments tell lines apart no better.
 LONGEST_SEGMENT = 32
-# Documents are sorted into this many groups to find those whose lines must be read again.
-GROUPS = 1 << 18
-# Codes of segments are looked up in a bitmap of so many words of 64 bits.
+# Codes of segments and lines are looked up in a bitmap of so many words of 64 bits.
 BITMAP_WORDS = 1 << 21
 # Bits of a line's sketch that one edit can change: it takes away two pairs of characters and adds two.
 BITS_PER_EDIT = 4
@@ -78,23 +76,6 @@ def _join_documents(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     return docs.join(found, same, how).drop("_doc_id", "_text_key")
 
 
-def _line_texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add ``line`` to rows with a ``line_key`` and an ``origin``.
-
-    Only documents of the groups that hold such a line are moved; the list of
-    groups has at most ``GROUPS`` rows.
-    """
-    wanted = lines.groupBy("origin.doc_id", "origin.text_key").agg(F.collect_list(F.struct("line_key", "origin")).alias("found"))
-    group = F.pmod("text_key", F.lit(GROUPS)).alias("group")
-    groups = lines.select(F.pmod("origin.text_key", F.lit(GROUPS)).alias("group")).distinct()
-    some = _with_text_key(docs.select("doc_id", "text")).withColumn("group", group).join(F.broadcast(groups), "group", "left_semi")
-    return (
-        _join_documents(some, wanted, "inner")
-        .select(F.explode("found").alias("f"), F.split("text", "\n").alias("lines"))
-        .select("f.line_key", "f.origin", F.get("lines", F.col("f.origin.line_no")).alias("line"))
-    )
-
-
 def _shared_codes(codes: DataFrame) -> DataFrame:
     """Codes that different lines have, one of them as its own.
 
@@ -105,13 +86,16 @@ def _shared_codes(codes: DataFrame) -> DataFrame:
     return cut_lineage(ends.filter("own AND a != b").select("code"))
 
 
-def _only_shared(codes: DataFrame, shared: DataFrame) -> DataFrame:
-    """Rows of ``codes`` with a shared code.  A bitmap of limited size keeps most others from moving."""
-    word = F.pmod(F.shiftright("code", 6), F.lit(BITMAP_WORDS)).alias("word")
-    bit = F.expr("shiftleft(1L, cast(code & 63 AS int))")
-    bitmap = shared.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    some = codes.withColumn("word", word).join(F.broadcast(bitmap), "word").filter(F.col("bits").bitwiseAND(bit) != 0)
-    return some.groupBy("code", "line_key").agg(F.max("own").alias("own")).join(shared, "code")
+def _mostly_wanted(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Drop most rows whose ``column``, a hash, isn't in ``wanted``, by a bitmap of limited size.
+
+    This keeps them from being moved; a join must follow.
+    """
+    word = F.pmod(F.shiftright(column, 6), F.lit(BITMAP_WORDS)).alias("word")
+    bit = F.expr(f"shiftleft(1L, cast({column} & 63 AS int))")
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    some = rows.withColumn("word", word).join(F.broadcast(bitmap), "word")
+    return some.filter(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
 
 
 def sketch(line: str) -> Column:
@@ -121,7 +105,7 @@ def sketch(line: str) -> Column:
     return F.aggregate(pairs, F.lit(0).cast("long"), lambda bits, pair: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), pair.bitwiseAND(63))))
 
 
-def _near_lines(placed: DataFrame, lines: DataFrame, docs: DataFrame, edits: int | None, shortest: int) -> DataFrame:
+def _near_lines(placed: DataFrame, edits: int | None, shortest: int) -> DataFrame:
     """Of the different lines, the ``origin`` of each that has an earlier one within ``edits``.
 
     A line only has to find one earlier line, so groups of like lines give a row
@@ -130,9 +114,13 @@ def _near_lines(placed: DataFrame, lines: DataFrame, docs: DataFrame, edits: int
     most = MAX_EDITS if edits is None else edits
     # Codes are made again rather than kept; few of them are shared.
     codes = segment_codes(placed.select("line_key", "line"), edits, shortest)
-    met = cut_lineage(_only_shared(codes, _shared_codes(codes)))
-    texts = _line_texts(lines.join(met.select("line_key").distinct(), "line_key").select("line_key", "origin"), docs)
-    texts = cut_lineage(texts.withColumn("sketch", sketch("line")))
+    shared = _shared_codes(codes)
+    some = _mostly_wanted(codes, "code", shared)
+    met = cut_lineage(some.groupBy("code", "line_key").agg(F.max("own").alias("own")).join(shared, "code"))
+    # Each wanted line moves once for all its copies in a task.
+    wanted = cut_lineage(met.select("line_key").distinct())
+    found = _mostly_wanted(placed, "line_key", wanted).groupBy("line_key").agg(F.min("origin").alias("origin"), F.any_value("line").alias("line"))
+    texts = cut_lineage(found.join(wanted, "line_key").withColumn("sketch", sketch("line")))
     sides = met.join(texts, "line_key")
     late, early = sides.alias("late"), sides.alias("early")
     shorter = F.least(F.length("late.line"), F.length("early.line"))
@@ -168,7 +156,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int | None = None, shortest: int
     repeated = lines.filter("places > 1").select("line_key", F.col("origin").alias("first"))
     copies = placed.select("line_key", "origin").join(repeated, "line_key").filter("origin != first").select("origin")
     removed = (
-        copies.union(_near_lines(placed, lines, docs, edits, shortest))
+        copies.union(_near_lines(placed, edits, shortest))
         .groupBy("origin.doc_id", "origin.text_key").agg(F.collect_set("origin.line_no").alias("removed"))
     )
     # A column of its own, so that a text is split once and not for every line.
