@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import re
 
-from tidewater.llm.personal_data import find_personal_data
+import pytest
+
+from tidewater.llm import personal_data
+from tidewater.llm.personal_data import find_personal_data, trusted_contexts
 
 SCHEMA = "doc_id long, text string, base string"
 FORMS = {
@@ -75,5 +78,53 @@ def test_contexts_reach_over_earlier_identifiers(spark):
     assert found == {20: [("email", "bob9(at)example.org")], 26: [("email", "eve@localhost")]}
 
 
+def test_random_strings_are_secrets_in_trusted_contexts(spark):
+    # Random strings made for the test.
+    rng = random.Random(8)
+    keys = ["a1" + "".join(rng.choices("0123456789abcdef", k=38)) for _ in range(30)]
+    texts = [f'const token = "{k}"; // line {i}' for i, k in enumerate(keys[:12])] + ['const token = "short-7"; // line 5']
+    texts += [f"see commit {k} for details" for k in keys[12:22]] + [f"unlike {w} {keys[22]} once" for w in "ab"]
+    got = {r.doc_id: r for r in find_personal_data(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)).collect()}
+    assert {i: [(s.kind, s.rank, s.value) for s in r.added] for i, r in got.items() if r.added} == {
+        i: [("secret", 4, v)] for i, v in enumerate([*keys[:12], "short-7"])
+    }
+    assert not any(r.base for r in got.values())
+
+
+def scored_in_turn(mentions):
+    """Trusted pairs by plain loops over contexts and instances."""
+    edges = {}
+    for context, value, kind in mentions:
+        edges.setdefault(context, {}).setdefault(value, set()).add(kind)
+    seeds = {(v, max(filter(None, kinds))): 1.0 for group in edges.values() for v, kinds in group.items() if any(kinds)}
+    worth = seeds
+    for _ in range(personal_data.ROUNDS):
+        scores = {}
+        for context, group in edges.items():
+            for kind in ("email", "phone"):
+                known = [worth[v, kind] for v in group if (v, kind) in worth]
+                if len(known) >= personal_data.TRUSTED_INSTANCES and sum(known) / len(group) >= personal_data.TRUSTED_SCORE:
+                    scores[context, kind] = sum(known) / len(group)
+        worth = dict(seeds)
+        for (context, kind), score in scores.items():
+            for v in edges[context]:
+                worth[v, kind] = max(worth.get((v, kind), 0), score)
+    return set(scores)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_scores_equal_plain_loops(spark, seed):
+    rng = random.Random(seed)
+    mentions = []
+    for c in range(40):
+        for v in rng.sample(range(60), rng.randint(3, 30)):
+            # Low numbers are mostly emails, so that their contexts can spread trust to each other.
+            v = v % 25 if c % 2 else v
+            mentions.append((f"c{c}", f"v{v}", "email" if v < 22 and v % 11 else "phone" if v > 50 else None))
+    got = trusted_contexts(spark.createDataFrame(mentions, "context string, value string, kind string")).collect()
+    expected = scored_in_turn(mentions)
+    assert expected and {(r.context, r.kind) for r in got} == expected
+
+
 def test_no_documents(spark):
     assert find_personal_data(spark.createDataFrame([], SCHEMA)).count() == 0

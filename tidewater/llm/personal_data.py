@@ -1,7 +1,8 @@
 """Personal data in texts: exact patterns, extended by contexts learned from what they find.
 
 Emails, IP addresses, payment cards and phone numbers are found by their form.
-These seeds stand in contexts, the two words before them, where earlier
+Long random strings are seeds too, of the kind ``secret``, but count only where
+their context is trusted.  The seeds stand in contexts, the two words before them, where earlier
 identifiers count as equal.  Contexts in which
 nearly every identifier-like word is a seed, or has become one, are trusted,
 and further identifier-like words in them count as personal data of that kind.
@@ -16,6 +17,8 @@ from tidewater.session import cut_lineage, read_table
 
 # In the order in which spans with one start are listed.
 KINDS = ("email", "ip", "card", "phone")
+# A kind that only contexts confirm; it comes after the others.
+SECRET = "secret"
 # Each pattern can start a match only where a run of its first characters begins
 # or the last match ended, and gives nothing back, so long runs cost linear time.
 PATTERNS = {
@@ -32,6 +35,11 @@ MENTION = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 CONTEXT = r"(\S+\s+\S+)\s+\z"
 CONTEXT_CHARACTERS = 100
 
+# Words that may be keys or tokens: long runs of hexadecimal or base64 characters.
+SECRET_FORM = r"\A(?=[^0-9]*+[0-9])(?=[^A-Za-z]*+[A-Za-z])[A-Za-z0-9+/_]{32,}+={0,2}\z"
+# What such strings are called where they identify content and protect nothing.
+DIGEST_NAMES = ("checksum", "commit", "digest", "etag", "fingerprint", "hash", "integrity", "md5", "revision", "sha1", "sha256", "sha512")
+
 ROUNDS = 3
 # A context is trusted with this score and this many different instances.
 TRUSTED_SCORE = 0.9
@@ -161,9 +169,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     seed = F.get(F.filter("base", lambda s: s["start"] == F.col("m.start")), F.lit(0))
     # A seed can have several words; as an instance it counts whole.
     whole = [F.coalesce(seed[c], F.col(f"m.{c}")).alias(c) for c in ("end", "value")]
-    judged = mention.select("row", "m.start", *whole, "m.context", seed["kind"].alias("kind"), (F.size(met) > 0).alias("known"))
+    secret = (F.size(met) == 0) & F.col("m.value").rlike(SECRET_FORM) & ~F.col("m.context").rlike("|".join(DIGEST_NAMES))
+    kind = F.coalesce(seed["kind"], F.when(secret, SECRET))
+    judged = mention.select("row", "m.start", *whole, "m.context", kind.alias("kind"), (F.size(met) > 0).alias("known"))
     trusted = trusted_contexts(judged.filter("kind IS NOT NULL OR NOT known").select("context", "value", "kind"))
-    order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("t.kind")).cast("int") - 1
+    order = F.array_position(F.array(*map(F.lit, (*KINDS, SECRET))), F.col("t.kind")).cast("int") - 1
     added = (
         judged.filter("NOT known").drop("kind").alias("j").join(trusted.alias("t"), "context")
         .groupBy("row").agg(F.array_sort(F.collect_set(
