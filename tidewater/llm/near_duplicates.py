@@ -2,9 +2,8 @@
 
 The shingles of all documents have one global order, rare ones first.  Two
 similar sets must share one of the first shingles of that order, which gives
-candidate pairs.  To verify a pair, the range of all shingles is cut into
-fragments; the overlap is counted in each fragment separately and the counts
-are summed per pair.
+candidate pairs.  To verify a pair, this order is cut into fragments; the
+overlap is counted in each fragment separately and the counts are summed per pair.
 """
 
 from __future__ import annotations
@@ -23,7 +22,8 @@ from tidewater.session import cut_lineage, read_table
 
 # Shingle codes have this many bits, so that a rarity class fits above them in one long.
 SHINGLE_BITS = 56
-FRAGMENT_BITS = 1
+# The rarity classes (frequencies from 2, 4, 8, ... on) at which fragments of the order begin.
+FRAGMENTS = (1, 2, 4, 8)
 # Longs in the parity sketch of a set.
 SKETCH = 16
 
@@ -107,21 +107,16 @@ def _profiles(docs: DataFrame, sets: DataFrame, words: int, threshold: Fraction)
 def _similarities(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """The pairs (a, b) with their overlap ``common`` and size of their union ``total``.
 
-    Every profile is cut into fragments of the range of shingle codes.  Overlaps
-    are counted fragment by fragment and summed per pair.
+    Every profile is cut where the rarity of its shingles passes a border of
+    ``FRAGMENTS``.  Overlaps are counted fragment by fragment and summed per pair.
     """
-    first_bit = SHINGLE_BITS - FRAGMENT_BITS
-    last = (1 << FRAGMENT_BITS) - 1
-    fragments = profiles.select(
-        "set_key",
-        "n",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(last)),
-                lambda i: F.filter("shared", lambda s: F.shiftright(s, first_bit).bitwiseAND(last) == i),
-            )
-        ).alias("fragment", "part"),
-    ).filter(F.size("part") > 0)
+    borders = [c << SHINGLE_BITS for c in FRAGMENTS] + [1 << 63]
+
+    def between(first: int, end: int) -> Column:
+        return F.filter("shared", lambda s: s.between(first, end - 1))
+
+    parts = [between(first, end) for first, end in zip(borders, borders[1:])]
+    fragments = profiles.select("set_key", "n", F.posexplode(F.array(*parts)).alias("fragment", "part")).filter(F.size("part") > 0)
     left = fragments.select(F.col("set_key").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("part").alias("part_a"))
     right = fragments.select(F.col("set_key").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("part").alias("part_b"))
     return (
