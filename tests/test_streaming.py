@@ -13,6 +13,7 @@ from tidewater.plans import text as text_jobs
 from tidewater.plans import trades as trade_jobs
 from tidewater.sources import ride_log
 from tidewater.streaming import jobs
+from tidewater.streaming.snapshots import previous_snapshot
 
 DRAIN = {"availableNow": True}
 
@@ -126,7 +127,7 @@ def test_customer_snapshot_upsert_equals_rebuild(spark, data_root, scratch_dir):
     source = stream_folder(spark, versions, scratch_dir, "arrival_time", 4)
     root, ck = os.path.join(scratch_dir, "snapshot"), os.path.join(scratch_dir, "ck")
     jobs.start_customer_snapshot(spark, source, root, ck, DRAIN, max_files_per_trigger=1).awaitTermination()
-    got = jobs.previous_snapshot(spark, root)
+    got = previous_snapshot(spark, root)
     expected = trade_jobs.customer_snapshot_upsert(spark, f"{data_root}/sf0.001")
     assert sorted(map(tuple, got.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
 

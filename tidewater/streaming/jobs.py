@@ -26,6 +26,7 @@ from tidewater.operators import telemetry
 from tidewater.operators import text as text_ops
 from tidewater.sources import car_log, ride_log
 from tidewater.sinks import topics
+from tidewater.streaming.snapshots import merge_batch
 
 RIDE_SCHEMA = (
     "ride_id bigint, is_start boolean, start_time timestamp, end_time timestamp, start_lon float, "
@@ -79,7 +80,7 @@ def start_popular_places_from_topic(
 ) -> StreamingQuery:
     """Popular places over ride messages of a topic read from the earliest offset, with no box test.
 
-    Unparsable messages are skipped here; ``ride_log.quarantine`` lists them.
+    Unparsable messages are skipped here; ``start_ride_topic_quarantine`` keeps them.
     By default a micro-batch runs every second, so offsets, window state and
     the watermark are committed to the checkpoint once a second.
     """
@@ -90,12 +91,29 @@ def start_popular_places_from_topic(
     return _start(places, sink, checkpoint, "append", trigger or {"processingTime": "1 second"})
 
 
+def start_ride_topic_quarantine(
+    spark, topic: str, sink: str, checkpoint: str, servers: str | None = None, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append the topic's messages that hold no valid ride, with their position and the reason."""
+    messages = topics.read_topic(spark, topic, servers, starting="earliest")
+    # The parser hands on a line's id, here the whole message.
+    lines = messages.select(F.struct("position", "value").alias("line_id"), F.col("value").alias("line"))
+    rejected = ride_log.parse_ride_lines(lines).filter(F.col("error").isNotNull())
+    return _start(rejected.select("line_id.*", "error"), sink, checkpoint, "append", trigger)
+
+
 def start_ride_cleansing_to_topic(
     spark, source: str, topic: str, checkpoint: str, servers: str | None = None, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Publish cleansed rides as 9-field text messages with no key."""
-    rides = ride_ops.cleanse_rides(read_table_stream(spark, source, RIDE_SCHEMA))
-    messages = rides.select(F.lit(None).cast("binary").alias("key"), ride_log.format_ride_lines(rides).alias("value"))
+    """Publish cleansed rides as 9-field text messages with no key.
+
+    After a stop, a broker can hold the last batch twice; ``topics.read_topic_once``
+    tells by the messages' origin.  A folder never holds a batch twice.
+    """
+    events = read_table_stream(spark, source, RIDE_SCHEMA).withColumn("position", topics.row_position())
+    rides = ride_ops.cleanse_rides(events)
+    value = ride_log.format_ride_lines(rides).alias("value")
+    messages = topics.with_origin(rides.select(F.lit(None).cast("binary").alias("key"), value, "position"))
     writer = messages.writeStream.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
@@ -109,11 +127,12 @@ def start_topic_relay(
 ) -> StreamingQuery:
     """Republish every message of one topic unchanged, with a null key, to another.
 
-    The checkpoint stores the consumed offsets together with the committed
-    output, so a restart continues exactly where the last batch ended.
+    The checkpoint stores the consumed offsets, so a restart continues with the
+    first batch that was not committed.  A broker may then hold this batch twice;
+    ``topics.read_topic_once`` tells by the messages' origin.
     """
     messages = topics.read_topic(spark, source_topic, servers, starting="earliest")
-    relayed = messages.select(F.lit(None).cast("binary").alias("key"), F.col("value"))
+    relayed = topics.with_origin(messages.withColumn("key", F.lit(None).cast("binary")))
     writer = relayed.writeStream.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
@@ -177,12 +196,21 @@ def start_resumable_ride_ingest(
 
 
 def start_integer_lines_export(spark, source: str, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Write one text line per integer-valued input line (a text folder), skipping the rest."""
+    """Write one text line per integer-valued input line (a text folder).
+
+    ``start_integer_lines_quarantine`` keeps the other lines.
+    """
     lines = read_table_stream(spark, source, LINE_SCHEMA)
     values = text_ops.integer_lines(lines).select(F.col("text").alias("value"))
     return _start(values, sink, checkpoint, "append", trigger, fmt="text")
 
 
+def start_integer_lines_quarantine(spark, source: str, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the lines that ``start_integer_lines_export`` leaves out, with the reason."""
+    lines = read_table_stream(spark, source, LINE_SCHEMA)
+    return _start(text_ops.rejected_integer_lines(lines), sink, checkpoint, "append", trigger)
+
+
 VERSION_SCHEMA = (
     "version_id bigint, event_time timestamp, customer_id bigint, customer_info string, arrival_time timestamp"
 )
@@ -192,22 +220,16 @@ def start_customer_snapshot(
     spark, source: str, snapshot_root: str, checkpoint: str, trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Upsert arriving customer versions into a snapshot table, one snapshot version per batch.
+    """Upsert arriving customer versions into the table that ``snapshots.previous_snapshot`` reads.
 
-    Batch ``n`` reads the newest snapshot version below ``n``, merges its
-    versions (newest event time, then highest version id, per customer) and
-    appends ``version=n``.  A replayed batch appends the same rows again, which
-    the reader collapses; merging is order-free, so the result equals a full
-    rebuild.
+    Per customer the newest event time wins, then the highest version id.  A batch
+    rewrites only the buckets of its customers.  Merging is order-free and a
+    replayed batch changes nothing, so the result equals a full rebuild.
     """
-    from tidewater.operators.temporal import latest_versions, merge_versions
-
     versions = read_table_stream(spark, source, VERSION_SCHEMA, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = previous_snapshot(batch.sparkSession, snapshot_root, batch_id)
-        merged = latest_versions(batch) if previous is None else merge_versions(previous, batch)
-        merged.write.mode("append").parquet(os.path.join(snapshot_root, f"version={batch_id}"))
+        merge_batch(batch, batch_id, snapshot_root)
 
     writer = versions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     if trigger:
@@ -215,24 +237,6 @@ def start_customer_snapshot(
     return writer.start()
 
 
-def previous_snapshot(spark: SparkSession, snapshot_root: str, before: int | None = None) -> DataFrame | None:
-    """The newest snapshot version (below ``before`` when given), or None when there is none."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        all_versions = spark.read.parquet(snapshot_root)
-    except AnalysisException:
-        return None
-    if before is not None:
-        all_versions = all_versions.filter(F.col("version") < before)
-    newest = all_versions.agg(F.max("version")).first()[0]
-    if newest is None:
-        return None
-    from tidewater.operators.temporal import latest_versions
-
-    return latest_versions(all_versions.filter(F.col("version") == newest).drop("version"))
-
-
 def start_popular_places_to_index(
     spark, source: str, transport_factory, checkpoint: str, trigger: dict | None = None, batch_size: int = 10
 ) -> StreamingQuery:
