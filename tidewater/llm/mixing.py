@@ -65,7 +65,7 @@ def balance_rates(targets: DataFrame, steps: int = NEWTON_STEPS) -> DataFrame:
     known to hold the solution halves that range instead.  A source without
     words or target has rate 0, one with a target at its limit has the limit.
     """
-    share = F.col("source_size") / F.col("target")
+    share = F.try_divide("source_size", "target")
     start = F.struct(
         F.least(-F.log(share), F.lit(0.0)).alias("low"),
         F.when(share < 1, F.lit(log(MOST_COPIES))).otherwise(0.0).alias("high"),
@@ -93,16 +93,18 @@ def balance_rates(targets: DataFrame, steps: int = NEWTON_STEPS) -> DataFrame:
         # As an array's only element, the sums are computed once and not for each use.
         return F.transform(F.array(sums), lambda s: narrow(state, s))[0]
 
-    tilt = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda state: state["tilt"])
     full = F.col("target") >= F.col("source_size") * MOST_COPIES * (1 - 1e-12)
-
     some = (F.col("source_size") > 0) & (F.col("target") > 0)
 
-    def rated(band: Column) -> Column:
-        rate = F.when(~some, 0.0).when(full, float(MOST_COPIES)).otherwise(_tilted(F.col("tilt"), band))
+    def rated(band: Column, tilt: Column) -> Column:
+        rate = F.when(~some, 0.0).when(full, float(MOST_COPIES)).otherwise(_tilted(tilt, band))
         return F.struct(band["band"].alias("band"), band["n"].alias("n"), _mean(band).alias("mean"), rate.alias("rate"))
 
-    return targets.withColumn("tilt", F.when(some, tilt)).withColumn("bands", F.transform("bands", rated))
+    def finish(state: Column) -> Column:
+        return F.struct(F.when(some, state["tilt"]).alias("tilt"), F.transform("bands", lambda b: rated(b, state["tilt"])).alias("bands"))
+
+    solved = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, finish)
+    return targets.select(*(c for c in targets.columns if c != "bands"), F.inline(F.array(solved)))
 
 
 def _rounded(bands: Column) -> Column:
