@@ -60,6 +60,17 @@ def test_neighbours_equal_all_pairs(spark, rows, usable, monkeypatch):
     assert len(hits) >= 0.9 * len(expected)
 
 
+def test_many_queries_move_to_few_shards(spark, usable, monkeypatch):
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in usable.items()], SCHEMA)
+    expected = nearest.nearest_vectors(frame, frame).orderBy("query_id", "rank").collect()
+    monkeypatch.setattr(nearest, "SHARD", 10)
+    monkeypatch.setattr(nearest, "QUERY_VALUES", 300 * 16)
+    monkeypatch.setattr(nearest, "LEAF", 20)
+    monkeypatch.setattr(nearest, "PAIRS_AT_ONCE", 50)
+    assert nearest.in_tiles(frame, frame).count() == 6 * len(usable)  # three groups meet three shards
+    assert nearest.nearest_vectors(frame, frame).orderBy("query_id", "rank").collect() == expected
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert similar.similar_vectors(empty).count() == 0

@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def comparable_rows(embeddings: DataFrame) -> DataFrame:
+    """The rows with a ``vec_id`` and a vector that isn't null or zero and has no null or non-finite components."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return embeddings.filter(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+
+
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """One row per ``vec_id`` with ``dim`` and ``embedding``, without vectors that can't be compared.
+    """One row per ``vec_id`` of the ``comparable_rows``, with ``dim`` and ``embedding``.
 
-    Left out are null and zero vectors and those with null or non-finite
-    components.  Of rows with one vec_id, the largest vector counts.
+    Of rows with one vec_id, the largest vector counts.
     """
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (
-        embeddings.filter(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-        .groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+        comparable_rows(embeddings).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
         .select("vec_id", F.size("embedding").alias("dim"), "embedding")
     )
 
