@@ -49,6 +49,8 @@ class WordEncoder:
         self.ids: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
         self.size = 0
+        written = np.arange(max(self.tokenizer.get_vocab().values(), default=0) + 1, dtype="<u4").tobytes()
+        self.written_ids = [written[i : i + 4] for i in range(0, len(written), 4)]
 
     def _remember(self, word: bytes, ids: bytes) -> bytes:
         self.ids[word] = ids
@@ -57,32 +59,41 @@ class WordEncoder:
 
     def _learn(self, words: set[bytes]) -> None:
         """Encode new words, each run of letters once; plain letters need only the tokenizer's merge rules."""
-        known, merge, whole, joined = self.ids, self.tokenizer.model.tokenize, set(), []
+        known, older, remember, whole, joined = self.ids, self.older, self._remember, set(), []
+        merge, written_ids = self.tokenizer.model.tokenize, self.written_ids
         for word in words:
-            if word in self.older:
-                self._remember(word, self.older[word])
+            if word in older:
+                remember(word, older[word])
                 continue
             stem = word.rstrip(b".,;:!?")
             tail = word[len(stem) :]
+            if tail and tail not in known:
+                whole.add(word)
+                continue
+            if stem.isalpha():  # of bytes, this takes A-Z and a-z only
+                small = stem.lower()
+                ids = known.get(small) or remember(small, b"".join([written_ids[token.id] for token in merge(small.decode())]))
+                if small != word:
+                    remember(word, ids + known[tail] if tail else ids)
+                continue
             letters = stem.decode()
-            if tail and tail not in known or not letters.isalpha():
+            if not letters.isalpha():
                 whole.add(word)
                 continue
-            if stem.isascii() or max(letters) <= LAST_PLAIN_LETTER and DOTTED_I not in letters:
-                letters = letters.lower()
-                stem = letters.encode()
+            if max(letters) <= LAST_PLAIN_LETTER and DOTTED_I not in letters:
+                stem = letters.lower().encode()
                 if stem not in known:
-                    written = letters if stem.isascii() else stem.decode("latin-1").translate(BYTE_LETTERS)
-                    self._remember(stem, array("I", [token.id for token in merge(written)]).tobytes())
+                    written = stem.decode("latin-1").translate(BYTE_LETTERS)
+                    remember(stem, b"".join([written_ids[token.id] for token in merge(written)]))
             elif stem not in known:
                 whole.add(stem)
             if stem != word:
                 joined.append((word, stem, tail))
         rest = list(whole)
         for word, item in zip(rest, self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)):
-            self._remember(word, array("I", item.ids).tobytes())
+            remember(word, array("I", item.ids).tobytes())
         for word, stem, tail in joined:
-            self._remember(word, known[stem] + known[tail] if tail else known[stem])
+            remember(word, known[stem] + known[tail] if tail else known[stem])
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
@@ -91,12 +102,9 @@ class WordEncoder:
         if not self.ids:
             self.ids = {mark.encode(): np.array(self.tokenizer.encode(mark, add_special_tokens=False).ids, "<u4").tobytes() for mark in ".,;:!?"}
         split = [(text or b"").split() for text in texts]
-        found = [list(map(self.ids.get, words)) for words in split]
-        new = {word for words, ids in zip(split, found) if None in ids for word, known in zip(words, ids) if known is None}
-        if new:
+        if new := set().union(*split).difference(self.ids):
             self._learn(new)
-            found = [list(map(self.ids.get, words)) if None in ids else ids for words, ids in zip(split, found)]
-        return list(map(b"".join, found))
+        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
 
     def sentence_ends(self) -> np.ndarray:
         """For every id whether it is a mark that ends sentences."""
