@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tidewater.llm.line_dedup import drop_repeated_lines
+from tidewater.llm.line_dedup import drop_repeated_lines, segment_codes, window_places
 
 SCHEMA = "doc_id long, text string, n_lines string"
 
@@ -116,3 +116,17 @@ def test_columns_named_like_those_inside(spark):
     docs = spark.createDataFrame([(1, "a\nb", *names), (2, "b", *names)], ["doc_id", "text", *names])
     got = drop_repeated_lines(docs).orderBy("doc_id").collect()
     assert [(r.text, r.removed, r["_lines"], r.n_lines, r.n_removed) for r in got] == [("a\nb", "removed", "_lines", 2, 0), ("", "removed", "_lines", 1, 1)]
+
+
+def test_places_of_windows_meet_after_any_move():
+    for move in range(12):
+        places = window_places(move)
+        assert {abs(a - b) for a in places for b in places} >= set(range(move + 1))
+
+
+def test_long_lines_have_few_codes(spark):
+    rng = random.Random(4)
+    lines = [(i, "".join(rng.choice("abcdefgh ") for _ in range(100 + 9 * i))) for i in range(60)]
+    codes = segment_codes(spark.createDataFrame(lines, "line_key long, line string"), None, 20)
+    # 12 windows, and again for the few lines that are also cut like shorter ones.
+    assert codes.count() <= 14 * len(lines)

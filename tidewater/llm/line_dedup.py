@@ -3,15 +3,18 @@
 Of two lines within k edits of each other, the first half or the last half has
 at most k / 2 edits.  Cut into one segment more than that, one of them is whole
 and has moved by no more places than there are segments between it and the
-line's end.  So each line is indexed by the segments at its two ends and probes
-those of lines up to k characters shorter at the few places where they can lie.
-Of those that meet there, only pairs with like sketches are compared in full.
-Lines with a common opening or ending, such as log entries, all meet, but their
-sketches differ.
+line's end.  Each line is indexed by a few windows in the segments at its two
+ends.  Their places are chosen so that any such move puts a window of one line
+onto a window of the other.
+Of the lines that meet there, only those with like lengths and sketches are
+compared in full.  Lines with a common opening or ending, such as log entries,
+all meet, but their sketches differ.
 """
 
 from __future__ import annotations
 
+from math import ceil, isqrt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,8 @@ MAX_EDITS = 5
 SHORTEST_NEAR = 20
 # Longer segments tell lines apart no better.
 LONGEST_SEGMENT = 32
+# Lines that meet are compared with those in the same or the next band of so many lengths.
+LENGTH_BAND = 16
 # Codes of segments and lines are looked up in a bitmap of so many words of 64 bits.
 BITMAP_WORDS = 1 << 21
 # Bits of a line's sketch that one edit can change: it takes away two pairs of characters and adds two.
@@ -36,17 +41,27 @@ def allowed_edits(length: Column, edits: int | None) -> Column:
     return F.least(F.floor(length / EDIT_SPACING).cast("int"), F.lit(MAX_EDITS)) if edits is None else F.lit(edits)
 
 
+def window_places(move: int) -> list[int]:
+    """Places of which two are ``d`` apart, for every ``d`` up to ``move``."""
+    step = max(1, isqrt(move))
+    return [*range(step), *range(step, move + step, step)]
+
+
 def segment_codes(lines: DataFrame, edits: int | None, shortest: int) -> DataFrame:
-    """Codes of each line's own segments, and of the places where a shorter line's segments can lie in it.
+    """Codes of the windows in the segments at each line's ends; lines within ``edits`` share one.
 
-    ``lines`` has ``line_key`` and ``line``; returns ``line_key``, ``code`` and
-    ``own``.  Lines of like length are cut alike, so a line probes for its own
-    range of lengths and, near its lower end, for the one below.
+    ``lines`` has ``line_key`` and ``line``; returns ``line_key`` and ``code``.
+    Lines of like length are cut alike.  A line near the lower end of its range of
+    lengths is also cut like those of the range below.  Lines long enough for the
+    longest segments are one range.
     """
     most = MAX_EDITS if edits is None else edits
     width = max(EDIT_SPACING, most)
+    long = ceil(max(2 * (most // 2 + 1) * LONGEST_SEGMENT, EDIT_SPACING * MAX_EDITS) / width)
     length = F.length("line")
-    ranges = F.array_distinct(F.array(*(F.floor(n / width).cast("int") for n in (length, length - allowed_edits(length, edits)))))
+    ranges = F.array_distinct(
+        F.array(*(F.least(F.floor(n / width).cast("int"), F.lit(long)) for n in (length, length - allowed_edits(length, edits))))
+    )
     least = F.greatest(F.col("lengths") * width, F.lit(shortest))
     cut = (
         lines.filter(length >= shortest)
@@ -54,14 +69,21 @@ def segment_codes(lines: DataFrame, edits: int | None, shortest: int) -> DataFra
         .withColumn("parts", F.floor(allowed_edits(least, edits) / 2).cast("int") + 1)
         .withColumn("size", F.least(F.floor(least / (F.col("parts") * 2)).cast("int"), F.lit(LONGEST_SEGMENT)))
     )
-    size, codes = F.col("size"), []
+    # The ends are taken first, so that windows aren't looked for through the whole line.
+    both = F.col("size") * F.col("parts")
+    ends = cut.select(
+        "line_key", "lengths", "parts", "size",
+        F.substring("line", F.lit(1), both).alias("end0"), F.substring("line", F.col("length") - both + 1, both).alias("end1"),
+    )
+    codes = []
     for i in range(most // 2 + 1):
-        for shift in range(-i, i + 1):
-            for end, start in enumerate((size * i + 1, F.col("length") - size * (i + 1) + 1)):
-                code = F.xxhash64(F.lit(2 * i + end), "lengths", F.substring("line", start + shift, size))
-                own = F.lit(not shift) & (F.col("lengths") == F.floor(F.col("length") / width))
-                codes.append(F.struct(F.when(F.col("parts") > i, code).alias("code"), own.alias("own")))
-    return cut.select("line_key", F.inline(F.array(*codes))).filter("code IS NOT NULL")
+        places = window_places(i)
+        size = F.greatest(F.col("size") - places[-1], F.lit(0))
+        for end, segment in enumerate((F.lit(i), F.col("parts") - i - 1)):
+            for place in places:
+                window = F.substring(f"end{end}", F.col("size") * segment + place + 1, size)
+                codes.append(F.when(F.col("parts") > i, F.xxhash64(F.lit(2 * i + end), "lengths", window)))
+    return ends.select("line_key", F.explode(F.array(*codes)).alias("code")).filter("code IS NOT NULL")
 
 
 def _with_text_key(docs: DataFrame) -> DataFrame:
@@ -77,25 +99,27 @@ def _join_documents(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
 
 
 def _shared_codes(codes: DataFrame) -> DataFrame:
-    """Codes that different lines have, one of them as its own.
+    """Codes that different lines have.
 
     Lines are told apart by 32 bits here, which takes two for one in four billion.
     """
     line = F.hash("line_key")
-    ends = codes.groupBy("code").agg(F.min(line).alias("a"), F.max(line).alias("b"), F.max("own").alias("own"))
-    return cut_lineage(ends.filter("own AND a != b").select("code"))
+    ends = codes.groupBy("code").agg(F.min(line).alias("a"), F.max(line).alias("b"))
+    return cut_lineage(ends.filter("a != b").select("code"))
 
 
-def _mostly_wanted(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """Drop most rows whose ``column``, a hash, isn't in ``wanted``, by a bitmap of limited size.
-
-    This keeps them from being moved; a join must follow.
-    """
+def _with_bits(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Add ``maybe``: false for most rows whose ``column``, a hash, isn't in ``wanted``, by a bitmap of limited size."""
     word = F.pmod(F.shiftright(column, 6), F.lit(BITMAP_WORDS)).alias("word")
     bit = F.expr(f"shiftleft(1L, cast({column} & 63 AS int))")
     bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    some = rows.withColumn("word", word).join(F.broadcast(bitmap), "word")
-    return some.filter(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
+    some = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    return some.withColumn("maybe", F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))).drop("word", "bits")
+
+
+def _mostly_wanted(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Drop most rows whose ``column`` isn't in ``wanted``.  This keeps them from being moved; a join must follow."""
+    return _with_bits(rows, column, wanted).filter("maybe").drop("maybe")
 
 
 def sketch(line: str) -> Column:
@@ -105,6 +129,30 @@ def sketch(line: str) -> Column:
     return F.aggregate(pairs, F.lit(0).cast("long"), lambda bits, pair: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), pair.bitwiseAND(63))))
 
 
+def distance_within(a: str, b: str, most: int) -> Column:
+    """Edits between the lines of ``a`` and ``b``, which have ``line`` and ``length``; -1 if more than ``most``.
+
+    Eighths of the shorter line that are equal at either end are left out first.
+    """
+    lines = [(F.col(f"{side}.line"), F.col(f"{side}.length")) for side in (a, b)]
+    shorter = F.least(*(length for _, length in lines))
+    eighth = F.floor(shorter / 8).cast("int")
+    head = tail = F.lit(0)
+    for i in range(1, 8):
+        size = eighth * i
+        x, y = (F.substring(line, F.lit(1), size) for line, _ in lines)
+        head = F.when(x == y, size).otherwise(head)
+        x, y = (F.substring(line, length - size + 1, size) for line, length in lines)
+        tail = F.when(x == y, size).otherwise(tail)
+
+    def between(ends: Column) -> Column:
+        skip = ends["head"]
+        left_out = skip + F.least(ends["tail"], shorter - skip)
+        return F.levenshtein(*(F.substring(line, skip + 1, length - left_out) for line, length in lines), most)
+
+    return F.transform(F.array(F.struct(head.alias("head"), tail.alias("tail"))), between)[0]
+
+
 def _near_lines(placed: DataFrame, edits: int | None, shortest: int) -> DataFrame:
     """Of the different lines, the ``origin`` of each that has an earlier one within ``edits``.
 
@@ -115,23 +163,31 @@ def _near_lines(placed: DataFrame, edits: int | None, shortest: int) -> DataFram
     # Codes are made again rather than kept; few of them are shared.
     codes = segment_codes(placed.select("line_key", "line"), edits, shortest)
     shared = _shared_codes(codes)
-    some = _mostly_wanted(codes, "code", shared)
-    met = cut_lineage(some.groupBy("code", "line_key").agg(F.max("own").alias("own")).join(shared, "code"))
+    met = _mostly_wanted(codes, "code", shared).distinct().join(shared, "code")
+    wanted = cut_lineage(met.groupBy("line_key").agg(F.collect_set("code").alias("codes")))
     # Each wanted line moves once for all its copies in a task.
-    wanted = cut_lineage(met.select("line_key").distinct())
     found = _mostly_wanted(placed, "line_key", wanted).groupBy("line_key").agg(F.min("origin").alias("origin"), F.any_value("line").alias("line"))
-    texts = cut_lineage(found.join(wanted, "line_key").withColumn("sketch", sketch("line")))
-    sides = met.join(texts, "line_key")
+    texts = cut_lineage(found.join(wanted, "line_key").withColumns({"sketch": sketch("line"), "length": F.length("line")}))
+
+    def alike(x: str, y: str) -> tuple[Column, Column]:
+        """Whether two lines can be near by length and sketch, and the edits allowed between them."""
+        allowed = allowed_edits(F.least(f"{x}.length", f"{y}.length"), edits)
+        close = F.bit_count(F.col(f"{x}.sketch").bitwiseXOR(F.col(f"{y}.sketch"))) <= BITS_PER_EDIT * allowed
+        return (F.col(f"{x}.code") == F.col(f"{y}.code")) & (F.abs(F.col(f"{x}.length") - F.col(f"{y}.length")) <= allowed) & close, allowed
+
+    # Lines look for others like them without their texts first.  Two lines count as met at the least code they share.
+    band = max(LENGTH_BAND, most)
+    marks = texts.select("line_key", "sketch", "length", "codes", F.explode("codes").alias("code"), F.floor(F.col("length") / band).alias("band"))
+    around = F.array_distinct(F.array(*(F.floor((F.col("length") + d) / band) for d in (-most, most))))
+    x, y = marks.withColumn("band", F.explode(around)).alias("x"), marks.alias("y")
+    least = F.array_min(F.array_intersect("x.codes", "y.codes")) == F.col("x.code")
+    meeting = alike("x", "y")[0] & (F.col("x.band") == F.col("y.band")) & (F.col("x.line_key") != F.col("y.line_key")) & least
+    sides = x.join(y, meeting, "left_semi").select("code", "line_key").distinct().join(texts.drop("codes"), "line_key")
     late, early = sides.alias("late"), sides.alias("early")
-    shorter = F.least(F.length("late.line"), F.length("early.line"))
-    distance = F.levenshtein(F.col("late.line"), F.col("early.line"), most)
-    earlier = (
-        (F.col("late.code") == F.col("early.code"))
-        & (F.col("late.own") | F.col("early.own"))
-        & (F.bit_count(F.col("late.sketch").bitwiseXOR(F.col("early.sketch"))) <= BITS_PER_EDIT * most)
-        & (F.col("early.origin") < F.col("late.origin"))
-        & distance.between(F.lit(0), allowed_edits(shorter, edits))
-    )
+    close, allowed = alike("late", "early")
+    # The distance of lines further apart is -1, which becomes the greatest number.
+    distance = distance_within("late", "early", most).bitwiseAND((1 << 31) - 1)
+    earlier = close & (F.col("early.origin") < F.col("late.origin")) & (distance <= allowed)
     return late.join(early, earlier, "left_semi").select("origin").distinct()
 
 
@@ -147,7 +203,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int | None = None, shortest: int
     and ``n_removed`` are added or replaced.  Null texts stay null and have no
     lines.  Rows equal in doc_id and text count as one document and stay alike.
     """
-    keyed = _with_text_key(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    others = F.struct(*(F.col(c) for c in docs.columns if c != "text"))
+    keyed = _with_text_key(docs.select(others.alias("row"), "doc_id", "text"))
     placed = keyed.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).filter(
         F.col("line").rlike("\\S")
     )
@@ -155,12 +212,17 @@ def drop_repeated_lines(docs: DataFrame, edits: int | None = None, shortest: int
     lines = cut_lineage(placed.groupBy("line_key").agg(F.min("origin").alias("origin"), F.count("*").alias("places")))
     repeated = lines.filter("places > 1").select("line_key", F.col("origin").alias("first"))
     copies = placed.select("line_key", "origin").join(repeated, "line_key").filter("origin != first").select("origin")
-    removed = (
+    removed = cut_lineage(
         copies.union(_near_lines(placed, edits, shortest))
         .groupBy("origin.doc_id", "origin.text_key").agg(F.collect_set("origin.line_no").alias("removed"))
     )
+    # Documents that keep all their lines stay where they are.
+    document = F.xxhash64("doc_id", "text_key").alias("document")
+    marked = _with_bits(keyed.select("*", document), "document", removed.select(document)).drop("document")
+    whole = marked.filter("NOT maybe").withColumn("removed", F.lit(None).cast("array<int>"))
+    found = _join_documents(marked.filter("maybe"), removed, "left").unionByName(whole)
     # A column of its own, so that a text is split once and not for every line.
-    found = _join_documents(keyed, removed, "left").withColumn("_lines", F.split("text", "\n"))
+    found = found.withColumn("_lines", F.split("text", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("removed"))
     left = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(left)
