@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from tidewater.llm import near_duplicates
 from tidewater.llm.near_duplicates import near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, set_key string, n int"
@@ -60,3 +61,20 @@ def test_no_documents_and_no_pairs(spark):
     rows = [(None, "a b c d e f", "", 1), (4, None, None, None)]
     got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(map(tuple, got), key=str) == [(4, 0, 4), (None, 2, None)]
+
+
+def test_sets_that_share_only_a_passage_are_given_up_halfway(spark, monkeypatch):
+    rng = random.Random(7)
+    passage = " ".join(f"p{i}" for i in range(40))
+    texts = [" ".join([passage, *(f"w{rng.randrange(10**6)}" for _ in range(200))]) for _ in range(20)]
+    rows = [(i, text) for i, text in enumerate([*texts, texts[0] + " end"])]
+    hopeful = []
+
+    def record(rows, column, wanted):
+        hopeful.append(wanted.count())
+        return rows
+
+    monkeypatch.setattr(near_duplicates, "mostly_wanted", record)
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert hopeful == [2]
+    assert {r.doc_id: r.component_id for r in got} == {**{i: i for i in range(20)}, 20: 0}

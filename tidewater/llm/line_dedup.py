@@ -18,6 +18,7 @@ from math import ceil, isqrt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.bitmaps import mostly_wanted, with_bits
 from tidewater.session import cut_lineage, read_table
 
 # A changed word in a long line is a repeat, a changed digit in a short one is not:
@@ -30,8 +31,6 @@ SHORTEST_NEAR = 20
 LONGEST_SEGMENT = 32
 # Lines that meet are compared with those in the same or the next band of so many lengths.
 LENGTH_BAND = 16
-# Codes of segments and lines are looked up in a bitmap of so many words of 64 bits.
-BITMAP_WORDS = 1 << 21
 # Bits of a line's sketch that one edit can change: it takes away two pairs of characters and adds two.
 BITS_PER_EDIT = 4
 
@@ -108,20 +107,6 @@ def _shared_codes(codes: DataFrame) -> DataFrame:
     return cut_lineage(ends.filter("a != b").select("code"))
 
 
-def _with_bits(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """Add ``maybe``: false for most rows whose ``column``, a hash, isn't in ``wanted``, by a bitmap of limited size."""
-    word = F.pmod(F.shiftright(column, 6), F.lit(BITMAP_WORDS)).alias("word")
-    bit = F.expr(f"shiftleft(1L, cast({column} & 63 AS int))")
-    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    some = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
-    return some.withColumn("maybe", F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))).drop("word", "bits")
-
-
-def _mostly_wanted(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """Drop most rows whose ``column`` isn't in ``wanted``.  This keeps them from being moved; a join must follow."""
-    return _with_bits(rows, column, wanted).filter("maybe").drop("maybe")
-
-
 def sketch(line: str) -> Column:
     """64 bits, each telling whether an odd number of the pairs of neighbouring characters falls on it."""
     characters = F.split(line, "")
@@ -163,10 +148,10 @@ def _near_lines(placed: DataFrame, edits: int | None, shortest: int) -> DataFram
     # Codes are made again rather than kept; few of them are shared.
     codes = segment_codes(placed.select("line_key", "line"), edits, shortest)
     shared = _shared_codes(codes)
-    met = _mostly_wanted(codes, "code", shared).distinct().join(shared, "code")
+    met = mostly_wanted(codes, "code", shared).distinct().join(shared, "code")
     wanted = cut_lineage(met.groupBy("line_key").agg(F.collect_set("code").alias("codes")))
     # Each wanted line moves once for all its copies in a task.
-    found = _mostly_wanted(placed, "line_key", wanted).groupBy("line_key").agg(F.min("origin").alias("origin"), F.any_value("line").alias("line"))
+    found = mostly_wanted(placed, "line_key", wanted).groupBy("line_key").agg(F.min("origin").alias("origin"), F.any_value("line").alias("line"))
     texts = cut_lineage(found.join(wanted, "line_key").withColumns({"sketch": sketch("line"), "length": F.length("line")}))
 
     def alike(x: str, y: str) -> tuple[Column, Column]:
@@ -218,7 +203,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int | None = None, shortest: int
     )
     # Documents that keep all their lines stay where they are.
     document = F.xxhash64("doc_id", "text_key").alias("document")
-    marked = _with_bits(keyed.select("*", document), "document", removed.select(document)).drop("document")
+    marked = with_bits(keyed.select("*", document), "document", removed.select(document)).drop("document")
     whole = marked.filter("NOT maybe").withColumn("removed", F.lit(None).cast("array<int>"))
     found = _join_documents(marked.filter("maybe"), removed, "left").unionByName(whole)
     # A column of its own, so that a text is split once and not for every line.

@@ -2,7 +2,8 @@
 
 The shingles of all documents have one global order, rare ones first.  Two
 similar sets must share one of the first shingles of that order, which gives
-candidate pairs.  To verify a pair, this order is cut into fragments; the
+candidate pairs.  Half of all shingle codes tell first which sets share too few to
+have a partner, so that the other half moves for the remaining sets only.  To verify a pair, this order is cut into fragments; the
 overlap is counted in each fragment separately and the counts are summed per pair.
 """
 
@@ -16,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.bitmaps import mostly_wanted
 from tidewater.llm.words import hash_runs, hash_words, mix, text_slices
 from tidewater.operators.components import connected_components
 from tidewater.session import cut_lineage, read_table
 
 # Shingle codes have this many bits, so that a rarity class fits above them in one long.
 SHINGLE_BITS = 56
+HALF = np.uint64(1 << (SHINGLE_BITS - 1))
 # The rarity classes (frequencies from 2, 4, 8, ... on) at which fragments of the order begin.
 FRAGMENTS = (1, 2, 4, 8)
 # Longs in the parity sketch of a set.
@@ -47,21 +50,22 @@ def _set_key(shingles: np.ndarray) -> int:
 
 
 def shingle_sets(docs: DataFrame, words: int = 5) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles`` and ``set_key`` (null without words)."""
+    """Per document: ``doc_id``, ``n_shingles``, ``n_lower`` of them in the lower half of codes, and ``set_key`` (null without words)."""
 
     def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = [s for _, s in _sets(batch, words)]
             keys = pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64())
             sizes = pa.array([len(s) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, keys], ["doc_id", "n_shingles", "set_key"])
+            lower = pa.array([int(np.searchsorted(s, HALF)) for s in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, lower, keys], ["doc_id", "n_shingles", "n_lower", "set_key"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(summarize, f"doc_id {kind}, n_shingles long, set_key long")
+    return docs.select("doc_id", "text").mapInArrow(summarize, f"doc_id {kind}, n_shingles long, n_lower long, set_key long")
 
 
-def _occurrences(docs: DataFrame, words: int) -> DataFrame:
-    """Rows (shingle, set_key); a set that repeats within a partition is listed once."""
+def _occurrences(docs: DataFrame, words: int, upper: bool) -> DataFrame:
+    """Rows (shingle, set_key) of the upper or lower half of codes; a set that repeats within a partition is listed once."""
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -70,7 +74,8 @@ def _occurrences(docs: DataFrame, words: int) -> DataFrame:
             for _, shingles in _sets(batch, words):
                 if len(shingles) and (key := _set_key(shingles)) not in seen:
                     seen.add(key)
-                    kept.append(shingles)
+                    middle = np.searchsorted(shingles, HALF)
+                    kept.append(shingles[middle:] if upper else shingles[:middle])
                     keys.append(key)
             if kept:
                 sizes = np.array([len(s) for s in kept])
@@ -80,6 +85,20 @@ def _occurrences(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("text").mapInArrow(emit, "shingle long, set_key long")
 
 
+def _shared(occurrences: DataFrame) -> DataFrame:
+    """Per ``set_key``, the codes of the shingles it shares with any other set."""
+    group = Window.partitionBy("shingle")
+    shared = (
+        occurrences
+        .withColumns({"df": F.count("*").over(group), "lo": F.min("set_key").over(group), "hi": F.max("set_key").over(group)})
+        .filter("lo < hi")
+    )
+    rarity = F.floor(F.log2("df")).cast("long")
+    return shared.select("set_key", (F.shiftleft(rarity, SHINGLE_BITS) + F.col("shingle")).alias("code")).groupBy("set_key").agg(
+        F.collect_set("code").alias("codes")
+    )
+
+
 def _profiles(docs: DataFrame, sets: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     """Sets that can have a partner, with the shingles they share with any other set, rare ones first.
 
@@ -88,20 +107,20 @@ def _profiles(docs: DataFrame, sets: DataFrame, words: int, threshold: Fraction)
     a shingle's code hold the binary magnitude of its frequency, so that sorting
     puts rare shingles first.  Sizes come from ``sets``, so that they need not move with each
     shingle.
+
+    A set that has more own shingles in the lower half of codes than a partner
+    allows is given up before the upper half moves.
     """
-    group = Window.partitionBy("shingle")
-    shared = (
-        _occurrences(docs, words)
-        .withColumns({"df": F.count("*").over(group), "lo": F.min("set_key").over(group), "hi": F.max("set_key").over(group)})
-        .filter("lo < hi")
-    )
-    rarity = F.floor(F.log2("df")).cast("long")
-    sizes = sets.filter("set_key IS NOT NULL").groupBy("set_key").agg(F.max("n_shingles").alias("n"))
-    profiles = shared.select("set_key", (F.shiftleft(rarity, SHINGLE_BITS) + F.col("shingle")).alias("code")).groupBy("set_key").agg(
-        F.sort_array(F.collect_set("code")).alias("shared")
-    ).join(sizes, "set_key")
+    sizes = sets.filter("set_key IS NOT NULL").groupBy("set_key").agg(F.max("n_shingles").alias("n"), F.max("n_lower").alias("n_lower"))
     enough = F.ceil(F.col("n") * threshold.numerator / threshold.denominator)
-    return profiles.filter(F.size("shared") >= enough).withColumn("own", F.col("n") - F.size("shared"))
+    none = F.array().cast("array<long>")
+    lower = sizes.join(_shared(_occurrences(docs, words, upper=False)), "set_key", "left").withColumn("lower", F.coalesce("codes", none))
+    hopeful = cut_lineage(lower.filter(F.col("n_lower") - F.size("lower") <= F.col("n") - enough).select("set_key", "n", "lower"))
+    upper = _shared(mostly_wanted(_occurrences(docs, words, upper=True), "set_key", hopeful))
+    profiles = hopeful.join(upper, "set_key", "left").select(
+        "set_key", F.sort_array(F.concat("lower", F.coalesce("codes", none))).alias("shared"), "n"
+    )
+    return profiles.filter((F.size("shared") >= enough) & (F.size("shared") > 0)).withColumn("own", F.col("n") - F.size("shared"))
 
 
 def _similarities(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
