@@ -5,8 +5,18 @@ from __future__ import annotations
 import random
 
 import pytest
-
-from tidewater.llm.line_dedup import drop_repeated_lines, segment_codes, window_places
+from pyspark.sql import functions as F
+
+from tidewater.llm.line_dedup import (
+    BITS_PER_EDIT,
+    MAX_EDITS,
+    changed_bits,
+    drop_repeated_lines,
+    neighbours,
+    segment_codes,
+    wide_sketch,
+    window_places,
+)
 
 SCHEMA = "doc_id long, text string, n_lines string"
 
@@ -130,3 +140,25 @@ def test_long_lines_have_few_codes(spark):
     codes = segment_codes(spark.createDataFrame(lines, "line_key long, line string"), None, 20)
     # 12 windows, and again for the few lines that are also cut like shorter ones.
     assert codes.count() <= 14 * len(lines)
+
+
+def test_wide_sketches_keep_near_lines_and_tell_changed_words(spark):
+    rng = random.Random(9)
+
+    def made_up_word():
+        return "".join(rng.choice("abcdefghijklmnopqrstuvwxyzé𝒜") for _ in range(7))
+
+    rows = []
+    for _ in range(60):
+        words = [made_up_word() for _ in range(50)]
+        line, other = list(" ".join(words)), words.copy()
+        for at in (5, 20, 40):
+            other[at] = made_up_word()
+        for _ in range(MAX_EDITS):
+            at = rng.randrange(len(line))
+            line[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "é"])
+        rows.append((" ".join(words), "".join(line), " ".join(other)))
+    made = spark.createDataFrame(rows, "line string, near string, far string")
+    sketches = made.select(*(wide_sketch(neighbours(c)).alias(c) for c in made.columns))
+    got = sketches.select(changed_bits("line", "near").alias("near"), changed_bits("line", "far").alias("far")).agg(F.max("near"), F.min("far")).first()
+    assert got[0] <= BITS_PER_EDIT * MAX_EDITS < got[1]

@@ -13,7 +13,9 @@ all meet, but their sketches differ.
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil, isqrt
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,8 @@ LONGEST_SEGMENT = 32
 LENGTH_BAND = 16
 # Bits of a line's sketch that one edit can change: it takes away two pairs of characters and adds two.
 BITS_PER_EDIT = 4
+# Sketches of so many times 64 bits are compared before texts are; fewer changes cancel out in them.
+WIDE_SKETCH = 4
 
 
 def allowed_edits(length: Column, edits: int | None) -> Column:
@@ -107,11 +111,30 @@ def _shared_codes(codes: DataFrame) -> DataFrame:
     return cut_lineage(ends.filter("a != b").select("code"))
 
 
-def sketch(line: str) -> Column:
-    """64 bits, each telling whether an odd number of the pairs of neighbouring characters falls on it."""
+def neighbours(line: str) -> Column:
+    """A hash of every pair of neighbouring characters."""
     characters = F.split(line, "")
-    pairs = F.zip_with(characters, F.slice(characters, F.lit(2), F.greatest(F.size(characters) - 1, F.lit(0))), lambda a, b: F.hash(a, b))
-    return F.aggregate(pairs, F.lit(0).cast("long"), lambda bits, pair: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), pair.bitwiseAND(63))))
+    return F.zip_with(characters, F.slice(characters, F.lit(2), F.greatest(F.size(characters) - 1, F.lit(0))), lambda a, b: F.hash(a, b))
+
+
+def sketch(pairs: Column) -> Column:
+    """64 bits, each telling whether an odd number of ``pairs`` falls on it."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(pairs, F.lit(0).cast("long"), lambda bits, pair: bits.bitwiseXOR(F.call_function("shiftleft", one, pair.bitwiseAND(63))))
+
+
+def wide_sketch(pairs: Column) -> Column:
+    """``WIDE_SKETCH`` sketches, each of its own share of ``pairs``."""
+
+    def share(pairs: Column, number: int) -> Column:
+        return F.filter(pairs, lambda pair: F.pmod(F.shiftright(pair, 6), F.lit(WIDE_SKETCH)) == number)
+
+    return F.transform(F.array(pairs), lambda pairs: F.array(*(sketch(share(pairs, i)) for i in range(WIDE_SKETCH))))[0]
+
+
+def changed_bits(a: str, b: str) -> Column:
+    """In how many bits two wide sketches differ; at most ``BITS_PER_EDIT`` for each edit between their lines."""
+    return reduce(add, (F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(WIDE_SKETCH)))
 
 
 def distance_within(a: str, b: str, most: int) -> Column:
@@ -152,7 +175,7 @@ def _near_lines(placed: DataFrame, edits: int | None, shortest: int) -> DataFram
     wanted = cut_lineage(met.groupBy("line_key").agg(F.collect_set("code").alias("codes")))
     # Each wanted line moves once for all its copies in a task.
     found = mostly_wanted(placed, "line_key", wanted).groupBy("line_key").agg(F.min("origin").alias("origin"), F.any_value("line").alias("line"))
-    texts = cut_lineage(found.join(wanted, "line_key").withColumns({"sketch": sketch("line"), "length": F.length("line")}))
+    texts = cut_lineage(found.join(wanted, "line_key").withColumns({"sketch": sketch(neighbours("line")), "length": F.length("line")}))
 
     def alike(x: str, y: str) -> tuple[Column, Column]:
         """Whether two lines can be near by length and sketch, and the edits allowed between them."""
@@ -167,12 +190,17 @@ def _near_lines(placed: DataFrame, edits: int | None, shortest: int) -> DataFram
     x, y = marks.withColumn("band", F.explode(around)).alias("x"), marks.alias("y")
     least = F.array_min(F.array_intersect("x.codes", "y.codes")) == F.col("x.code")
     meeting = alike("x", "y")[0] & (F.col("x.band") == F.col("y.band")) & (F.col("x.line_key") != F.col("y.line_key")) & least
-    sides = x.join(y, meeting, "left_semi").select("code", "line_key").distinct().join(texts.drop("codes"), "line_key")
+    met = x.join(y, meeting, "left_semi").groupBy("line_key").agg(F.collect_set("code").alias("codes"))
+    # Kept, so that wide sketches are made only of lines that met one like them, and once.
+    sides = cut_lineage(met.join(texts.drop("codes"), "line_key").withColumn("wide", wide_sketch(neighbours("line"))))
+    sides = sides.withColumn("code", F.explode("codes"))
     late, early = sides.alias("late"), sides.alias("early")
     close, allowed = alike("late", "early")
+    close &= changed_bits("late.wide", "early.wide") <= BITS_PER_EDIT * allowed
+    once = F.array_min(F.array_intersect("late.codes", "early.codes")) == F.col("late.code")
     # The distance of lines further apart is -1, which becomes the greatest number.
     distance = distance_within("late", "early", most).bitwiseAND((1 << 31) - 1)
-    earlier = close & (F.col("early.origin") < F.col("late.origin")) & (distance <= allowed)
+    earlier = close & (F.col("early.origin") < F.col("late.origin")) & once & (distance <= allowed)
     return late.join(early, earlier, "left_semi").select("origin").distinct()
 
 
