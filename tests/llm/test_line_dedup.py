@@ -13,7 +13,9 @@ from tidewater.llm.line_dedup import (
     changed_bits,
     drop_repeated_lines,
     neighbours,
+    pieces,
     segment_codes,
+    sketch,
     wide_sketch,
     window_places,
 )
@@ -162,3 +164,32 @@ def test_wide_sketches_keep_near_lines_and_tell_changed_words(spark):
     sketches = made.select(*(wide_sketch(neighbours(c)).alias(c) for c in made.columns))
     got = sketches.select(changed_bits("line", "near").alias("near"), changed_bits("line", "far").alias("far")).agg(F.max("near"), F.min("far")).first()
     assert got[0] <= BITS_PER_EDIT * MAX_EDITS < got[1]
+
+
+def test_texts_are_read_six_times(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    line = "the harbour office keeps a list of all boats that came in"
+    rows = [(1, line), (2, f"{line}\nanother line"), (3, line.replace("boats", "boat")), (4, None), (5, "another line")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").mapInArrow(counted, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: line, 2: "another line", 3: "", 4: None, 5: ""}
+    assert reads.value <= 6 * len(rows)
+
+
+def test_an_edit_changes_few_pieces_of_a_line(spark):
+    rng = random.Random(3)
+    rows = [("", "a"), ("a", "𝒜"), ("abc", "abc𝒜"), ("ab𝒜", "abx"), ("x𝒜y", "xy"), ("a b", "ab"), ("a.", "a")]
+    for size in (1, 2, 40, 300) * 50:
+        line = [rng.choice("abé𝒜€. 7") for _ in range(size)]
+        other = line.copy()
+        at = rng.randrange(size)
+        other[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "𝒞", "ß", " "])
+        rows.append(("".join(line), "".join(other)))
+    made = spark.createDataFrame(rows, "a string, b string")
+    changed = F.bit_count(sketch(pieces("a")).bitwiseXOR(sketch(pieces("b"))))
+    assert made.agg(F.max(changed)).first()[0] <= BITS_PER_EDIT

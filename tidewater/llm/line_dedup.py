@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.bitmaps import mostly_wanted, with_bits
-from tidewater.session import cut_lineage, read_table
+from tidewater.session import cut_lineage, read_table, write_through
 
 # A changed word in a long line is a repeat, a changed digit in a short one is not:
 # one edit for so many characters, up to the most.
@@ -33,7 +33,7 @@ SHORTEST_NEAR = 20
 LONGEST_SEGMENT = 32
 # Lines that meet are compared with those in the same or the next band of so many lengths.
 LENGTH_BAND = 16
-# Bits of a line's sketch that one edit can change: it takes away two pairs of characters and adds two.
+# Bits of a line's sketches that one edit can change: it takes away two pairs of characters and adds two.
 BITS_PER_EDIT = 4
 # Sketches of so many times 64 bits are compared before texts are; fewer changes cancel out in them.
 WIDE_SKETCH = 4
@@ -50,10 +50,10 @@ def window_places(move: int) -> list[int]:
     return [*range(step), *range(step, move + step, step)]
 
 
-def segment_codes(lines: DataFrame, edits: int | None, shortest: int) -> DataFrame:
+def segment_code_lists(lines: DataFrame, edits: int | None, shortest: int) -> DataFrame:
     """Codes of the windows in the segments at each line's ends; lines within ``edits`` share one.
 
-    ``lines`` has ``line_key`` and ``line``; returns ``line_key`` and ``code``.
+    ``lines`` has ``line_key`` and ``line``; returns ``line_key`` and ``codes``, some of them null.
     Lines of like length are cut alike.  A line near the lower end of its range of
     lengths is also cut like those of the range below.  Lines long enough for the
     longest segments are one range.
@@ -86,7 +86,17 @@ def segment_codes(lines: DataFrame, edits: int | None, shortest: int) -> DataFra
             for place in places:
                 window = F.substring(f"end{end}", F.col("size") * segment + place + 1, size)
                 codes.append(F.when(F.col("parts") > i, F.xxhash64(F.lit(2 * i + end), "lengths", window)))
-    return ends.select("line_key", F.explode(F.array(*codes)).alias("code")).filter("code IS NOT NULL")
+    return ends.select("line_key", F.array(*codes).alias("codes"))
+
+
+def single_codes(lists: DataFrame) -> DataFrame:
+    """A row with ``line_key`` and ``code`` for every code."""
+    return lists.select("line_key", F.explode("codes").alias("code")).filter("code IS NOT NULL")
+
+
+def segment_codes(lines: DataFrame, edits: int | None, shortest: int) -> DataFrame:
+    """The codes of ``segment_code_lists``, one in a row."""
+    return single_codes(segment_code_lists(lines, edits, shortest))
 
 
 def _with_text_key(docs: DataFrame) -> DataFrame:
@@ -111,6 +121,15 @@ def _shared_codes(codes: DataFrame) -> DataFrame:
     return cut_lineage(ends.filter("a != b").select("code"))
 
 
+def pieces(line: str) -> Column:
+    """A hash of every piece of a line; pieces end after each character other than A-Z and a-z.
+
+    There are far fewer of them than of characters.  An edit changes, splits or
+    joins pieces, at most ``BITS_PER_EDIT`` of them before and after together.
+    """
+    return F.transform(F.split(line, "(?<=[^A-Za-z])"), lambda piece: F.hash(piece))
+
+
 def neighbours(line: str) -> Column:
     """A hash of every pair of neighbouring characters."""
     characters = F.split(line, "")
@@ -168,14 +187,14 @@ def _near_lines(placed: DataFrame, edits: int | None, shortest: int) -> DataFram
     for each line and never one for each pair.
     """
     most = MAX_EDITS if edits is None else edits
-    # Codes are made again rather than kept; few of them are shared.
-    codes = segment_codes(placed.select("line_key", "line"), edits, shortest)
+    # Kept, so that texts are cut once; a list for each line takes less room than its codes in rows.
+    codes = single_codes(write_through(segment_code_lists(placed.select("line_key", "line"), edits, shortest)))
     shared = _shared_codes(codes)
     met = mostly_wanted(codes, "code", shared).distinct().join(shared, "code")
     wanted = cut_lineage(met.groupBy("line_key").agg(F.collect_set("code").alias("codes")))
     # Each wanted line moves once for all its copies in a task.
     found = mostly_wanted(placed, "line_key", wanted).groupBy("line_key").agg(F.min("origin").alias("origin"), F.any_value("line").alias("line"))
-    texts = cut_lineage(found.join(wanted, "line_key").withColumns({"sketch": sketch(neighbours("line")), "length": F.length("line")}))
+    texts = cut_lineage(found.join(wanted, "line_key").withColumns({"sketch": sketch(pieces("line")), "length": F.length("line")}))
 
     def alike(x: str, y: str) -> tuple[Column, Column]:
         """Whether two lines can be near by length and sketch, and the edits allowed between them."""
